@@ -29,10 +29,15 @@ REPORT_COLUMNS = (
 )
 
 
-def dedup_reports(reports: DataFrame) -> DataFrame:
-    """One row per ``report_id``. Redelivered copies are identical, so any copy will do;
-    keying on the id alone hashes one column instead of twelve."""
-    return reports.dropDuplicates(["report_id"])
+def dedup_reports(reports: DataFrame, copies_identical: bool = True) -> DataFrame:
+    """One row per ``report_id``.
+
+    A redelivered message is an exact copy of the first delivery, so removing duplicate
+    rows leaves one row per id; that is a plain hash aggregation over the row, combined
+    partially on the map side. With ``copies_identical=False`` one arbitrary row per id
+    is kept instead (a sort-based aggregation, since it carries string columns along).
+    """
+    return reports.distinct() if copies_identical else reports.dropDuplicates(["report_id"])
 
 
 def keyed_reports(reports: DataFrame) -> DataFrame:
@@ -63,12 +68,12 @@ def validate_reports(reports: DataFrame) -> DataFrame:
 def late_report_profile(reports: DataFrame, late_days: int = 7) -> DataFrame:
     """Per code: reports, late reports (delay above ``late_days`` days), early reports
     (published before their date) and the greatest delay in hours."""
-    keyed = keyed_reports(dedup_reports(reports)).where(
-        F.col("iso_code").isNotNull() & F.col("reading_date").isNotNull()
-    )
-    d = delay_hours()
+    # Copies share every column, so filtering first and deduplicating the three columns
+    # the profile needs gives the same reports as deduplicating whole rows first.
+    keyed = keyed_reports(reports).where(F.col("iso_code").isNotNull() & F.col("reading_date").isNotNull())
     return (
-        keyed.select("iso_code", d.alias("_delay"))
+        keyed.select("report_id", "iso_code", delay_hours().alias("_delay"))
+        .distinct()
         .groupBy("iso_code")
         .agg(
             F.count(F.lit(1)).alias("reports"),
@@ -84,7 +89,9 @@ def report_volume(reports: DataFrame, k: int = 10) -> DataFrame:
 
     The total is a scalar subquery over the per-code counts (NULL codes included).
     """
-    per_code = dedup_reports(reports).groupBy("iso_code").agg(F.count(F.lit(1)).alias("reports"))
+    per_code = reports.select("report_id", "iso_code").distinct().groupBy("iso_code").agg(
+        F.count(F.lit(1)).alias("reports")
+    )
     total = per_code.agg(F.sum("reports"))
     return (
         per_code.where(F.col("iso_code").isNotNull())
@@ -110,19 +117,21 @@ LATEST_COLUMNS = (
 )
 
 
-def pick_latest(rows: DataFrame) -> DataFrame:
+def pick_latest(rows: DataFrame, columns: tuple[str, ...] = LATEST_COLUMNS[2:]) -> DataFrame:
     """One row per (iso_code, date): the row with the latest ``reported_at``, ties broken by
-    the larger ``report_id``, taken whole (its NULLs included).
+    the larger ``report_id``, taken whole (its NULLs included) for ``columns``.
 
     ``max_by`` over a (reported_at, report_id) ordering is a hash aggregation: partial
-    per task, so a code reporting many times a day is reduced before the shuffle.
+    per task, so a code reporting many times a day is reduced before the shuffle. Only
+    ``columns`` travel in the aggregated payload, so a caller needing two of them reads
+    and shuffles two.
     """
-    payload = F.struct(*[F.col(c) for c in LATEST_COLUMNS if c not in ("iso_code", "date")])
+    payload = F.struct(*[F.col(c) for c in columns])
     best = rows.groupBy("iso_code", "date").agg(F.max_by(payload, F.struct("reported_at", "report_id")).alias("_r"))
-    return best.select("iso_code", "date", *[F.col(f"_r.{c}").alias(c) for c in LATEST_COLUMNS[2:]])
+    return best.select("iso_code", "date", *[F.col(f"_r.{c}").alias(c) for c in columns])
 
 
-def latest_revisions(reports: DataFrame) -> DataFrame:
+def latest_revisions(reports: DataFrame, columns: tuple[str, ...] = LATEST_COLUMNS[2:]) -> DataFrame:
     """The latest revision of every (iso_code, reading date) reported in ``reports``.
 
     Reports without a code or with an invalid date have no key and are left out.
@@ -130,4 +139,4 @@ def latest_revisions(reports: DataFrame) -> DataFrame:
     keyed = reports.withColumn("date", parse_date("date")).where(
         F.col("iso_code").isNotNull() & F.col("date").isNotNull()
     )
-    return pick_latest(keyed)
+    return pick_latest(keyed, columns)

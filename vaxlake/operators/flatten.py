@@ -86,6 +86,20 @@ def explode_records(
     return exploded.select(*cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows round-robin over every core when the input has fewer partitions than cores.
+
+    A multi-line JSON file is read by one task, and a small bronze table may be one
+    Parquet row group; exploding such input would leave most cores idle while one task
+    multiplies every document into hundreds of readings. Input that already has enough
+    partitions is returned as it is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def silver_readings(
     docs: DataFrame,
     fields: Sequence[str] | None = None,

@@ -62,21 +62,32 @@ def daily_increase(readings: DataFrame) -> DataFrame:
 def forward_fill(readings: DataFrame) -> DataFrame:
     """Every calendar day of each code's reporting span, the last known total carried forward.
 
-    The calendar is generated per code with ``sequence`` (its span is bounded by the
-    dates in the data), merged with the day values by a grouped union rather than a
-    join, and filled with ``last(..., ignorenulls)`` over a per-code window.
+    One pass: after reducing to one value per code and day, a single per-code window
+    gives each reading day its carried-forward total and the next reading day; each
+    reading day then expands (``sequence``) into itself plus the empty days before the
+    next reading, which carry the same filled total. No calendar join is needed.
     """
     days = daily_values(readings, require_value=False)
-    spans = days.groupBy("iso_code").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
-    calendar = spans.select(
-        "iso_code", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 DAY"))).alias("date")
-    ).withColumn(TOTAL, F.lit(None).cast("bigint"))
-    merged = days.unionByName(calendar).groupBy("iso_code", "date").agg(F.max(TOTAL).alias(TOTAL))
-    upto = _by_code().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        merged.withColumn("filled_total", F.last(TOTAL, ignorenulls=True).over(upto))
-        .withColumn("filled", F.col(TOTAL).isNull() & F.col("filled_total").isNotNull())
-        .select("iso_code", "date", TOTAL, "filled_total", "filled")
+    w = _by_code()
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = days.withColumn("filled_total", F.last(TOTAL, ignorenulls=True).over(upto)).withColumn(
+        "_next", F.lead("date").over(w)
+    )
+    span_end = F.coalesce(F.date_sub("_next", 1), F.col("date"))
+    expanded = marked.select(
+        "iso_code",
+        F.col("date").alias("_reading_day"),
+        TOTAL,
+        "filled_total",
+        F.explode(F.sequence("date", span_end, F.expr("INTERVAL 1 DAY"))).alias("date"),
+    )
+    value = F.when(F.col("date") == F.col("_reading_day"), F.col(TOTAL))
+    return expanded.select(
+        "iso_code",
+        "date",
+        value.alias(TOTAL),
+        "filled_total",
+        (value.isNull() & F.col("filled_total").isNotNull()).alias("filled"),
     )
 
 

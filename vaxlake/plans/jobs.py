@@ -318,7 +318,7 @@ def latest_revision_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reports_yearly_leaderboard_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    latest = feed.latest_revisions(_reports(spark, base_dir))
+    latest = feed.latest_revisions(_reports(spark, base_dir), ("country", TOTAL))
     return lb.yearly_leaderboard(latest, _s_location(spark, base_dir))
 
 
@@ -332,31 +332,36 @@ def create_layer_databases_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return database_locations(spark, names)
 
 
+def _bronze_rows(df: DataFrame, ctx) -> DataFrame:
+    """Input rows as the bronze job publishes them: unchanged, stamped with ``ingest_dt``.
+
+    The Parquet inputs already hold exactly what the raw readers give, so jobs that start
+    from bronze rows take them from there instead of publishing a bronze copy first.
+    """
+    return stamp(df, "ingest_dt", ctx.run_ts)
+
+
 def silver_dimension_job(spark: SparkSession, base_dir: str) -> DataFrame:
     ctx = fresh_context(spark, "silver-dimension")
-    layers.bronze_dimension(spark, _locations(spark, base_dir), ctx)
-    return layers.silver_dimension(spark, ctx).table(spark)
+    return layers.silver_dimension(spark, ctx, _bronze_rows(_locations(spark, base_dir), ctx)).table(spark)
 
 
 def silver_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
     ctx = fresh_context(spark, "silver-series")
-    layers.bronze_series(spark, _docs(spark, base_dir), ctx)
-    return layers.silver_series(spark, ctx).table(spark)
+    return layers.silver_series(spark, ctx, _bronze_rows(_docs(spark, base_dir), ctx)).table(spark)
 
 
 def gold_published_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish both silver tables from the inputs, then build, publish and read back gold."""
     ctx = fresh_context(spark, "gold")
-    layers.bronze_dimension(spark, _locations(spark, base_dir), ctx)
-    layers.bronze_series(spark, _docs(spark, base_dir), ctx)
-    layers.silver_dimension(spark, ctx)
-    layers.silver_series(spark, ctx)
+    layers.silver_dimension(spark, ctx, _bronze_rows(_locations(spark, base_dir), ctx))
+    layers.silver_series(spark, ctx, _bronze_rows(_docs(spark, base_dir), ctx))
     return layers.gold_published(spark, ctx)
 
 
 def table_scan_job(spark: SparkSession, base_dir: str) -> DataFrame:
     ctx = fresh_context(spark, "table-scan")
-    layers.bronze_dimension(spark, _locations(spark, base_dir), ctx)
-    pub = layers.silver_dimension(spark, ctx)
+    pub = layers.silver_dimension(spark, ctx, _bronze_rows(_locations(spark, base_dir), ctx))
     return read_table(spark, pub.name)
 
 
@@ -408,6 +413,5 @@ ORDER BY year NULLS FIRST, month NULLS FIRST, rank_vaccination
 def sql_report_over_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The monthly leaderboard as SQL text over the published silver readings table."""
     ctx = fresh_context(spark, "sql-report")
-    layers.bronze_series(spark, _docs(spark, base_dir), ctx)
-    pub = layers.silver_series(spark, ctx)
+    pub = layers.silver_series(spark, ctx, _bronze_rows(_docs(spark, base_dir), ctx))
     return run_sql(spark, MONTHLY_LEADERBOARD_SPARK_SQL, readings=pub.name, prefix=ROLLUP_PREFIX, n=TOP_N)

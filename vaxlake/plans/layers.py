@@ -17,7 +17,7 @@ from vaxlake.config import RunContext
 from vaxlake.functions.dates import parse_date
 from vaxlake.functions.lists import list_size, split_list
 from vaxlake.functions.stamps import stamp
-from vaxlake.operators.flatten import document_columns, explode_records, silver_readings
+from vaxlake.operators.flatten import document_columns, explode_records, silver_readings, spread
 from vaxlake.operators.quality import SchemaProblems, series_schema_problems
 from vaxlake.plans.leaderboards import yearly_leaderboard
 from vaxlake.sources.catalog import create_database, publish_table, read_table
@@ -78,7 +78,8 @@ def bronze_series(spark: SparkSession, docs: DataFrame, ctx: RunContext) -> Publ
     """Publish series documents, still nested, as ``b_vaccinations``, stamped with ``ingest_dt``."""
     ensure_layer(spark, ctx, "bronze")
     cols = document_columns(docs, "data")
-    ordered_docs = docs.select(*cols[:2], "data", *cols[2:])
+    head = [c for c in cols if c in ("country", "iso_code")]
+    ordered_docs = spread(docs).select(*head, "data", *[c for c in cols if c not in head])
     return _publish(stamp(ordered_docs, "ingest_dt", ctx.run_ts), ctx, "bronze", B_VACCINATIONS, count=True)
 
 
@@ -128,7 +129,7 @@ def silver_series_rows(bronze: DataFrame, check: bool = True) -> DataFrame:
         problems = series_schema_problems(bronze.schema)
         if problems:
             raise SchemaProblems(problems)
-    return silver_readings(bronze)
+    return silver_readings(spread(bronze))
 
 
 def silver_series(spark: SparkSession, ctx: RunContext, bronze: DataFrame | None = None) -> Published:
