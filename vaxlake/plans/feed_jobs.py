@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vaxlake.config import RunContext
 from vaxlake.operators import feed
 from vaxlake.plans.layers import Published, _publish, ensure_layer
-from vaxlake.sources.catalog import read_table
+from vaxlake.sources.catalog import version_folder, read_table
 
 R_ACCEPTED = "s_report_input"
 Q_REPORTS = "q_reports"
@@ -36,15 +36,25 @@ def _table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def _partitions(spark: SparkSession, name: str) -> set[str]:
+    return {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+
+
 def upsert_latest_revisions(spark: SparkSession, batch: DataFrame, ctx: RunContext) -> Published:
     """Merge a batch of reports into the latest-revision table keyed by (iso_code, date).
 
     New keys are inserted; a key is replaced only by a report with a later
     ``reported_at`` (ties: larger ``report_id``), taken whole. Reports without a code or
-    with an invalid date go to the reject table. The merge is a ``max_by`` over the old
-    rows and the batch, so applying a batch twice, in any order or split, leaves the
-    same table. Each merge publishes a new version; a failed merge leaves the previous
-    one in place.
+    with an invalid date go to the reject table.
+
+    The table is partitioned by the reading's month, and a merge rewrites only the
+    months the batch touches: it reads those partitions (partition pruning), takes the
+    ``max_by`` over their rows and the batch, writes the result to a fresh folder and
+    re-points each touched partition at it. The cost of a batch follows its own size
+    and the months it reaches, not the size of the table. The merge is a maximum, so
+    applying a batch twice, in any order or split, leaves the same table; a merge that
+    fails before its partitions are re-pointed leaves the table as it was, and one that
+    fails while re-pointing is completed by applying the batch again.
     """
     ensure_layer(spark, ctx, "silver")
     name = ctx.layout.table_name("silver", S_LATEST)
@@ -56,7 +66,34 @@ def upsert_latest_revisions(spark: SparkSession, batch: DataFrame, ctx: RunConte
         unkeyed = unkeyed.unionByName(read_table(spark, rejects_name))
     _publish(feed.dedup_reports(unkeyed), ctx, "silver", Q_UNKEYED)
 
+    month = F.date_format("date", "yyyy-MM")
     incoming = feed.latest_revisions(batch)
-    if _table_exists(spark, name):
-        incoming = feed.pick_latest(read_table(spark, name).unionByName(incoming))
-    return _publish(incoming, ctx, "silver", S_LATEST)
+    exists = _table_exists(spark, name)
+    if exists:
+        touched_months = incoming.select(month.alias("month")).distinct()
+        current = read_table(spark, name).join(touched_months, "month", "left_semi").drop("month")
+        incoming = feed.pick_latest(current.unionByName(incoming))
+    merged = incoming.withColumn("month", month)
+
+    folder = version_folder(ctx.layout.table_path("silver", S_LATEST))
+    merged.write.partitionBy("month").parquet(folder)
+    written = spark.read.parquet(folder)
+    if not exists:
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in merged.schema.fields)
+        spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (month) LOCATION '{folder}'")
+        spark.sql(f"MSCK REPAIR TABLE {name}")
+    else:
+        have = _partitions(spark, name)
+        for m in sorted({r[0] for r in written.select("month").distinct().collect()}):
+            where = f"{folder}/month={m}"
+            if m in have:
+                spark.sql(f"ALTER TABLE {name} PARTITION (month='{m}') SET LOCATION '{where}'")
+            else:
+                spark.sql(f"ALTER TABLE {name} ADD PARTITION (month='{m}') LOCATION '{where}'")
+        spark.catalog.refreshTable(name)
+    return Published(name, folder)
+
+
+def latest_revision_rows(spark: SparkSession, published: Published) -> DataFrame:
+    """The latest-revision table's rows, without its partition column."""
+    return read_table(spark, published.name).drop("month")

@@ -22,7 +22,7 @@ from vaxlake.operators.flatten import expand_struct, explode_records, silver_rea
 from vaxlake.operators.ranking import global_top_k, number_within_large_groups, top_n_per_group, total_sort
 from vaxlake.plans import leaderboards as lb
 from vaxlake.plans import layers
-from vaxlake.plans.feed_jobs import quarantine_reports, upsert_latest_revisions
+from vaxlake.plans.feed_jobs import latest_revision_rows, quarantine_reports, upsert_latest_revisions
 from vaxlake.sources.catalog import create_database, database_locations, publish_table, read_table, run_sql
 from vaxlake.sources.tables import LOCATIONS, REPORTS, VACCINATIONS, read_input
 from vaxlake.workspace import fresh_context
@@ -314,7 +314,7 @@ def latest_revision_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the whole feed, as one batch, into an empty latest-revision table."""
     ctx = fresh_context(spark, "latest-revisions")
     target = upsert_latest_revisions(spark, _reports(spark, base_dir), ctx)
-    return target.table(spark)
+    return latest_revision_rows(spark, target)
 
 
 def reports_yearly_leaderboard_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def database_locations(spark: SparkSession, names: list[str]) -> DataFrame:
     return out
 
 
-def _version_folder(path: str) -> str:
+def version_folder(path: str) -> str:
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{path.rstrip('/')}/v{stamp}-{uuid.uuid4().hex[:8]}"
 
@@ -62,7 +62,7 @@ def publish_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") ->
         (df.write.format("delta").mode("overwrite").option("overwriteSchema", "true")
            .saveAsTable(name, path=path))
         return path
-    folder = _version_folder(path)
+    folder = version_folder(path)
     df.write.format(fmt).mode("errorifexists").save(folder)
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
     spark.catalog.createTable(name, path=folder, source=fmt)
