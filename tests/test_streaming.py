@@ -44,18 +44,33 @@ def _arrive(spark, rows, folder):
     spark.createDataFrame(rows, REPORT_SCHEMA).write.mode("append").parquet(folder)
 
 
-def test_report_ingest_drops_copies_across_batches_and_restarts(spark, scratch):
+@pytest.mark.parametrize("dedup", ["table", "state"])
+def test_report_ingest_drops_copies_across_batches_and_restarts(spark, scratch, dedup):
     src, out, cp = f"{scratch}/in", f"{scratch}/bronze", f"{scratch}/cp"
     _arrive(spark, BATCH_1, src)
-    report_ingest.start_report_ingest(spark, src, out, cp).awaitTermination()
+    report_ingest.start_report_ingest(spark, src, out, cp, dedup=dedup, id_range=4).awaitTermination()
     assert report_ingest.read_bronze_reports(spark, out).count() == 5
     _arrive(spark, BATCH_2, src)
-    report_ingest.start_report_ingest(spark, src, out, cp).awaitTermination()
-    report_ingest.start_report_ingest(spark, src, out, cp).awaitTermination()
+    report_ingest.start_report_ingest(spark, src, out, cp, dedup=dedup, id_range=4).awaitTermination()
+    report_ingest.start_report_ingest(spark, src, out, cp, dedup=dedup, id_range=4).awaitTermination()
     bronze = report_ingest.read_bronze_reports(spark, out)
     ids = sorted(r.report_id for r in bronze.collect())
     assert ids == [1, 2, 3, 4, 5, 6, 7, 8]
     assert bronze.where("report_id = 8").first()["date"] == "31.01.2021"
+    assert bronze.columns[0] == "report_id" and len(bronze.columns) == 12
+
+
+def test_replayed_batch_is_written_once(spark, scratch):
+    """A batch handed to the sink twice (as after a failure) leaves its rows once."""
+    out = f"{scratch}/bronze"
+    sink = report_ingest._append_new_reports(out, 4)
+    first = spark.createDataFrame(BATCH_1, REPORT_SCHEMA)
+    second = spark.createDataFrame(BATCH_2, REPORT_SCHEMA)
+    sink(first, 0)
+    sink(second, 1)
+    sink(second, 1)
+    ids = sorted(r.report_id for r in report_ingest.read_bronze_reports(spark, out).collect())
+    assert ids == [1, 2, 3, 4, 5, 6, 7, 8]
 
 
 def test_streaming_leaderboard_equals_batch(spark, scratch):

@@ -1,15 +1,29 @@
 """Stream the report feed into a bronze table, dropping redelivered messages.
 
-Copies of a message share its ``report_id`` and may arrive at any time, so the
-deduplication state keeps every id seen (partitioned by id across the shuffle
-partitions; use the RocksDB state store provider for large feeds). The Parquet file
-sink records each committed batch in its metadata log, so a restart from the same
-checkpoint neither loses nor repeats a file.
+Copies of a message share its ``report_id`` and may arrive at any time, so every id
+ever ingested has to be remembered. Two ways are offered:
+
+* ``dedup="state"``: Spark's streaming ``dropDuplicates`` keeps every id in the state
+  store (partitioned by id over the shuffle partitions; use the RocksDB provider for
+  large feeds) and the Parquet file sink commits each batch exactly once.
+* ``dedup="table"`` (the default): the bronze table itself is the memory. It is
+  partitioned by ``report_id`` range; each micro-batch removes its own copies, then
+  anti-joins only the id ranges it touches (partition pruning, one column read) and
+  appends the rest. Ids grow with arrival, so a batch mostly touches the newest range,
+  and a late copy costs one old range, not the whole table. Each batch writes to
+  partitions keyed by its batch id with dynamic overwrite and ignores its own earlier
+  attempt in the anti-join, so a batch replayed after a failure writes the same rows
+  again instead of twice.
+
+Either way the stream's checkpoint records which files were processed, so a restart
+neither loses nor repeats a file.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vaxlake.streaming.schemas import REPORT_SCHEMA
@@ -22,6 +36,36 @@ def report_stream(spark: SparkSession, source_dir: str, schema: str = REPORT_SCH
     return reader.parquet(source_dir)
 
 
+ID_RANGE = 10_000_000
+
+
+def _append_new_reports(bronze_path: str, id_range: int):
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.distinct().withColumn("id_range", F.floor(F.col("report_id") / F.lit(id_range)).cast("bigint"))
+        try:
+            stored = spark.read.parquet(bronze_path)
+        except AnalysisException:  # nothing ingested yet
+            stored = None
+        if stored is not None:
+            touched = fresh.select("id_range").distinct()
+            seen = (
+                stored.where(F.col("batch") != F.lit(batch_id))
+                .join(touched, "id_range", "left_semi")
+                .select("id_range", "report_id")
+            )
+            fresh = fresh.join(seen, ["id_range", "report_id"], "left_anti")
+        (
+            fresh.withColumn("batch", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("id_range", "batch")
+            .parquet(bronze_path)
+        )
+
+    return run
+
+
 def start_report_ingest(
     spark: SparkSession,
     source_dir: str,
@@ -29,18 +73,30 @@ def start_report_ingest(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    dedup: str = "table",
+    id_range: int = ID_RANGE,
 ) -> StreamingQuery:
     """Start ingesting every report file in ``source_dir`` into ``bronze_path``.
 
     With ``available_now`` the query processes what has arrived and stops; otherwise it
     keeps running. Malformed values are kept as they are: this job does not validate.
     """
-    deduped = report_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger).dropDuplicates(["report_id"])
+    reports = report_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
+    if dedup == "table":
+        writer = reports.writeStream.foreachBatch(_append_new_reports(bronze_path, id_range)).option(
+            "checkpointLocation", checkpoint
+        )
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        return writer.start()
+    if dedup != "state":
+        raise ValueError(f"unknown dedup mode {dedup!r}")
+    deduped = reports.dropDuplicates(["report_id"])
     writer = deduped.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(bronze_path)
 
 
 def read_bronze_reports(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """The committed bronze report rows (the sink's metadata log hides uncommitted files)."""
-    return spark.read.schema(REPORT_SCHEMA).parquet(bronze_path)
+    """The committed bronze report rows, in the feed's columns (either dedup mode)."""
+    rows = spark.read.parquet(bronze_path)
+    return rows.select(*[c.split()[0] for c in REPORT_SCHEMA.split(", ")])
