@@ -76,7 +76,9 @@ def upsert_latest_revisions(spark: SparkSession, batch: DataFrame, ctx: RunConte
     merged = incoming.withColumn("month", month)
 
     folder = version_folder(ctx.layout.table_path("silver", S_LATEST))
-    merged.write.partitionBy("month").parquet(folder)
+    # Range-partition on (month, code) so each task writes few month folders, while a
+    # month holding many rows is still split across tasks by the sampled bounds.
+    merged.repartitionByRange("month", "iso_code").write.partitionBy("month").parquet(folder)
     written = spark.read.parquet(folder)
     if not exists:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in merged.schema.fields)
