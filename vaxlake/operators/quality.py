@@ -168,3 +168,35 @@ def observation_date_check(locations: DataFrame, readings: DataFrame) -> DataFra
     return rows.join(last, on="iso_code", how="left").select(
         "iso_code", "location", "last_observation_date", "stated", "last_reading_date", status.alias("status")
     )
+
+
+def reconcile_feed_with_series(daily_series: DataFrame, latest_feed: DataFrame) -> DataFrame:
+    """Compare, per (iso_code, date), the series' total with the feed's latest revision.
+
+    Both inputs hold one row per (iso_code, date) with ``total_vaccinations`` (NULL when
+    unknown). A full outer join keeps keys present on one side only. ``status`` is
+    ``only_series`` or ``only_feed`` for a one-sided key, ``both_missing``,
+    ``series_missing`` or ``feed_missing`` when a total is NULL, and otherwise
+    ``match``, ``feed_higher`` or ``series_higher``; ``difference`` is feed minus series.
+    """
+    s = daily_series.select("iso_code", "date", F.col("total_vaccinations").alias("series_total"), F.lit(True).alias("_s"))
+    f = latest_feed.select("iso_code", "date", F.col("total_vaccinations").alias("feed_total"), F.lit(True).alias("_f"))
+    joined = s.join(f, ["iso_code", "date"], "full_outer")
+    status = (
+        F.when(F.col("_f").isNull(), F.lit("only_series"))
+        .when(F.col("_s").isNull(), F.lit("only_feed"))
+        .when(F.col("series_total").isNull() & F.col("feed_total").isNull(), F.lit("both_missing"))
+        .when(F.col("series_total").isNull(), F.lit("series_missing"))
+        .when(F.col("feed_total").isNull(), F.lit("feed_missing"))
+        .when(F.col("feed_total") == F.col("series_total"), F.lit("match"))
+        .when(F.col("feed_total") > F.col("series_total"), F.lit("feed_higher"))
+        .otherwise(F.lit("series_higher"))
+    )
+    return joined.select(
+        "iso_code",
+        "date",
+        "series_total",
+        "feed_total",
+        (F.col("feed_total") - F.col("series_total")).alias("difference"),
+        status.alias("status"),
+    )

@@ -317,6 +317,13 @@ def latest_revision_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_revision_rows(spark, target)
 
 
+def feed_series_reconciliation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per location and day, the series' greatest total against the feed's latest revision."""
+    daily = series.daily_values(_readings(spark, base_dir, "date", TOTAL), require_value=False)
+    latest = feed.latest_revisions(_reports(spark, base_dir), (TOTAL,))
+    return quality.reconcile_feed_with_series(daily, latest)
+
+
 def reports_yearly_leaderboard_job(spark: SparkSession, base_dir: str) -> DataFrame:
     latest = feed.latest_revisions(_reports(spark, base_dir), ("country", TOTAL))
     return lb.yearly_leaderboard(latest, _s_location(spark, base_dir))
