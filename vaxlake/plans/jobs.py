@@ -109,6 +109,35 @@ def audit_stamp_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return stamp(_locations(spark, base_dir).select("location", "iso_code"), "ingest_dt", run_timestamp())
 
 
+# ---------------------------------------------------------------- projections
+
+def project_columns_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every silver location row projected to the first report's columns, in its order."""
+    return _s_location(spark, base_dir).select("location", "vaccines", "qty_vaccines")
+
+
+def derive_columns_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Location rows with columns replaced in place (split list, parsed date) and one appended
+    (list length); every other column passes through in its position."""
+    return layers.silver_location_rows(_locations(spark, base_dir))
+
+
+def qualified_columns_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings joined to the dimension through relation aliases, picking each same-named
+    column from the side it belongs to."""
+    vac = _readings(spark, base_dir, "date", TOTAL).alias("vac")
+    loc = _s_location(spark, base_dir).alias("loc")
+    joined = vac.join(loc, F.col("vac.iso_code") == F.col("loc.iso_code"), "left")
+    return joined.select(
+        F.col("vac.country"),
+        F.col("vac.iso_code"),
+        F.col("vac.date"),
+        F.col(f"vac.{TOTAL}"),
+        F.col("loc.vaccines"),
+        F.col("loc.qty_vaccines"),
+    )
+
+
 # ---------------------------------------------------------------- predicates and the join
 
 def filter_not_null_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -417,6 +446,21 @@ ORDER BY year NULLS FIRST, month NULLS FIRST, rank_vaccination
 """
 
 
+VARIETY_SPARK_SQL = """
+SELECT location, vaccines, qty_vaccines
+FROM IDENTIFIER(:locations)
+ORDER BY qty_vaccines DESC NULLS LAST, location, iso_code, vaccines
+LIMIT :n
+"""
+
+
+def sql_table_scan_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first report as SQL text over the published silver location table."""
+    ctx = fresh_context(spark, "sql-scan")
+    pub = layers.silver_dimension(spark, ctx, _bronze_rows(_locations(spark, base_dir), ctx))
+    return run_sql(spark, VARIETY_SPARK_SQL, locations=pub.name, n=TOP_N)
+
+
 def sql_report_over_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The monthly leaderboard as SQL text over the published silver readings table."""
     ctx = fresh_context(spark, "sql-report")

@@ -41,15 +41,20 @@ def read_json_documents(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
+    sampling_ratio: float | None = None,
     **options: str,
 ) -> DataFrame:
     """Read multi-line JSON files: one row per element of a top-level array, or per bare object.
 
-    The nested schema is inferred unless one is given; passing the schema saves the
-    inference pass over every file. A malformed or truncated file fails the read
-    (``FAILFAST``) instead of yielding a row of NULLs. A multi-line file cannot be
-    split, so parallelism comes from the number of files.
+    The nested schema is inferred unless one is given. Inference is a full extra pass
+    over every file; passing the schema skips it, and ``sampling_ratio`` infers from that
+    fraction of the files instead (a field present only in unsampled files is then not
+    seen). A malformed or truncated file fails the read (``FAILFAST``) instead of
+    yielding a row of NULLs. A multi-line file cannot be split, so parallelism comes
+    from the number of files.
     """
+    if sampling_ratio is not None:
+        options = {**options, "samplingRatio": str(sampling_ratio)}
     reader = spark.read.options(multiLine="true", mode="FAILFAST", **options)
     if schema is not None:
         reader = reader.schema(schema)
