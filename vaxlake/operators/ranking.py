@@ -36,8 +36,14 @@ def global_top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 
 
 def total_sort(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Sort every row: range partitioning on sampled bounds, then a sort within each range."""
-    return df.orderBy(*order)
+    """Sort every row: range partitioning on sampled bounds, then a sort within each range.
+
+    Range bounds cannot split rows that are equal in every sort key, so a mass of
+    identical rows would all land in one range. A per-row id (stable for a given input
+    partitioning) is appended as the last key: equal rows keep their relative freedom
+    but are spread over as many ranges as their number needs.
+    """
+    return df.withColumn("_row", F.monotonically_increasing_id()).orderBy(*order, "_row").drop("_row")
 
 
 def _checkpoint_dir_set(df: DataFrame) -> bool:
