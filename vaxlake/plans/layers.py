@@ -18,7 +18,13 @@ from vaxlake.functions.dates import parse_date
 from vaxlake.functions.lists import list_size, split_list
 from vaxlake.functions.stamps import stamp
 from vaxlake.operators.flatten import document_columns, explode_records, silver_readings, spread
-from vaxlake.operators.quality import SchemaProblems, series_schema_problems
+from vaxlake.operators.quality import (
+    SchemaProblems,
+    accepted_readings,
+    rejected_readings,
+    series_schema_problems,
+    tag_readings,
+)
 from vaxlake.plans.leaderboards import yearly_leaderboard
 from vaxlake.sources.catalog import create_database, publish_table, read_table
 from vaxlake.sources.files import read_delimited, read_json_documents
@@ -185,8 +191,6 @@ def quarantine_series(spark: SparkSession, docs: DataFrame, ctx: RunContext) ->
     rejected ones as ``q_readings`` with ``country``, ``iso_code``, ``raw_date`` and
     ``reason``. Each write counts its rows as it goes.
     """
-    from vaxlake.operators.quality import accepted_readings, rejected_readings, tag_readings
-
     ensure_layer(spark, ctx, "silver")
     tagged = tag_readings(docs)
     good = _publish(stamp(accepted_readings(tagged), "updated_at", ctx.run_ts), ctx, "silver", S_VACCINATIONS, count=True)
