@@ -1,7 +1,7 @@
 """Command line: run the whole refresh, or any job over a folder of input tables.
 
-    spark-submit --py-files vaxlake.zip -m vaxlake refresh LOCATIONS_CSV SERIES_JSON LAKE_ROOT
-    spark-submit ... -m vaxlake job monthly_leaderboard TABLES_DIR OUTPUT_DIR
+    spark-submit --py-files vaxlake.zip vaxlake/cli.py refresh LOCATIONS_CSV SERIES_JSON LAKE_ROOT
+    spark-submit --py-files vaxlake.zip vaxlake/cli.py job monthly_leaderboard TABLES_DIR OUTPUT_DIR
     python -m vaxlake jobs
 
 ``refresh`` publishes the five layer tables under LAKE_ROOT and prints the gold rows.
