@@ -48,7 +48,8 @@ def upsert_latest_revisions(spark: SparkSession, batch: DataFrame, ctx: RunConte
     with an invalid date go to the reject table.
 
     The table is partitioned by the reading's month, and a merge rewrites only the
-    months the batch touches: it reads those partitions (partition pruning), takes the
+    months the batch touches: it reads only those partitions (a semi-join on the month,
+    which Spark turns into dynamic partition pruning of the scan), takes the
     ``max_by`` over their rows and the batch, writes the result to a fresh folder and
     re-points each touched partition at it. The cost of a batch follows its own size
     and the months it reaches, not the size of the table. The merge is a maximum, so
