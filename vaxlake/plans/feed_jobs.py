@@ -48,8 +48,8 @@ def upsert_latest_revisions(spark: SparkSession, batch: DataFrame, ctx: RunConte
     with an invalid date go to the reject table.
 
     The table is partitioned by the reading's month, and a merge rewrites only the
-    months the batch touches: it reads only those partitions (a semi-join on the month,
-    which Spark turns into dynamic partition pruning of the scan), takes the
+    months the batch touches: it lists those months (a few dozen values at most), reads
+    only their partitions (a literal partition filter, pruned at planning), takes the
     ``max_by`` over their rows and the batch, writes the result to a fresh folder and
     re-points each touched partition at it. The cost of a batch follows its own size
     and the months it reaches, not the size of the table. The merge is a maximum, so
@@ -70,9 +70,11 @@ def upsert_latest_revisions(spark: SparkSession, batch: DataFrame, ctx: RunConte
     month = F.date_format("date", "yyyy-MM")
     incoming = feed.latest_revisions(batch)
     exists = _table_exists(spark, name)
+    touched: list[str] = []
     if exists:
-        touched_months = incoming.select(month.alias("month")).distinct()
-        current = read_table(spark, name).join(touched_months, "month", "left_semi").drop("month")
+        # The months a batch reaches: one row per month, a few dozen at most.
+        touched = sorted(r[0] for r in incoming.select(month).distinct().collect())
+        current = read_table(spark, name).where(F.col("month").isin(touched)).drop("month")
         incoming = feed.pick_latest(current.unionByName(incoming))
     merged = incoming.withColumn("month", month)
 
@@ -80,14 +82,13 @@ def upsert_latest_revisions(spark: SparkSession, batch: DataFrame, ctx: RunConte
     # Range-partition on (month, code) so each task writes few month folders, while a
     # month holding many rows is still split across tasks by the sampled bounds.
     merged.repartitionByRange("month", "iso_code").write.partitionBy("month").parquet(folder)
-    written = spark.read.parquet(folder)
     if not exists:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in merged.schema.fields)
         spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (month) LOCATION '{folder}'")
         spark.sql(f"MSCK REPAIR TABLE {name}")
     else:
         have = _partitions(spark, name)
-        for m in sorted({r[0] for r in written.select("month").distinct().collect()}):
+        for m in touched:
             where = f"{folder}/month={m}"
             if m in have:
                 spark.sql(f"ALTER TABLE {name} PARTITION (month='{m}') SET LOCATION '{where}'")

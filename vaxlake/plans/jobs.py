@@ -18,7 +18,7 @@ from vaxlake.functions.predicates import eligible, has_value, outside_prefix
 from vaxlake.functions.stamps import stamp
 from vaxlake.operators import approx, feed, quality, series
 from vaxlake.operators.enrich import left_enrich
-from vaxlake.operators.flatten import expand_struct, explode_records, silver_readings
+from vaxlake.operators.flatten import expand_struct, explode_records, silver_readings, spread
 from vaxlake.operators.ranking import global_top_k, number_within_large_groups, top_n_per_group, total_sort
 from vaxlake.plans import leaderboards as lb
 from vaxlake.plans import layers
@@ -31,7 +31,9 @@ READING_COLUMNS = ["country", "iso_code", "date", TOTAL]
 
 
 def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_input(spark, base_dir, VACCINATIONS)
+    """Series documents; a table stored in fewer files than there are cores is spread first,
+    since each document explodes into hundreds of readings (the scan stays pruned)."""
+    return spread(read_input(spark, base_dir, VACCINATIONS))
 
 
 def _locations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,7 +41,8 @@ def _locations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_input(spark, base_dir, REPORTS)
+    """The report feed, spread over all cores when stored in fewer files than cores."""
+    return spread(read_input(spark, base_dir, REPORTS))
 
 
 def _readings(spark: SparkSession, base_dir: str, *fields: str) -> DataFrame:
