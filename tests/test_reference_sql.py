@@ -9,7 +9,7 @@ from vaxlake.plans import jobs
 from vaxlake.plans.sql import reference_sql
 
 # Jobs whose row order is part of the result.
-ORDERED = {"monthly_leaderboard", "sql_report_over_tables"}
+ORDERED = {"monthly_leaderboard", "sql_report_over_tables", "monthly_per_hundred_leaderboard"}
 
 SQL = reference_sql()
 NAMES = sorted(n for n in SQL if hasattr(jobs, f"{n}_job"))

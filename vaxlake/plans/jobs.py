@@ -242,6 +242,13 @@ def monthly_leaderboard_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return lb.monthly_leaderboard(_readings(spark, base_dir, "date", TOTAL))
 
 
+def monthly_per_hundred_leaderboard_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top ten per month by doses per hundred inhabitants, which compares locations of
+    different sizes on one scale."""
+    per_hundred = "total_vaccinations_per_hundred"
+    return lb.monthly_leaderboard(_readings(spark, base_dir, "date", per_hundred), measure=per_hundred)
+
+
 def monthly_increase_leaderboard_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return lb.monthly_increase_leaderboard(_readings(spark, base_dir, "date", TOTAL))
 

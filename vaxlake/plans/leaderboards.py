@@ -17,9 +17,9 @@ from vaxlake.operators.enrich import left_enrich
 from vaxlake.operators.ranking import global_top_k, number_within, top_n_per_group
 
 
-def eligible_readings(readings: DataFrame, prefix: str = ROLLUP_PREFIX) -> DataFrame:
-    """Readings the leaderboards rank: a code outside the roll-up prefix and a present total."""
-    return readings.where(eligible("iso_code", TOTAL, prefix))
+def eligible_readings(readings: DataFrame, prefix: str = ROLLUP_PREFIX, measure: str = TOTAL) -> DataFrame:
+    """Readings the leaderboards rank: a code outside the roll-up prefix and a present measure."""
+    return readings.where(eligible("iso_code", measure, prefix))
 
 
 # ---------------------------------------------------------------- variety of vaccine lists
@@ -50,21 +50,21 @@ def variety_leaders_with_ties(locations: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- monthly
 
-def monthly_max(readings: DataFrame, prefix: str = ROLLUP_PREFIX) -> DataFrame:
-    """Highest total per (country, year, month) over eligible readings; NULL dates form one period."""
-    return period_max(eligible_readings(readings, prefix), ["country"], "date", TOTAL, "month").select(
-        "country", "year", "month", TOTAL
+def monthly_max(readings: DataFrame, prefix: str = ROLLUP_PREFIX, measure: str = TOTAL) -> DataFrame:
+    """Highest ``measure`` per (country, year, month) over eligible readings; NULL dates form one period."""
+    return period_max(eligible_readings(readings, prefix, measure), ["country"], "date", measure, "month").select(
+        "country", "year", "month", measure
     )
 
 
-def _monthly_order() -> list:
-    return [F.col(TOTAL).desc(), F.col("country").asc()]
-
-
-def monthly_leaderboard(readings: DataFrame, prefix: str = ROLLUP_PREFIX, n: int = TOP_N) -> DataFrame:
-    """Top ``n`` countries per (year, month) by highest total, ordered by year, month, rank."""
-    ranked = top_n_per_group(monthly_max(readings, prefix), ["year", "month"], _monthly_order(), n, "rank_vaccination")
-    return ranked.select("year", "month", "country", TOTAL, "rank_vaccination").orderBy(
+def monthly_leaderboard(
+    readings: DataFrame, prefix: str = ROLLUP_PREFIX, n: int = TOP_N, measure: str = TOTAL
+) -> DataFrame:
+    """Top ``n`` countries per (year, month) by the highest ``measure`` reached (a running
+    total or a running rate), ordered by year, month, rank."""
+    order = [F.col(measure).desc(), F.col("country").asc()]
+    ranked = top_n_per_group(monthly_max(readings, prefix, measure), ["year", "month"], order, n, "rank_vaccination")
+    return ranked.select("year", "month", "country", measure, "rank_vaccination").orderBy(
         F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first(), "rank_vaccination"
     )
 
