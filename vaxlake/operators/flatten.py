@@ -93,6 +93,9 @@ def spread(df: DataFrame) -> DataFrame:
     Parquet row group; exploding such input would leave most cores idle while one task
     multiplies every document into hundreds of readings. Input that already has enough
     partitions is returned as it is, with no shuffle.
+
+    Apply it to a freshly read input (a scan and narrow steps): counting the partitions
+    of a plan that already shuffles would make adaptive execution run that shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:

@@ -135,14 +135,17 @@ def silver_series_rows(bronze: DataFrame, check: bool = True) -> DataFrame:
         problems = series_schema_problems(bronze.schema)
         if problems:
             raise SchemaProblems(problems)
-    return silver_readings(spread(bronze))
+    return silver_readings(bronze)
 
 
 def silver_series(spark: SparkSession, ctx: RunContext, bronze: DataFrame | None = None) -> Published:
-    """``b_vaccinations`` to ``s_vaccinations``, restamped with ``updated_at``."""
+    """``b_vaccinations`` (or the given bronze rows) to ``s_vaccinations``, restamped with
+    ``updated_at``. The published bronze table is spread over all cores before the
+    explode when it is stored in fewer splits than there are cores."""
     ensure_layer(spark, ctx, "silver")
-    src = bronze if bronze is not None else read_table(spark, ctx.layout.table_name("bronze", B_VACCINATIONS))
-    return _publish(stamp(silver_series_rows(src), "updated_at", ctx.run_ts), ctx, "silver", S_VACCINATIONS)
+    if bronze is None:
+        bronze = spread(read_table(spark, ctx.layout.table_name("bronze", B_VACCINATIONS)))
+    return _publish(stamp(silver_series_rows(bronze), "updated_at", ctx.run_ts), ctx, "silver", S_VACCINATIONS)
 
 
 # ---------------------------------------------------------------- gold
