@@ -85,6 +85,20 @@ def test_streaming_leaderboard_equals_batch(spark, scratch):
     assert (2021, 1, "Alpha", 170, 1) in got
 
 
+def test_compacted_leaderboard_equals_uncompacted(spark, scratch):
+    src, upd, snaps, cp = f"{scratch}/in", f"{scratch}/updates", f"{scratch}/snapshots", f"{scratch}/cp"
+    _arrive(spark, BATCH_1, src)
+    leaderboard.start_monthly_leaderboard(spark, src, upd, cp).awaitTermination()
+    assert leaderboard.compact_changes(spark, upd, snaps) == 0
+    _arrive(spark, BATCH_2, src)
+    leaderboard.start_monthly_leaderboard(spark, src, upd, cp).awaitTermination()
+    with_snapshot = leaderboard.current_leaderboard(spark, upd, snapshots_path=snaps).collect()
+    assert with_snapshot == leaderboard.current_leaderboard(spark, upd).collect()
+    assert leaderboard.compact_changes(spark, upd, snaps) == 1
+    assert leaderboard.compact_changes(spark, upd, snaps) == 1
+    assert leaderboard.current_leaderboard(spark, upd, snapshots_path=snaps).collect() == with_snapshot
+
+
 def test_daily_latest_finalises_days_and_drops_late_reports(spark, scratch):
     src, out, cp = f"{scratch}/in", f"{scratch}/daily", f"{scratch}/cp"
     first = [report(1, "AAA", "Alpha", "2021-01-01", 10), report(2, "AAA", "Alpha", "2021-01-01", 12, hours=30),
