@@ -97,10 +97,12 @@ def spread(df: DataFrame) -> DataFrame:
     Apply it to a freshly read input (a scan and narrow steps): counting the partitions
     of a plan that already shuffles would make adaptive execution run that shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave the plan as it is
         return df
-    return df.repartition(cores)
+    return df if parts >= cores else df.repartition(cores)
 
 
 def silver_readings(
