@@ -63,3 +63,24 @@ def test_json_bare_object_is_one_document(spark, scratch):
     with open(path, "w") as f:
         json.dump({"country": "A", "iso_code": "AAA", "data": [{"date": "2021-01-01", "total_vaccinations": 1}]}, f, indent=2)
     assert read_json_documents(spark, path).count() == 1
+
+
+def test_json_lines_and_multi_line_arrays_read_the_same_documents(spark, scratch):
+    docs = [
+        {"country": "A", "iso_code": "AAA", "data": [{"date": "2021-01-01", "total_vaccinations": 1}, None]},
+        {"country": "B", "iso_code": None, "data": []},
+    ]
+    with open(f"{scratch}/array.json", "w") as f:
+        json.dump(docs, f, indent=2)
+    with open(f"{scratch}/lines.jsonl", "w") as f:
+        f.write("\n".join(json.dumps(d) for d in docs) + "\n")
+    a = read_json_documents(spark, f"{scratch}/array.json")
+    b = read_json_documents(spark, f"{scratch}/lines.jsonl", multi_line=False)
+    assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+
+
+def test_csv_with_another_delimiter(spark, scratch):
+    path = f"{scratch}/pipe.csv"
+    with open(path, "w") as f:
+        f.write("a|b\nx, y|\"p|q\"\n")
+    assert [tuple(r) for r in read_delimited(spark, path, sep="|").collect()] == [("x, y", "p|q")]

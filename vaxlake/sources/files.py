@@ -42,10 +42,14 @@ def read_json_documents(
     path: str,
     schema: StructType | str | None = None,
     sampling_ratio: float | None = None,
+    multi_line: bool = True,
     **options: str,
 ) -> DataFrame:
     """Read multi-line JSON files: one row per element of a top-level array, or per bare object.
 
+    With ``multi_line=False`` the files are JSON Lines instead (one document per line),
+    which Spark splits into many tasks per file; use that shape for large deliveries.
+
     The nested schema is inferred unless one is given. Inference is a full extra pass
     over every file; passing the schema skips it, and ``sampling_ratio`` infers from that
     fraction of the files instead (a field present only in unsampled files is then not
@@ -55,7 +59,7 @@ def read_json_documents(
     """
     if sampling_ratio is not None:
         options = {**options, "samplingRatio": str(sampling_ratio)}
-    reader = spark.read.options(multiLine="true", mode="FAILFAST", **options)
+    reader = spark.read.options(multiLine=str(multi_line).lower(), mode="FAILFAST", **options)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
