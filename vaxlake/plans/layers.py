@@ -89,9 +89,15 @@ def bronze_series(spark: SparkSession, docs: DataFrame, ctx: RunContext) -> Publ
     return _publish(stamp(ordered_docs, "ingest_dt", ctx.run_ts), ctx, "bronze", B_VACCINATIONS, count=True)
 
 
-def bronze_series_from_json(spark: SparkSession, json_path: str, ctx: RunContext, schema=None) -> Published:
-    """Load raw multi-line JSON series documents into bronze; malformed JSON fails the job."""
-    return bronze_series(spark, read_json_documents(spark, json_path, schema=schema), ctx)
+def bronze_series_from_json(
+    spark: SparkSession, json_path: str, ctx: RunContext, schema=None, **read_options
+) -> Published:
+    """Load raw JSON series documents into bronze; malformed JSON fails the job.
+
+    ``read_options`` go to ``read_json_documents`` (``multi_line=False`` for JSON Lines,
+    ``sampling_ratio`` to infer the schema from part of the files).
+    """
+    return bronze_series(spark, read_json_documents(spark, json_path, schema=schema, **read_options), ctx)
 
 
 def documents_flat(docs: DataFrame) -> DataFrame:
@@ -166,7 +172,9 @@ def gold_published(spark: SparkSession, ctx: RunContext) -> DataFrame:
 
 # ---------------------------------------------------------------- the whole refresh
 
-def full_refresh(spark: SparkSession, csv_path: str, json_path: str, ctx: RunContext, schema=None) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, csv_path: str, json_path: str, ctx: RunContext, schema=None, **read_options
+) -> DataFrame:
     """Rebuild all five tables in order from the two raw files; return the gold rows.
 
     Each step reads what the previous one published. Every table is replaced whole, so
@@ -174,7 +182,7 @@ def full_refresh(spark: SparkSession, csv_path: str, json_path: str, ctx: RunCon
     carry ``ctx.run_ts``.
     """
     bronze_dimension_from_csv(spark, csv_path, ctx)
-    bronze_series_from_json(spark, json_path, ctx, schema=schema)
+    bronze_series_from_json(spark, json_path, ctx, schema=schema, **read_options)
     silver_dimension(spark, ctx)
     silver_series(spark, ctx)
     return gold_published(spark, ctx)
