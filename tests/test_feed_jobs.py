@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.support import diff, duck
 from vaxlake.config import Layout, RunContext
-from vaxlake.plans.feed_jobs import latest_revision_rows, quarantine_reports, upsert_latest_revisions
+from vaxlake.plans.feed_jobs import (
+    latest_revision_rows,
+    quarantine_reports,
+    unkeyed_report_rows,
+    upsert_latest_revisions,
+)
 from vaxlake.plans.sql import reference_sql
 from vaxlake.sources.tables import REPORTS, read_input
 
@@ -25,8 +30,12 @@ def test_batches_in_any_order_and_repeated_give_the_same_table(spark, sf001, fee
     got = latest_revision_rows(spark, published)
     problem = diff(got, duck(sf001), reference_sql()["latest_revision_upsert"])
     assert problem is None, problem
-    rejects = spark.table(ctx.layout.table_name("silver", "q_report_unkeyed"))
+    rejects = unkeyed_report_rows(spark, ctx)
     assert rejects.count() == rejects.select("report_id").distinct().count()
+    expected = feed_rows.where(
+        F.col("iso_code").isNull() | F.try_to_date("date", "yyyy-MM-dd").isNull()
+    ).select("report_id").distinct().count()
+    assert rejects.count() == expected
 
 
 def test_merge_rewrites_only_touched_months(spark, feed_rows, tmp_path):

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxlake.config import RunContext
@@ -40,64 +42,99 @@ def _partitions(spark: SparkSession, name: str) -> set[str]:
     return {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
 
 
-def upsert_latest_revisions(spark: SparkSession, batch: DataFrame, ctx: RunContext) -> Published:
-    """Merge a batch of reports into the latest-revision table keyed by (iso_code, date).
-
-    New keys are inserted; a key is replaced only by a report with a later
-    ``reported_at`` (ties: larger ``report_id``), taken whole. Reports without a code or
-    with an invalid date go to the reject table.
-
-    The table is partitioned by the reading's month, and a merge rewrites only the
-    months the batch touches: it lists those months (a few dozen values at most), reads
-    only their partitions (a literal partition filter, pruned at planning), takes the
-    ``max_by`` over their rows and the batch, writes the result to a fresh folder and
-    re-points each touched partition at it. The cost of a batch follows its own size
-    and the months it reaches, not the size of the table. The merge is a maximum, so
-    applying a batch twice, in any order or split, leaves the same table; a merge that
-    fails before its partitions are re-pointed leaves the table as it was, and one that
-    fails while re-pointing is completed by applying the batch again.
+def merge_by_month(
+    spark: SparkSession,
+    name: str,
+    path: str,
+    incoming: DataFrame,
+    month: Column,
+    reduce: Callable[[DataFrame], DataFrame],
+    cluster: str,
+) -> str:
+    """Merge ``incoming`` into table ``name``, partitioned by ``month``, rewriting only the
+    months it touches; return the folder written.
+
+    ``month`` is a 'yyyy-MM' expression over the table's columns and ``reduce`` folds the
+    old rows of a touched month together with the incoming ones. The touched months are
+    listed first (one row per month, a few dozen at most); only their partitions are read
+    (a literal partition filter, pruned at planning), reduced with the incoming rows,
+    written to a fresh folder, and re-pointed one by one. A merge that fails before the
+    re-pointing leaves the table as it was; ``reduce`` must be idempotent, so one that
+    fails while re-pointing is completed by merging the same rows again.
     """
-    ensure_layer(spark, ctx, "silver")
-    name = ctx.layout.table_name("silver", S_LATEST)
-    rejects_name = ctx.layout.table_name("silver", Q_UNKEYED)
-
-    keyed = feed.keyed_reports(batch)
-    unkeyed = keyed.where(F.col("iso_code").isNull() | F.col("reading_date").isNull()).select(*feed.REPORT_COLUMNS)
-    if _table_exists(spark, rejects_name):
-        unkeyed = unkeyed.unionByName(read_table(spark, rejects_name))
-    _publish(feed.dedup_reports(unkeyed), ctx, "silver", Q_UNKEYED)
-
-    month = F.date_format("date", "yyyy-MM")
-    incoming = feed.latest_revisions(batch)
+    month = F.coalesce(month, F.lit("unknown"))
     exists = _table_exists(spark, name)
+    rows = incoming
     touched: list[str] = []
     if exists:
-        # The months a batch reaches: one row per month, a few dozen at most.
         touched = sorted(r[0] for r in incoming.select(month).distinct().collect())
         current = read_table(spark, name).where(F.col("month").isin(touched)).drop("month")
-        incoming = feed.pick_latest(current.unionByName(incoming))
-    merged = incoming.withColumn("month", month)
-
-    folder = version_folder(ctx.layout.table_path("silver", S_LATEST))
-    # Range-partition on (month, code) so each task writes few month folders, while a
-    # month holding many rows is still split across tasks by the sampled bounds.
-    merged.repartitionByRange("month", "iso_code").write.partitionBy("month").parquet(folder)
+        rows = reduce(current.unionByName(incoming))
+    merged = rows.withColumn("month", month)
+    folder = version_folder(path)
+    # Range-partition on (month, cluster key) so each task writes few month folders, while
+    # a month holding many rows is still split across tasks by the sampled bounds.
+    merged.repartitionByRange("month", cluster).write.partitionBy("month").parquet(folder)
     if not exists:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in merged.schema.fields)
         spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (month) LOCATION '{folder}'")
         spark.sql(f"MSCK REPAIR TABLE {name}")
-    else:
-        have = _partitions(spark, name)
-        for m in touched:
-            where = f"{folder}/month={m}"
-            if m in have:
-                spark.sql(f"ALTER TABLE {name} PARTITION (month='{m}') SET LOCATION '{where}'")
-            else:
-                spark.sql(f"ALTER TABLE {name} ADD PARTITION (month='{m}') LOCATION '{where}'")
-        spark.catalog.refreshTable(name)
+        return folder
+    have = _partitions(spark, name)
+    for m in touched:
+        where = f"{folder}/month={m}"
+        if m in have:
+            spark.sql(f"ALTER TABLE {name} PARTITION (month='{m}') SET LOCATION '{where}'")
+        else:
+            spark.sql(f"ALTER TABLE {name} ADD PARTITION (month='{m}') LOCATION '{where}'")
+    spark.catalog.refreshTable(name)
+    return folder
+
+
+def upsert_latest_revisions(spark: SparkSession, batch: DataFrame, ctx: RunContext) -> Published:
+    """Merge a batch of reports into the latest-revision table keyed by (iso_code, date).
+
+    New keys are inserted; a key is replaced only by a report with a later
+    ``reported_at`` (ties: larger ``report_id``), taken whole. Reports without a code or
+    with an invalid date go to the reject table, deduplicated by message.
+
+    Both tables are partitioned by month (the reading's month for revisions, the UTC
+    month of publication for rejects) and merged with ``merge_by_month``, so a batch
+    costs its own size and the months it reaches, not the size of the tables. Both
+    merges are idempotent (a maximum, and a set of messages): applying a batch twice, in
+    any order or split, leaves the same tables.
+    """
+    ensure_layer(spark, ctx, "silver")
+    keyed = feed.keyed_reports(batch)
+    unkeyed = keyed.where(F.col("iso_code").isNull() | F.col("reading_date").isNull()).select(*feed.REPORT_COLUMNS)
+    published_day = F.date_from_unix_date(F.floor(F.unix_seconds("reported_at") / F.lit(86400)).cast("int"))
+    merge_by_month(
+        spark,
+        ctx.layout.table_name("silver", Q_UNKEYED),
+        ctx.layout.table_path("silver", Q_UNKEYED),
+        feed.dedup_reports(unkeyed),
+        F.date_format(published_day, "yyyy-MM"),
+        feed.dedup_reports,
+        "report_id",
+    )
+    name = ctx.layout.table_name("silver", S_LATEST)
+    folder = merge_by_month(
+        spark,
+        name,
+        ctx.layout.table_path("silver", S_LATEST),
+        feed.latest_revisions(batch),
+        F.date_format("date", "yyyy-MM"),
+        feed.pick_latest,
+        "iso_code",
+    )
     return Published(name, folder)
 
 
 def latest_revision_rows(spark: SparkSession, published: Published) -> DataFrame:
     """The latest-revision table's rows, without its partition column."""
     return read_table(spark, published.name).drop("month")
+
+
+def unkeyed_report_rows(spark: SparkSession, ctx: RunContext) -> DataFrame:
+    """The reports set aside by the merge for lacking a code or a valid date."""
+    return read_table(spark, ctx.layout.table_name("silver", Q_UNKEYED)).drop("month")
