@@ -99,6 +99,17 @@ def test_compacted_leaderboard_equals_uncompacted(spark, scratch):
     assert leaderboard.current_leaderboard(spark, upd, snapshots_path=snaps).collect() == with_snapshot
 
 
+def test_stream_compacts_on_its_own(spark, scratch):
+    src, upd, snaps, cp = f"{scratch}/in", f"{scratch}/updates", f"{scratch}/snapshots", f"{scratch}/cp"
+    for batch in (BATCH_1, BATCH_2):
+        _arrive(spark, batch, src)
+        leaderboard.start_monthly_leaderboard(spark, src, upd, cp, snapshots_path=snaps, compact_every=2).awaitTermination()
+    assert spark.read.parquet(snaps).agg(F.max("upto")).first()[0] == 1
+    assert leaderboard.current_leaderboard(spark, upd, snapshots_path=snaps).collect() == (
+        leaderboard.current_leaderboard(spark, upd).collect()
+    )
+
+
 def test_daily_latest_finalises_days_and_drops_late_reports(spark, scratch):
     src, out, cp = f"{scratch}/in", f"{scratch}/daily", f"{scratch}/cp"
     first = [report(1, "AAA", "Alpha", "2021-01-01", 10), report(2, "AAA", "Alpha", "2021-01-01", 12, hours=30),

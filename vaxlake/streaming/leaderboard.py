@@ -38,7 +38,11 @@ def start_monthly_leaderboard(
     prefix: str = ROLLUP_PREFIX,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    snapshots_path: str | None = None,
+    compact_every: int = 100,
 ) -> StreamingQuery:
+    """Start the leaderboard stream; with ``snapshots_path``, every ``compact_every``-th
+    batch also folds the changes so far into a snapshot (see ``compact_changes``)."""
     reports = report_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
     d = parse_date("date")
     monthly = (
@@ -51,6 +55,8 @@ def start_monthly_leaderboard(
         batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy("batch").parquet(
             updates_path
         )
+        if snapshots_path and batch_id % compact_every == compact_every - 1:
+            compact_changes(batch.sparkSession, updates_path, snapshots_path)
 
     writer = monthly.writeStream.outputMode("update").foreachBatch(append_changes).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
