@@ -44,15 +44,22 @@ def _arrive(spark, rows, folder):
     spark.createDataFrame(rows, REPORT_SCHEMA).write.mode("append").parquet(folder)
 
 
-@pytest.mark.parametrize("dedup", ["table", "state"])
-def test_report_ingest_drops_copies_across_batches_and_restarts(spark, scratch, dedup):
+@pytest.mark.parametrize("dedup,catalog", [("table", False), ("table", True), ("state", False)])
+def test_report_ingest_drops_copies_across_batches_and_restarts(spark, scratch, dedup, catalog):
     src, out, cp = f"{scratch}/in", f"{scratch}/bronze", f"{scratch}/cp"
+    table = f"default.bronze_reports_{abs(hash(scratch)) % 10**8}" if catalog else None
+
+    def run():
+        report_ingest.start_report_ingest(spark, src, out, cp, dedup=dedup, id_range=4, table=table).awaitTermination()
+
     _arrive(spark, BATCH_1, src)
-    report_ingest.start_report_ingest(spark, src, out, cp, dedup=dedup, id_range=4).awaitTermination()
+    run()
     assert report_ingest.read_bronze_reports(spark, out).count() == 5
     _arrive(spark, BATCH_2, src)
-    report_ingest.start_report_ingest(spark, src, out, cp, dedup=dedup, id_range=4).awaitTermination()
-    report_ingest.start_report_ingest(spark, src, out, cp, dedup=dedup, id_range=4).awaitTermination()
+    run()
+    run()
+    if table:
+        assert sorted(r.report_id for r in spark.table(table).collect()) == [1, 2, 3, 4, 5, 6, 7, 8]
     bronze = report_ingest.read_bronze_reports(spark, out)
     ids = sorted(r.report_id for r in bronze.collect())
     assert ids == [1, 2, 3, 4, 5, 6, 7, 8]

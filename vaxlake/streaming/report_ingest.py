@@ -39,29 +39,60 @@ def report_stream(spark: SparkSession, source_dir: str, schema: str = REPORT_SCH
 ID_RANGE = 10_000_000
 
 
-def _append_new_reports(bronze_path: str, id_range: int):
+_BRONZE_PARTITIONED = f"{REPORT_SCHEMA}, id_range bigint, batch bigint"
+
+
+def _register_table(spark: SparkSession, table: str, bronze_path: str) -> None:
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({_BRONZE_PARTITIONED}) USING parquet "
+        f"PARTITIONED BY (id_range, batch) LOCATION '{bronze_path}'"
+    )
+
+
+def _append_new_reports(bronze_path: str, id_range: int, table: str | None = None):
+    """The ``foreachBatch`` sink of the table-backed deduplication.
+
+    With ``table``, bronze is also a catalog table whose partitions the sink registers;
+    the lookup of ids already stored then reads only the touched id ranges through the
+    catalog, instead of listing every partition folder under ``bronze_path``.
+    """
+
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch.distinct().withColumn("id_range", F.floor(F.col("report_id") / F.lit(id_range)).cast("bigint"))
-        try:
-            stored = spark.read.parquet(bronze_path)
-        except AnalysisException:  # nothing ingested yet
-            stored = None
-        if stored is not None:
-            touched = fresh.select("id_range").distinct()
-            seen = (
-                stored.where(F.col("batch") != F.lit(batch_id))
-                .join(touched, "id_range", "left_semi")
-                .select("id_range", "report_id")
+        # The id ranges this batch reaches: bounded by the batch, usually one or two.
+        touched = sorted(r[0] for r in fresh.select("id_range").distinct().collect())
+        if table:
+            _register_table(spark, table, bronze_path)
+            stored = spark.table(table)
+        else:
+            try:
+                stored = spark.read.parquet(bronze_path)
+            except AnalysisException:  # nothing ingested yet
+                stored = None
+        if stored is not None and touched:
+            seen = stored.where(F.col("id_range").isin(touched) & (F.col("batch") != F.lit(batch_id))).select(
+                "id_range", "report_id"
             )
             fresh = fresh.join(seen, ["id_range", "report_id"], "left_anti")
-        (
-            fresh.withColumn("batch", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("id_range", "batch")
-            .parquet(bronze_path)
-        )
+        fresh = fresh.persist()  # written, then asked which ranges it filled
+        try:
+            (
+                fresh.withColumn("batch", F.lit(batch_id).cast("bigint"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("id_range", "batch")
+                .parquet(bronze_path)
+            )
+            if table:
+                for (r,) in fresh.select("id_range").distinct().collect():
+                    spark.sql(
+                        f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (id_range={r}, batch={batch_id}) "
+                        f"LOCATION '{bronze_path}/id_range={r}/batch={batch_id}'"
+                    )
+                spark.catalog.refreshTable(table)
+        finally:
+            fresh.unpersist()
 
     return run
 
@@ -75,6 +106,7 @@ def start_report_ingest(
     max_files_per_trigger: int | None = None,
     dedup: str = "table",
     id_range: int = ID_RANGE,
+    table: str | None = None,
 ) -> StreamingQuery:
     """Start ingesting every report file in ``source_dir`` into ``bronze_path``.
 
@@ -83,7 +115,7 @@ def start_report_ingest(
     """
     reports = report_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
     if dedup == "table":
-        writer = reports.writeStream.foreachBatch(_append_new_reports(bronze_path, id_range)).option(
+        writer = reports.writeStream.foreachBatch(_append_new_reports(bronze_path, id_range, table)).option(
             "checkpointLocation", checkpoint
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
