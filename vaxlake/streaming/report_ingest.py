@@ -13,7 +13,9 @@ ever ingested has to be remembered. Two ways are offered:
   and a late copy costs one old range, not the whole table. Each batch writes to
   partitions keyed by its batch id with dynamic overwrite and ignores its own earlier
   attempt in the anti-join, so a batch replayed after a failure writes the same rows
-  again instead of twice.
+  again instead of twice. Given a catalog ``table``, bronze is registered with its
+  partitions, and the lookup prunes partitions in the catalog instead of listing every
+  folder of the bronze path on each batch.
 
 Either way the stream's checkpoint records which files were processed, so a restart
 neither loses nor repeats a file.
