@@ -50,3 +50,22 @@ def test_global_top_k_avoids_a_full_sort(spark, sf001):
 
 def test_latest_revision_aggregates_partially(spark, sf001):
     assert "partial_max_by" in plan(jobs.reports_yearly_leaderboard_job(spark, sf001))
+
+
+def test_uncut_numbering_splits_large_groups_into_ranges(spark, sf001):
+    text = plan(jobs.row_number_monthly_job(spark, sf001))
+    assert "_slice" in text and "_local" in text
+
+
+def test_total_sort_breaks_ties_by_row(spark, sf001):
+    text = plan(jobs.multi_key_sort_job(spark, sf001))
+    assert "rangepartitioning" in text and "_row" in text
+
+
+def test_reading_input_is_spread_only_when_it_has_few_splits(spark, sf001):
+    from vaxlake.operators.flatten import spread
+
+    wide = spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, 1, 1)
+    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
