@@ -80,3 +80,41 @@ def test_monotone_repair_matches_brute_force(spark):
     got = [r["repaired_total"] for r in series.monotone_repair(_series(spark, pts)).orderBy("date").collect()]
     # Closed form for this series: pools {5,3,4} -> 4 and {10,8,8} -> 26/3.
     assert np.allclose(got, [4, 4, 4, 26 / 3, 26 / 3, 26 / 3, 12])
+
+
+def test_forecast_beats_carrying_the_last_value_on_held_out_data(spark, sf001):
+    """Cut every series at one date, forecast, and compare with what was reported later."""
+    readings = jobs._readings(spark, sf001, "date", "total_vaccinations")
+    days = series.daily_values(readings)
+    fc = series.next_month_forecast(readings.where(F.col("date") <= F.lit(dt.date(2021, 9, 15))))
+    actual = (
+        days.join(fc.select("iso_code", "forecast_date"), "iso_code")
+        .where(F.col("date") <= F.col("forecast_date"))
+        .groupBy("iso_code")
+        .agg(F.max_by("total_vaccinations", "date").alias("actual"), F.max("date").alias("seen"))
+    )
+    scored = (
+        fc.join(actual, "iso_code")
+        .where((F.datediff("forecast_date", "seen") <= 3) & (F.col("actual") > 0))
+        .select(
+            (F.abs(F.col("forecast_total") - F.col("actual")) / F.col("actual")).alias("model"),
+            (F.abs(F.col("last_total") - F.col("actual")) / F.col("actual")).alias("naive"),
+        )
+        .collect()
+    )
+    assert len(scored) >= 10
+    model = float(np.median([r["model"] for r in scored]))
+    naive = float(np.median([r["naive"] for r in scored]))
+    assert model < naive
+    assert model < 0.15
+
+
+def test_plateau_fit_laws_on_real_series(spark, sf001):
+    readings = jobs._readings(spark, sf001, "date", "total_vaccinations")
+    peak = {r["iso_code"]: r["m"] for r in series.daily_values(readings).groupBy("iso_code").agg(
+        F.max("total_vaccinations").alias("m")).collect()}
+    fits = series.plateau_fit(readings).collect()
+    assert fits
+    for r in fits:
+        assert r["plateau"] >= peak[r["iso_code"]] - 1e-6
+        assert math.isfinite(r["rmse"]) and r["growth_rate"] > 0
