@@ -57,25 +57,30 @@ def _s_location(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- flattening and scalar functions
 
 def explode_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per element of every series document, with its 0-based position and every reading field as stored."""
     return explode_records(_docs(spark, base_dir), "data", with_pos=True)
 
 
 def expand_struct_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each reading struct promoted to top-level columns beside its document's country and code."""
     docs = _docs(spark, base_dir)
     return expand_struct(docs.select("country", "iso_code", F.explode("data").alias("reading")), "reading")
 
 
 def split_list_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each location's vaccine string cut at every comma, every piece kept as written."""
     return _locations(spark, base_dir).select("location", "iso_code", split_list("vaccines").alias("vaccines"))
 
 
 def list_cardinality_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The number of items in each location's split vaccine list (NULL for a NULL list)."""
     return _locations(spark, base_dir).select(
         "location", "iso_code", list_size(split_list("vaccines")).alias("qty_vaccines")
     )
 
 
 def vaccine_list_clean_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vaccine lists trimmed, with empty items and later repeats removed, first-seen order kept."""
     return (
         _locations(spark, base_dir)
         .select("location", "iso_code", clean_list("vaccines").alias("vaccines"))
@@ -95,6 +100,7 @@ def locations_per_vaccine_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_date_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct raw date string in the series and the dimension, with the date it names or NULL."""
     raw = (
         _docs(spark, base_dir).select(F.explode("data.date").alias("raw_date"))
         .unionByName(_locations(spark, base_dir).select(F.col("last_observation_date").alias("raw_date")))
@@ -104,11 +110,13 @@ def parse_date_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extract_year_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calendar year and month of every distinct silver reading date."""
     dates = _readings(spark, base_dir, "date").select("date").distinct()
     return dates.select("date", F.year("date").alias("year"), F.month("date").alias("month"))
 
 
 def audit_stamp_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Location rows stamped with one processing timestamp for the whole run."""
     return stamp(_locations(spark, base_dir).select("location", "iso_code"), "ingest_dt", run_timestamp())
 
 
@@ -144,22 +152,26 @@ def qualified_columns_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- predicates and the join
 
 def filter_not_null_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver readings whose cumulative total is present."""
     return _readings(spark, base_dir, "date", TOTAL).where(has_value(TOTAL)).select(*READING_COLUMNS)
 
 
 def filter_exclude_prefix_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver readings whose code is present and not a roll-up code."""
     return _readings(spark, base_dir, "date", TOTAL).where(outside_prefix("iso_code", ROLLUP_PREFIX)).select(
         *READING_COLUMNS
     )
 
 
 def filter_eligible_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver readings the leaderboards rank: a non-roll-up code and a present total."""
     return _readings(spark, base_dir, "date", TOTAL).where(eligible("iso_code", TOTAL, ROLLUP_PREFIX)).select(
         *READING_COLUMNS
     )
 
 
 def left_join_enrich_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every silver reading with its dimension rows' vaccine lists, readings without a match kept."""
     readings = _readings(spark, base_dir, "date", TOTAL).select(*READING_COLUMNS)
     return left_enrich(readings, _s_location(spark, base_dir), "iso_code", ["vaccines", "qty_vaccines"]).select(
         *READING_COLUMNS, "vaccines", "qty_vaccines"
@@ -169,10 +181,12 @@ def left_join_enrich_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- aggregation and numbering
 
 def monthly_max_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The highest total each country reached in each month, over eligible readings."""
     return lb.monthly_max(_readings(spark, base_dir, "date", TOTAL))
 
 
 def yearly_max_array_key_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The highest yearly total per country, code and vaccine list."""
     return lb.yearly_max_array_key(_readings(spark, base_dir, "date", TOTAL), _s_location(spark, base_dir))
 
 
@@ -187,6 +201,7 @@ def row_number_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def row_number_two_keys_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every yearly group numbered within its year by total, then list length; split across slices of the year."""
     ym = lb.yearly_max_array_key(_readings(spark, base_dir, "date", TOTAL), _s_location(spark, base_dir))
     order = [
         F.col(TOTAL).desc(),
@@ -201,6 +216,7 @@ def row_number_two_keys_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_n_per_group_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each location's five readings with the most smoothed daily doses."""
     r = _readings(spark, base_dir, "date", "daily_vaccinations").where(
         F.col("iso_code").isNotNull() & F.col("daily_vaccinations").isNotNull()
     )
@@ -209,6 +225,7 @@ def top_n_per_group_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def global_top_k_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten readings with the highest totals across all data, NULL totals last."""
     order = [
         F.col(TOTAL).desc_nulls_last(),
         F.col("iso_code").asc_nulls_first(),
@@ -219,11 +236,13 @@ def global_top_k_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def multi_key_sort_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every reading in one total order by code, date, total and country."""
     cols = ["iso_code", "date", TOTAL, "country"]
     return total_sort(_readings(spark, base_dir, "date", TOTAL).select(*cols), [F.col(c).asc_nulls_first() for c in cols])
 
 
 def preview_limit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first five silver location rows under a fixed order, for inspection."""
     order = [F.col(c).asc_nulls_first() for c in ("location", "iso_code", "vaccines")]
     return global_top_k(_s_location(spark, base_dir), order, 5).select("location", "iso_code", "vaccines", "qty_vaccines")
 
@@ -231,14 +250,17 @@ def preview_limit_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def top_by_variety_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten locations with the longest vaccine lists, roll-ups included."""
     return lb.top_by_variety(_s_location(spark, base_dir), TOP_N)
 
 
 def variety_leaders_with_ties_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every location tied for the longest vaccine list."""
     return lb.variety_leaders_with_ties(_s_location(spark, base_dir))
 
 
 def monthly_leaderboard_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten countries per month with the highest cumulative total reached, roll-ups excluded."""
     return lb.monthly_leaderboard(_readings(spark, base_dir, "date", TOTAL))
 
 
@@ -250,75 +272,92 @@ def monthly_per_hundred_leaderboard_job(spark: SparkSession, base_dir: str) -> D
 
 
 def monthly_increase_leaderboard_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten countries per month whose total rose most since their previous observed month."""
     return lb.monthly_increase_leaderboard(_readings(spark, base_dir, "date", TOTAL))
 
 
 def yearly_leaderboard_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten countries per year with the highest total, with their vaccine lists."""
     return lb.yearly_leaderboard(_readings(spark, base_dir, "date", TOTAL), _s_location(spark, base_dir))
 
 
 def yearly_leaderboard_variety_first_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The yearly leaderboard's members re-ranked by list length first, then total."""
     return lb.yearly_leaderboard_variety_first(_readings(spark, base_dir, "date", TOTAL), _s_location(spark, base_dir))
 
 
 def approx_distinct_locations_per_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated number of locations reporting an eligible reading in each month."""
     r = _readings(spark, base_dir, "date", TOTAL).where(eligible("iso_code", TOTAL, ROLLUP_PREFIX))
     return approx.approx_distinct_per_month(r)
 
 
 def approx_monthly_total_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile of the countries' monthly maxima, per month."""
     return approx.approx_quantiles_per_month(lb.monthly_max(_readings(spark, base_dir, "date", TOTAL)))
 
 
 # ---------------------------------------------------------------- series analysis
 
 def cumulative_dips_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dates on which a location's total falls below its previous reported value."""
     return series.cumulative_dips(_readings(spark, base_dir, "date", TOTAL))
 
 
 def daily_increase_from_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Doses between consecutive reading dates per location, and doses per day across gaps."""
     return series.daily_increase(_readings(spark, base_dir, "date", TOTAL))
 
 
 def forward_fill_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every day of each location's reporting span, the last known total carried forward."""
     return series.forward_fill(_readings(spark, base_dir, "date", TOTAL))
 
 
 def reporting_gaps_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per location: first and last reading date, days reported, days missing, longest gap."""
     return series.reporting_gaps(_readings(spark, base_dir, "date"))
 
 
 def monotone_series_repair_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each location's totals repaired into the closest never-decreasing series (least squares)."""
     return series.monotone_repair(_readings(spark, base_dir, "date", TOTAL))
 
 
 def next_month_total_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each location's total forecast for the end of the month after its last reading."""
     return series.next_month_forecast(_readings(spark, base_dir, "date", TOTAL))
 
 
 def coverage_plateau_fit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each location's plateau and midpoint date from an S-shaped curve fit to its totals."""
     return series.plateau_fit(_readings(spark, base_dir, "date", TOTAL))
 
 
 # ---------------------------------------------------------------- dimension and series checks
 
 def dimension_key_conflicts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Codes the dimension lists more than once, and whether their vaccine lists disagree."""
     return quality.dimension_key_conflicts(_locations(spark, base_dir))
 
 
 def unmatched_readings_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reading codes with no dimension row, their reading counts and date ranges."""
     return quality.unmatched_readings(_readings(spark, base_dir, "date"), _locations(spark, base_dir))
 
 
 def locations_without_readings_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dimension locations whose code no reading carries."""
     return quality.locations_without_readings(_locations(spark, base_dir), _readings(spark, base_dir, "date"))
 
 
 def observation_date_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each location's stated last observation date against its series' last reading date."""
     return quality.observation_date_check(_locations(spark, base_dir), _readings(spark, base_dir, "date"))
 
 
 def required_columns_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Problems in the series schema that would stop flattening: missing, mistyped or clashing fields."""
     return quality.schema_problems_frame(spark, _docs(spark, base_dir).schema)
 
 
@@ -332,18 +371,22 @@ def reading_validation_quarantine_job(spark: SparkSession, base_dir: str) -> Dat
 # ---------------------------------------------------------------- the feed
 
 def report_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The report feed with redelivered copies removed, one row per report id."""
     return feed.dedup_reports(_reports(spark, base_dir)).select(*feed.REPORT_COLUMNS)
 
 
 def late_report_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per location: reports, late and early reports, and the greatest delay in hours."""
     return feed.late_report_profile(_reports(spark, base_dir), late_days=7)
 
 
 def report_volume_by_code_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten codes sending the most reports, with their share of the feed."""
     return feed.report_volume(_reports(spark, base_dir), k=10)
 
 
 def report_validation_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validate the deduplicated feed and return the reports set aside, each with its reason."""
     ctx = fresh_context(spark, "report-quarantine")
     _, rejected = quarantine_reports(spark, _reports(spark, base_dir), ctx)
     return rejected.table(spark)
@@ -364,6 +407,7 @@ def feed_series_reconciliation_job(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def reports_yearly_leaderboard_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The yearly leaderboard computed from the latest revision of each reported reading."""
     latest = feed.latest_revisions(_reports(spark, base_dir), ("country", TOTAL))
     return lb.yearly_leaderboard(latest, _s_location(spark, base_dir))
 
@@ -371,6 +415,7 @@ def reports_yearly_leaderboard_job(spark: SparkSession, base_dir: str) -> DataFr
 # ---------------------------------------------------------------- layers and tables
 
 def create_layer_databases_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Create the bronze, silver and gold databases and list the location each one has."""
     ctx = fresh_context(spark, "databases")
     names = [ctx.layout.database(layer) for layer in ("bronze", "silver", "gold")]
     for layer in ("bronze", "silver", "gold"):
@@ -388,11 +433,13 @@ def _bronze_rows(df: DataFrame, ctx) -> DataFrame:
 
 
 def silver_dimension_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the silver location table from the location rows and read it back."""
     ctx = fresh_context(spark, "silver-dimension")
     return layers.silver_dimension(spark, ctx, _bronze_rows(_locations(spark, base_dir), ctx)).table(spark)
 
 
 def silver_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the silver readings table from the series documents and read it back."""
     ctx = fresh_context(spark, "silver-series")
     return layers.silver_series(spark, ctx, _bronze_rows(_docs(spark, base_dir), ctx)).table(spark)
 
@@ -406,12 +453,14 @@ def gold_published_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def table_scan_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the silver location table, then read it back by its qualified name."""
     ctx = fresh_context(spark, "table-scan")
     pub = layers.silver_dimension(spark, ctx, _bronze_rows(_locations(spark, base_dir), ctx))
     return read_table(spark, pub.name)
 
 
 def drop_columns_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver readings with the run stamp dropped; naming a column the table lacks changes nothing."""
     s_vac = stamp(layers.silver_series_rows(_docs(spark, base_dir)), "updated_at", run_timestamp())
     return s_vac.drop("updated_at", "ingest_dt")
 
@@ -428,10 +477,12 @@ def _overwrite_twice(spark: SparkSession, base_dir: str, second) -> DataFrame:
 
 
 def table_overwrite_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the location rows, replace them with the roll-up rows, and read the table back."""
     return _overwrite_twice(spark, base_dir, lambda df: df)
 
 
 def table_overwrite_schema_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the raw location rows, replace them with typed roll-up rows (a new schema), and read back."""
     return _overwrite_twice(spark, base_dir, layers.silver_location_rows)
 
 
