@@ -271,6 +271,14 @@ def monthly_per_hundred_leaderboard_job(spark: SparkSession, base_dir: str) -> D
     return lb.monthly_leaderboard(_readings(spark, base_dir, "date", per_hundred), measure=per_hundred)
 
 
+def yearly_per_hundred_leaderboard_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten countries per year with the most doses per hundred inhabitants, with their
+    vaccine lists; list length breaks ties."""
+    per_hundred = "total_vaccinations_per_hundred"
+    readings = _readings(spark, base_dir, "date", per_hundred)
+    return lb.yearly_leaderboard(readings, _s_location(spark, base_dir), measure=per_hundred)
+
+
 def monthly_increase_leaderboard_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten countries per month whose total rose most since their previous observed month."""
     return lb.monthly_increase_leaderboard(_readings(spark, base_dir, "date", TOTAL))

@@ -88,7 +88,9 @@ def monthly_increase_leaderboard(readings: DataFrame, prefix: str = ROLLUP_PREFI
 
 # ---------------------------------------------------------------- yearly
 
-def yearly_max_array_key(readings: DataFrame, dim: DataFrame, prefix: str = ROLLUP_PREFIX) -> DataFrame:
+def yearly_max_array_key(
+    readings: DataFrame, dim: DataFrame, prefix: str = ROLLUP_PREFIX, measure: str = TOTAL
+) -> DataFrame:
     """Highest total per (country, year, iso_code, vaccines, qty_vaccines).
 
     Equivalent to joining every eligible reading to the dimension and grouping on the
@@ -97,16 +99,16 @@ def yearly_max_array_key(readings: DataFrame, dim: DataFrame, prefix: str = ROLL
     the duplicates the join would create, so the answer is the same, while the join
     now sees one row per country and year instead of one per reading.
     """
-    per_year = period_max(eligible_readings(readings, prefix), ["country", "iso_code"], "date", TOTAL, "year")
+    per_year = period_max(eligible_readings(readings, prefix, measure), ["country", "iso_code"], "date", measure, "year")
     lists = dim.select("iso_code", "vaccines", "qty_vaccines").where(F.col("iso_code").isNotNull()).distinct()
     return left_enrich(per_year, lists, "iso_code").select(
-        "country", "year", "iso_code", "vaccines", "qty_vaccines", TOTAL
+        "country", "year", "iso_code", "vaccines", "qty_vaccines", measure
     )
 
 
-def _yearly_order() -> list:
+def _yearly_order(measure: str = TOTAL) -> list:
     return [
-        F.col(TOTAL).desc(),
+        F.col(measure).desc(),
         F.col("qty_vaccines").desc_nulls_last(),
         F.col("country").asc_nulls_first(),
         F.col("iso_code").asc_nulls_first(),
@@ -114,17 +116,22 @@ def _yearly_order() -> list:
     ]
 
 
-def yearly_ranked(readings: DataFrame, dim: DataFrame, prefix: str = ROLLUP_PREFIX, n: int = TOP_N) -> DataFrame:
-    """Top ``n`` yearly groups by total, then list length; keeps every key column."""
-    return top_n_per_group(yearly_max_array_key(readings, dim, prefix), ["year"], _yearly_order(), n, "rank_top")
+def yearly_ranked(
+    readings: DataFrame, dim: DataFrame, prefix: str = ROLLUP_PREFIX, n: int = TOP_N, measure: str = TOTAL
+) -> DataFrame:
+    """Top ``n`` yearly groups by ``measure``, then list length; keeps every key column."""
+    groups = yearly_max_array_key(readings, dim, prefix, measure)
+    return top_n_per_group(groups, ["year"], _yearly_order(measure), n, "rank_top")
 
 
-def yearly_leaderboard(readings: DataFrame, dim: DataFrame, prefix: str = ROLLUP_PREFIX, n: int = TOP_N) -> DataFrame:
-    """Top ``n`` countries per year by highest total, with their vaccine lists.
+def yearly_leaderboard(
+    readings: DataFrame, dim: DataFrame, prefix: str = ROLLUP_PREFIX, n: int = TOP_N, measure: str = TOTAL
+) -> DataFrame:
+    """Top ``n`` countries per year by the highest ``measure`` reached, with their vaccine lists.
 
-    List length breaks ties in total but is not output.
+    List length breaks ties but is not output.
     """
-    return yearly_ranked(readings, dim, prefix, n).select("rank_top", "year", "country", TOTAL, "vaccines")
+    return yearly_ranked(readings, dim, prefix, n, measure).select("rank_top", "year", "country", measure, "vaccines")
 
 
 def yearly_leaderboard_variety_first(
