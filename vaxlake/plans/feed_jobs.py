@@ -72,9 +72,13 @@ def merge_by_month(
         rows = reduce(current.unionByName(incoming))
     merged = rows.withColumn("month", month)
     folder = version_folder(path)
-    # Range-partition on (month, cluster key) so each task writes few month folders, while
-    # a month holding many rows is still split across tasks by the sampled bounds.
-    merged.repartitionByRange("month", cluster).write.partitionBy("month").parquet(folder)
+    # Rebalance by month: adaptive execution coalesces small months into one task each and
+    # splits a month holding many rows over several, so every task writes few month
+    # folders and no task writes a hot month alone. Rows are sorted by the cluster key
+    # within each file.
+    merged.hint("rebalance", "month").sortWithinPartitions("month", cluster).write.partitionBy("month").parquet(
+        folder
+    )
     if not exists:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in merged.schema.fields)
         spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (month) LOCATION '{folder}'")
