@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("lake_root")
     refresh.add_argument("--top-n", type=int, default=TOP_N)
     refresh.add_argument("--suffix", default="", help="appended to the database names")
+    refresh.add_argument("--json-lines", action="store_true", help="series files hold one document per line")
     run = sub.add_parser("job", help="run one job over a folder of input tables")
     run.add_argument("name", choices=job_names())
     run.add_argument("tables_dir")
@@ -50,7 +51,8 @@ def main(argv: list[str] | None = None) -> int:
 
         sfx = args.suffix
         layout = Layout(args.lake_root, f"bronze{sfx}", f"silver{sfx}", f"gold{sfx}")
-        gold = full_refresh(spark, args.locations_csv, args.series_json, RunContext(layout=layout, top_n=args.top_n))
+        ctx = RunContext(layout=layout, top_n=args.top_n)
+        gold = full_refresh(spark, args.locations_csv, args.series_json, ctx, multi_line=not args.json_lines)
         gold.orderBy("year", "rank_top").show(1000, truncate=False)
     else:
         from vaxlake.plans import jobs
