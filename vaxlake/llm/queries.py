@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaxlake.llm import jaccard, packing, substrings, token_counts, toxicity, url_rules, vectors
+from vaxlake.llm import contamination, interpolated_lm, jaccard, license_notices, packing, substrings, token_counts, toxicity, url_rules, vectors
 from vaxlake.llm.frames import in_fold, stored
 from vaxlake.llm.vocabulary import tokenizer_file
 from vaxlake.sources.tables import read_input
@@ -65,3 +65,20 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every embedding's links to others of its label at a cosine of 0.93 or more, and the one kept of each group."""
     return vectors.near_vectors(read_input(spark, base_dir, "embeddings"))
+
+
+def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, with the place and the similarity of the passage."""
+    return contamination.benchmark_passages(read_input(spark, base_dir, "documents"), read_input(spark, base_dir, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every licence notice in every document, with its place and the share of it that is there."""
+    return license_notices.find_notices(read_input(spark, base_dir, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's probability under a bigram model; a seventh of the documents is held out of training."""
+    docs = read_input(spark, base_dir, "documents").select("doc_id", "text")
+    scored = interpolated_lm.score_texts(docs, ~in_fold("doc_id", 2, 7))
+    return scored.select("doc_id", in_fold("doc_id", 2, 7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
