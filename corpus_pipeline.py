@@ -34,7 +34,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
     A letter cut in half goes with the passage. Documents of which nothing is left are dropped.
     """
     cut = substrings.without_repeats(docs)
-    text = F.when(F.size("removed") > 0, F.regexp_replace(F.decode("kept", "UTF-8"), "�", "")).otherwise(F.col("text"))
+    text = F.when(F.size("removed") > 0, F.replace(F.call_function("make_valid_utf8", F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))).otherwise(F.col("text"))
     kept = cut.where((F.size("removed") == 0) | (F.octet_length("kept") > 0)).withColumn("text", text)
     return kept.withColumn("n_chars", F.when(F.size("removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
 
