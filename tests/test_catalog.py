@@ -84,3 +84,29 @@ def test_csv_with_another_delimiter(spark, scratch):
     with open(path, "w") as f:
         f.write("a|b\nx, y|\"p|q\"\n")
     assert [tuple(r) for r in read_delimited(spark, path, sep="|").collect()] == [("x, y", "p|q")]
+
+
+def test_a_failed_registration_leaves_the_old_table(spark, scratch, monkeypatch):
+    from vaxlake.sources import catalog
+
+    catalog.create_database(spark, "swaps", f"{scratch}/swaps")
+    catalog.publish_table(spark.range(3), "swaps.t", f"{scratch}/t")
+    run = type(spark).sql
+
+    def failing(self, text, *args, **kwargs):
+        if "_new_" in text and "RENAME" in text:
+            raise RuntimeError("the catalog is away")
+        return run(self, text, *args, **kwargs)
+
+    with monkeypatch.context() as m:
+        m.setattr(type(spark), "sql", failing)
+        with pytest.raises(RuntimeError):
+            catalog.publish_table(spark.range(5), "swaps.t", f"{scratch}/t")
+    assert spark.table("swaps.t").count() == 3
+
+
+def test_layer_databases_need_their_inputs(spark, scratch):
+    from vaxlake.plans.jobs import create_layer_databases_job
+
+    with pytest.raises(Exception):
+        create_layer_databases_job(spark, f"{scratch}/nothing")

@@ -76,3 +76,9 @@ def test_utc_midnight_ignores_session_time_zone(spark):
             assert v == 1609545600
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_dates_need_exactly_the_pattern(spark):
+    texts = ["2021-01-05", "-2021-01-05", "+12021-01-05", "12021-01-05", "2021-1-05", "2021-02-30", "2021-01-05\n", None]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(parse_date("t")).collect()]
+    assert [d.isoformat() if d else None for d in got] == ["2021-01-05"] + [None] * 7

@@ -15,6 +15,5 @@ def test_job_runs(spark, data_root, name):
     df = getattr(jobs, name)(spark, base)
     rows = df.collect()
     assert len(df.columns) > 0
-    assert len(rows) >= 0
     if name not in ("required_columns_check_job",):
         assert rows, f"{name} returned no rows"

@@ -73,6 +73,16 @@ def test_plateau_fit_recovers_a_known_curve(spark):
     assert abs((out["midpoint_date"] - (start + dt.timedelta(days=mid))).days) <= 3
 
 
+def test_plateau_fit_marks_what_a_series_cannot_tell(spark):
+    start = dt.date(2021, 1, 1)
+    cut = [("CUT", start + dt.timedelta(days=i), int(2_000_000 / (1 + math.exp(-0.05 * (i - 120))))) for i in range(60)]
+    short = [("NEW", start + dt.timedelta(days=i), 100 * i) for i in range(4)]
+    out = {r["iso_code"]: r for r in series.plateau_fit(_series(spark, cut + short)).collect()}
+    assert set(out) == {"CUT", "NEW"}
+    assert out["CUT"]["determined"] is False and out["CUT"]["plateau"] is None
+    assert out["NEW"]["readings"] == 4
+
+
 def test_monotone_repair_matches_brute_force(spark):
     vals = [5, 3, 4, 10, 8, 8, 12]
     start = dt.date(2021, 1, 1)
@@ -114,7 +124,8 @@ def test_plateau_fit_laws_on_real_series(spark, sf001):
     peak = {r["iso_code"]: r["m"] for r in series.daily_values(readings).groupBy("iso_code").agg(
         F.max("total_vaccinations").alias("m")).collect()}
     fits = series.plateau_fit(readings).collect()
-    assert fits
+    assert {r["iso_code"] for r in fits} == {code for code, top in peak.items() if top is not None}
     for r in fits:
-        assert r["plateau"] >= peak[r["iso_code"]] - 1e-6
+        assert (r["plateau"] is None) != r["determined"]
+        assert r["plateau"] is None or r["plateau"] >= peak[r["iso_code"]] - 1e-6
         assert math.isfinite(r["rmse"]) and r["growth_rate"] > 0

@@ -131,6 +131,18 @@ def test_daily_latest_finalises_days_and_drops_late_reports(spark, scratch):
     assert all(d != "2021-02-01" for d, _ in rows)  # not yet final
 
 
+def test_daily_latest_counts_copies_once_and_sets_impossible_dates_aside(spark, scratch):
+    src, out, cp, aside = f"{scratch}/in", f"{scratch}/daily", f"{scratch}/cp", f"{scratch}/aside"
+    one = report(1, "AAA", "Alpha", "2021-01-01", 10)
+    far = report(2, "BBB", "Bravo", "2099-01-01", 5, hours=-24 * 28_000)
+    for rows in ([one, one, far], [report(3, "AAA", "Alpha", "2021-01-03", 12)], [report(4, "AAA", "Alpha", "2021-02-01", 60)], [report(5, "AAA", "Alpha", "2021-02-02", 61)]):
+        _arrive(spark, rows, src)
+        daily_latest.start_daily_latest(spark, src, out, cp, quarantine_path=aside).awaitTermination()
+    rows = {r["date"].isoformat(): r["reports"] for r in daily_latest.read_daily_latest(spark, out).collect()}
+    assert rows == {"2021-01-01": 1, "2021-01-03": 1}
+    assert [r["report_id"] for r in spark.read.parquet(aside).collect()] == [2]
+
+
 def _docs_json(path, docs):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w") as f:
@@ -165,3 +177,19 @@ def test_series_ingest_is_incremental_and_fails_whole_on_bad_files(spark, scratc
         series_ingest.run_series_ingest(spark, src, bronze, silver, cp)
     assert series_ingest.read_silver(spark, silver).count() == got.count()
     assert series_ingest.read_bronze(spark, bronze).count() == 4
+
+
+def test_series_ingest_keeps_new_fields_in_catalog_tables(spark, scratch):
+    from vaxlake.sources.catalog import create_database
+
+    create_database(spark, "arriving", f"{scratch}/db")
+    tables = ("arriving.b_vaccinations", "arriving.s_vaccinations")
+    args = (f"{scratch}/in", f"{scratch}/bronze", f"{scratch}/silver", f"{scratch}/cp")
+    _docs_json(f"{scratch}/in/f1.json", [DOC_A])
+    series_ingest.run_series_ingest(spark, *args, tables=tables)
+    wider = {**DOC_B, "region": "North", "data": [{**DOC_B["data"][0], "total_tests": 7}]}
+    _docs_json(f"{scratch}/in/f2.json", [wider])
+    series_ingest.run_series_ingest(spark, *args, tables=tables)
+    rows = {(r["iso_code"], r["region"], r["total_tests"]) for r in spark.table(tables[1]).collect()}
+    assert rows == {("AAA", None, None), ("BBB", "North", 7)}
+    assert spark.table(tables[0]).count() == 2

@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
         layout = Layout(args.lake_root, f"bronze{sfx}", f"silver{sfx}", f"gold{sfx}")
         ctx = RunContext(layout=layout, top_n=args.top_n)
         gold = full_refresh(spark, args.locations_csv, args.series_json, ctx, multi_line=not args.json_lines)
-        gold.orderBy("year", "rank_top").show(1000, truncate=False)
+        gold.orderBy("year", "rank_top").show(max(gold.count(), 1), truncate=False)
     else:
         from vaxlake.plans import jobs
 

@@ -6,6 +6,8 @@ and instants are compared in epoch seconds.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,17 +18,12 @@ def parse_date(col: Column | str, pattern: str = DATE_PATTERN) -> Column:
     """The calendar date a string names under ``pattern``, or NULL when it names none.
 
     ``try_to_date`` never raises, whatever the ANSI setting, and is strict: one-digit
-    months, other separators, trailing text and impossible days all give NULL.
+    months, signed or five-digit years, other separators, trailing text and impossible days
+    all give NULL. Each letter of ``pattern`` stands for one digit.
     """
-    return F.try_to_date(F.col(col) if isinstance(col, str) else col, pattern)
-
-
-def year_of(col: Column | str) -> Column:
-    return F.year(col)
-
-
-def month_of(col: Column | str) -> Column:
-    return F.month(col)
+    text = F.col(col) if isinstance(col, str) else col
+    shape = re.sub("[A-Za-z]", "[0-9]", re.escape(pattern))
+    return F.when(text.rlike(rf"\A{shape}\z"), F.try_to_date(text, pattern))
 
 
 def utc_midnight_seconds(date_col: Column | str) -> Column:

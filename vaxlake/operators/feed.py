@@ -87,15 +87,17 @@ def late_report_profile(reports: DataFrame, late_days: int = 7) -> DataFrame:
 def report_volume(reports: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` codes sending the most distinct reports, with their share of all reports.
 
-    The total is a scalar subquery over the per-code counts (NULL codes included).
+    The total is a scalar subquery over the same per-code counts (NULL codes included), so the
+    feed is deduplicated once: the NULL code is dropped only after the cut to ``k + 1`` codes.
     """
     per_code = reports.select("report_id", "iso_code").distinct().groupBy("iso_code").agg(
         F.count(F.lit(1)).alias("reports")
     )
     total = per_code.agg(F.sum("reports"))
     return (
-        per_code.where(F.col("iso_code").isNotNull())
-        .orderBy(F.col("reports").desc(), F.col("iso_code").asc())
+        per_code.orderBy(F.col("reports").desc(), F.col("iso_code").asc())
+        .limit(k + 1)
+        .where(F.col("iso_code").isNotNull())
         .limit(k)
         .withColumn("share", F.col("reports") / total.scalar())
     )
@@ -121,7 +123,7 @@ def pick_latest(rows: DataFrame, columns: tuple[str, ...] = LATEST_COLUMNS[2:])
     """One row per (iso_code, date): the row with the latest ``reported_at``, ties broken by
     the larger ``report_id``, taken whole (its NULLs included) for ``columns``.
 
-    ``max_by`` over a (reported_at, report_id) ordering is a hash aggregation: partial
+    ``max_by`` over a (reported_at, report_id) ordering is a sort-based aggregation, partial
     per task, so a code reporting many times a day is reduced before the shuffle. Only
     ``columns`` travel in the aggregated payload, so a caller needing two of them reads
     and shuffles two.

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaxlake.workspace import checkpoint_root
+
 
 def number_within(df: DataFrame, partition: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """Add ``name``: the row's 1-based position within its ``partition`` group under ``order``.
@@ -46,18 +48,8 @@ def total_sort(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     return df.withColumn("_row", F.monotonically_increasing_id()).orderBy(*order, "_row").drop("_row")
 
 
-def _checkpoint_dir_set(df: DataFrame) -> bool:
-    from vaxlake.workspace import checkpoint_root
-
-    try:
-        checkpoint_root(df.sparkSession)
-    except RuntimeError:
-        return False
-    return True
-
-
 def number_within_large_groups(
-    df: DataFrame, partition: Sequence[str], order: Sequence[Column], name: str
+    df: DataFrame, partition: Sequence[str], order: Sequence[Column], name: str, kind: str = "int"
 ) -> DataFrame:
     """``number_within`` for a few very large groups (such as one group per month or year).
 
@@ -73,11 +65,11 @@ def number_within_large_groups(
        offset within its group. This table has at most one row per slice per group;
     4. the position is the local number plus the slice offset.
 
-    ``order`` must be a total order within each group. Without a checkpoint folder
-    (see ``vaxlake.workspace.checkpoint_root``), a plain window is used.
+    ``order`` must be a total order within each group; positions have the type ``kind``. A
+    cluster session without a checkpoint folder is an error (see
+    ``vaxlake.workspace.checkpoint_root``).
     """
-    if not _checkpoint_dir_set(df):
-        return number_within(df, partition, order, name)
+    checkpoint_root(df.sparkSession)
     keys = [F.col(c).asc_nulls_first() for c in partition]
     sliced = (
         df.repartitionByRange(*keys, *order)
@@ -99,6 +91,6 @@ def number_within_large_groups(
     ]
     return (
         local.join(renamed, on=cond, how="inner")
-        .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
+        .withColumn(name, (F.col("_local") + F.col("_offset")).cast(kind))
         .drop("_slice", "_local", "_offset", "_s", *[f"_g{i}" for i in range(len(partition))])
     )

@@ -152,25 +152,27 @@ def monotone_repair(readings: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- forecast
 
-def next_month_forecast(readings: DataFrame, trailing_days: int = 28) -> DataFrame:
+def next_month_forecast(readings: DataFrame, half_life_days: float = 10.0) -> DataFrame:
     """Forecast each code's total at the end of the month after its last reading.
 
-    A least-squares line (Spark's ``regr_slope`` / ``regr_intercept``) through the code's
-    daily totals over the ``trailing_days`` before its last reading is extended to the
-    target date. A running total cannot fall, so the forecast never goes below the last
+    A least-squares line through all of the code's daily totals is extended to the target
+    date. A day's weight halves with every ``half_life_days`` before the last reading, so recent
+    days set the trend. A running total cannot fall, so the forecast never goes below the last
     total, and a falling trend counts as flat.
     """
-    days = daily_values(readings)
-    last = days.groupBy("iso_code").agg(
-        F.max("date").alias("last_date"), F.max_by(TOTAL, "date").alias("last_total")
-    )
-    recent = days.join(last, "iso_code").where(F.col("date") > F.date_sub("last_date", trailing_days))
+    whole = Window.partitionBy("iso_code")
+    days = daily_values(readings).withColumn("last_date", F.max("date").over(whole))
     x = F.datediff("date", "last_date").cast("double")
-    fit = recent.groupBy("iso_code", "last_date", "last_total").agg(
+    y = F.col(TOTAL).cast("double")
+    w = F.pow(F.lit(2.0), x / half_life_days)
+    sums = days.groupBy("iso_code", "last_date").agg(
+        F.max_by(TOTAL, "date").alias("last_total"),
         F.count(F.lit(1)).alias("readings_used"),
-        F.regr_slope(F.col(TOTAL).cast("double"), x).alias("_slope"),
-        F.regr_intercept(F.col(TOTAL).cast("double"), x).alias("_icpt"),
+        *[F.sum(e).alias(n) for n, e in (("_w", w), ("_x", w * x), ("_y", w * y), ("_xx", w * x * x), ("_xy", w * x * y))],
     )
+    spread = F.col("_w") * F.col("_xx") - F.col("_x") * F.col("_x")
+    line = F.when(spread > 1e-9, (F.col("_w") * F.col("_xy") - F.col("_x") * F.col("_y")) / spread)
+    fit = sums.withColumn("_slope", line).withColumn("_icpt", (F.col("_y") - F.col("_slope") * F.col("_x")) / F.col("_w"))
     target = F.last_day(F.add_months("last_date", 1))
     slope = F.greatest(F.coalesce(F.col("_slope"), F.lit(0.0)), F.lit(0.0))
     horizon = F.datediff(target, "last_date").cast("double")
@@ -194,7 +196,8 @@ def logistic_fit(t: np.ndarray, y: np.ndarray) -> tuple[float, float, float, flo
 
     For fixed (t0, r) the best K is closed-form, so (t0, r) are searched on a grid, all
     candidates at once as one matrix, then refined three times around the best point.
-    K is never below the largest total seen.
+    K is never below the largest total seen. The midpoint may lie up to twice the series'
+    span past its end.
     """
     t = t.astype(float)
     y = y.astype(float)
@@ -207,7 +210,7 @@ def logistic_fit(t: np.ndarray, y: np.ndarray) -> tuple[float, float, float, flo
         mse = ((y[None, :] - k[:, None] * s) ** 2).mean(axis=1)
         return k, mse
 
-    a_grid = np.linspace(t.min() - 0.25 * span, t.max() + 0.25 * span, 41)
+    a_grid = np.linspace(t.min() - 0.25 * span, t.max() + 2 * span, 66)
     b_grid = np.geomspace(0.5 / span, 200.0 / span, 31)
     da, lb = a_grid[1] - a_grid[0], np.log(b_grid[1] / b_grid[0])
     aa, bb = np.meshgrid(a_grid, b_grid, indexing="ij")
@@ -225,31 +228,35 @@ def logistic_fit(t: np.ndarray, y: np.ndarray) -> tuple[float, float, float, flo
 def _plateau_group(pdf: pd.DataFrame) -> pd.DataFrame:
     t = pdf["day"].to_numpy()
     k, t0, r, rmse = logistic_fit(t, pdf[TOTAL].to_numpy())
+    determined = len(pdf) > 3 and t0 <= t.max()
     return pd.DataFrame(
         {
             "iso_code": [pdf["iso_code"].iloc[0]],
-            "plateau": [k],
+            "plateau": [k if determined else None],
             "midpoint_day": [int(round(t0))],
             "growth_rate": [r],
             "rmse": [rmse],
             "readings": [len(pdf)],
+            "determined": [determined],
         }
     )
 
 
-def plateau_fit(readings: DataFrame, min_readings: int = 5) -> DataFrame:
+def plateau_fit(readings: DataFrame) -> DataFrame:
     """Per code, the plateau and midpoint date of an S-shaped adoption curve fit to its totals.
 
+    Every code with a total gets a row. Until a series has passed its midpoint, or with three
+    days or fewer, many curves fit it equally well; such a fit has ``determined`` false and
+    no plateau.
+
     The fit is an iterative least-squares search with no built-in Spark equivalent, so
     it runs per code in ``applyInPandas`` over that code's daily values (one row per
-    day of its span). Codes with fewer than ``min_readings`` days get no fit.
+    day of its span).
     """
     ship_to_executors(readings.sparkSession)
-    days = daily_values(readings).withColumn("day", F.unix_date("date"))
-    enough = days.groupBy("iso_code").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_readings)
-    fit = days.join(enough.select("iso_code"), "iso_code", "left_semi").groupBy("iso_code").applyInPandas(
+    fit = daily_values(readings).withColumn("day", F.unix_date("date")).groupBy("iso_code").applyInPandas(
         _plateau_group,
-        schema="iso_code string, plateau double, midpoint_day int, growth_rate double, rmse double, readings long",
+        schema="iso_code string, plateau double, midpoint_day int, growth_rate double, rmse double, readings long, determined boolean",
     )
     return fit.select(
         "iso_code",
@@ -258,4 +265,5 @@ def plateau_fit(readings: DataFrame, min_readings: int = 5) -> DataFrame:
         "growth_rate",
         "rmse",
         "readings",
+        "determined",
     )

@@ -47,11 +47,12 @@ def merge_by_month(
     name: str,
     path: str,
     incoming: DataFrame,
+    months: DataFrame,
     month: Column,
     reduce: Callable[[DataFrame], DataFrame],
     cluster: str,
 ) -> str:
-    """Merge ``incoming`` into table ``name``, partitioned by ``month``, rewriting only the
+    """Merge ``incoming``, whose months the one column of ``months`` lists, into table ``name``, partitioned by ``month``, rewriting only the
     months it touches; return the folder written.
 
     ``month`` is a 'yyyy-MM' expression over the table's columns and ``reduce`` folds the
@@ -67,7 +68,7 @@ def merge_by_month(
     rows = incoming
     touched: list[str] = []
     if exists:
-        touched = sorted(r[0] for r in incoming.select(month).distinct().collect())
+        touched = sorted(r[0] or "unknown" for r in months.distinct().collect())
         current = read_table(spark, name).where(F.col("month").isin(touched)).drop("month")
         rows = reduce(current.unionByName(incoming))
     merged = rows.withColumn("month", month)
@@ -86,11 +87,11 @@ def merge_by_month(
         return folder
     have = _partitions(spark, name)
     for m in touched:
-        where = f"{folder}/month={m}"
         if m in have:
-            spark.sql(f"ALTER TABLE {name} PARTITION (month='{m}') SET LOCATION '{where}'")
-        else:
-            spark.sql(f"ALTER TABLE {name} ADD PARTITION (month='{m}') LOCATION '{where}'")
+            spark.sql(f"ALTER TABLE {name} PARTITION (month='{m}') SET LOCATION '{folder}/month={m}'")
+    new = " ".join(f"PARTITION (month='{m}') LOCATION '{folder}/month={m}'" for m in touched if m not in have)
+    if new:
+        spark.sql(f"ALTER TABLE {name} ADD {new}")
     spark.catalog.refreshTable(name)
     return folder
 
@@ -117,6 +118,7 @@ def upsert_latest_revisions(spark: SparkSession, batch: DataFrame, ctx: RunConte
         ctx.layout.table_name("silver", Q_UNKEYED),
         ctx.layout.table_path("silver", Q_UNKEYED),
         feed.dedup_reports(unkeyed),
+        unkeyed.select(F.date_format(published_day, "yyyy-MM")),
         F.date_format(published_day, "yyyy-MM"),
         feed.dedup_reports,
         "report_id",
@@ -127,6 +129,7 @@ def upsert_latest_revisions(spark: SparkSession, batch: DataFrame, ctx: RunConte
         name,
         ctx.layout.table_path("silver", S_LATEST),
         feed.latest_revisions(batch),
+        keyed.where("iso_code is not null and reading_date is not null").select(F.date_format("reading_date", "yyyy-MM")),
         F.date_format("date", "yyyy-MM"),
         feed.pick_latest,
         "iso_code",

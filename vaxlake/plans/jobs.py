@@ -423,7 +423,13 @@ def reports_yearly_leaderboard_job(spark: SparkSession, base_dir: str) -> DataFr
 # ---------------------------------------------------------------- layers and tables
 
 def create_layer_databases_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Create the bronze, silver and gold databases and list the location each one has."""
+    """Create the bronze, silver and gold databases and list the location each one has.
+
+    Both inputs of the layer load are opened first (their schemas only), so a missing one
+    fails before any database exists.
+    """
+    for table in (LOCATIONS, VACCINATIONS):
+        read_input(spark, base_dir, table)
     ctx = fresh_context(spark, "databases")
     names = [ctx.layout.database(layer) for layer in ("bronze", "silver", "gold")]
     for layer in ("bronze", "silver", "gold"):

@@ -104,7 +104,7 @@ def documents_flat(docs: DataFrame) -> DataFrame:
     """Nested documents listed flat: one row per element, or one row with ``pos`` NULL for
     a NULL or empty array; ``readings`` is the array's length (NULL for a NULL array)."""
     counted = docs.withColumn("readings", F.array_size("data"))
-    flat = explode_records(counted, "data", with_pos=True, outer=True)
+    flat = explode_records(counted, "data", with_pos=True, outer=True, drop=())
     head = ["country", "iso_code", "readings", "pos"]
     return flat.select(*head, *[c for c in flat.columns if c not in head])
 

@@ -7,7 +7,7 @@ Without a transactional table format, Spark's own ``saveAsTable(mode="overwrite"
 deletes the old files before the new ones are complete, so a failed job loses the
 table. ``publish_table`` instead writes every version into a fresh folder under the
 table's path and only then points the name at it: a failed write leaves the previous
-version registered and readable. The swap (drop, then create) is not atomic for
+version registered and readable. The swap (two renames) is not atomic for
 concurrent readers, so one writer per table is assumed. Superseded version folders
 are left in place for the owner of the storage to expire.
 
@@ -22,6 +22,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
@@ -64,11 +65,32 @@ def publish_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") ->
         return path
     folder = version_folder(path)
     df.write.format(fmt).mode("errorifexists").save(folder)
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
-    spark.catalog.createTable(name, path=folder, source=fmt)
+    register(spark, name, folder, fmt)
     return folder
 
 
+def register(spark: SparkSession, name: str, folder: str, fmt: str = "parquet", schema: StructType | None = None) -> None:
+    """Point table ``name`` at ``folder``, with the schema of its files unless one is given.
+
+    The new version is registered under a name of its own and then renamed; if that fails, the
+    old version gets its name back.
+    """
+    mark = uuid.uuid4().hex[:8]
+    new, old = f"{name}_new_{mark}", f"{name}_old_{mark}"
+    spark.catalog.createTable(new, path=folder, source=fmt, schema=schema)
+    exists = spark.catalog.tableExists(name)
+    if exists:
+        spark.sql(f"ALTER TABLE {name} RENAME TO {old}")
+    try:
+        spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+    except Exception:
+        if exists:
+            spark.sql(f"ALTER TABLE {old} RENAME TO {name}")
+        raise
+    if exists:
+        spark.sql(f"DROP TABLE {old}")
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Scan a published table by its qualified name."""
     return spark.table(name)

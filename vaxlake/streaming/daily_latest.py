@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vaxlake.config import TOTAL
-from vaxlake.functions.dates import parse_date
+from vaxlake.functions.dates import epoch_seconds, parse_date, utc_midnight_seconds
 from vaxlake.streaming.report_ingest import report_stream
 
 DAILY_SCHEMA = (
@@ -22,14 +22,32 @@ DAILY_SCHEMA = (
 )
 
 
-def daily_latest(reports: DataFrame, delay: str = "7 days") -> DataFrame:
+def _timed(reports: DataFrame) -> DataFrame:
+    """Reports with a code and a valid date, their event time, and whether they came before it.
+
+    A report published before its own date names a date that can't be right. Left in, one
+    such date far ahead would move the watermark past every location's open days.
+    """
     keyed = reports.withColumn("_date", parse_date("date")).where(
         F.col("iso_code").isNotNull() & F.col("_date").isNotNull()
     )
-    timed = keyed.withColumn("event_time", F.timestamp_seconds(F.unix_date("_date").cast("bigint") * 86400))
+    start = utc_midnight_seconds("_date")
+    early = F.coalesce(epoch_seconds("reported_at") < start, F.lit(True))
+    return keyed.withColumn("event_time", F.timestamp_seconds(start)).withColumn("_early", early)
+
+
+def published_early(reports: DataFrame) -> DataFrame:
+    """The reports that the stream sets aside: published before their date, or at no known time."""
+    return _timed(reports).where("_early").select(*reports.columns)
+
+
+def daily_latest(reports: DataFrame, delay: str = "7 days") -> DataFrame:
     order = F.struct("reported_at", "report_id")
     return (
-        timed.withWatermark("event_time", delay)
+        _timed(reports)
+        .where("not _early")
+        .withWatermark("event_time", delay)
+        .dropDuplicates(["report_id", "event_time"])
         .groupBy("iso_code", "event_time", "_date")
         .agg(
             F.max_by(TOTAL, order).alias(TOTAL),
@@ -49,10 +67,19 @@ def start_daily_latest(
     delay: str = "7 days",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    quarantine_path: str | None = None,
 ) -> StreamingQuery:
+    """Start the stream; with ``quarantine_path`` a second one writes the reports set aside there."""
     rows = daily_latest(report_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger), delay)
     writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    if quarantine_path:
+        aside = published_early(report_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger))
+        aside = aside.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}-quarantine")
+        aside = aside.trigger(availableNow=True) if available_now else aside.trigger(processingTime="1 minute")
+        started = aside.start(quarantine_path)
+        if available_now:
+            started.awaitTermination()
     return writer.start(out_path)
 
 

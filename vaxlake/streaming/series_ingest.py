@@ -5,6 +5,9 @@ Two chained streams: raw files to bronze (documents still nested), and bronze to
 files it has processed, so a restart skips them and misses none; each writes through
 the Parquet file sink, which commits a batch only when all its files are written. A
 malformed file fails its batch (``FAILFAST``) before anything is committed.
+
+Fields that a later file brings are kept: each run first infers the schema of the files that are
+there and adds what the known schema lacks. Earlier rows read as NULL in such fields.
 """
 
 from __future__ import annotations
@@ -13,12 +16,23 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType, TimestampType
 
 from vaxlake.config import run_timestamp
 from vaxlake.operators.flatten import silver_readings
+from vaxlake.sources.catalog import register
 from vaxlake.streaming.schemas import SERIES_SCHEMA
 
-BRONZE_SCHEMA = f"{SERIES_SCHEMA}, ingest_dt timestamp"
+def widened(known: DataType, found: DataType) -> DataType:
+    """``known`` with the fields, at any depth, that only ``found`` has; known fields keep their types."""
+    if isinstance(known, ArrayType) and isinstance(found, ArrayType):
+        return ArrayType(widened(known.elementType, found.elementType), known.containsNull)
+    if not (isinstance(known, StructType) and isinstance(found, StructType)):
+        return known
+    other = {f.name: f for f in found.fields}
+    fields = [StructField(f.name, widened(f.dataType, other[f.name].dataType) if f.name in other else f.dataType) for f in known.fields]
+    names = set(known.names)
+    return StructType(fields + [f for f in found.fields if f.name not in names])
 
 
 def run_series_ingest(
@@ -29,10 +43,16 @@ def run_series_ingest(
     checkpoint_root: str,
     schema: str = SERIES_SCHEMA,
     run_ts: datetime | None = None,
+    tables: tuple[str, str] | None = None,
 ) -> None:
-    """Process every file that has arrived in ``source_dir`` through bronze and silver, then stop."""
+    """Process every file that has arrived in ``source_dir`` through bronze and silver, then stop.
+
+    ``tables`` names the catalog tables, in existing databases, that show both layers.
+    """
     ts = F.lit(run_ts or run_timestamp()).cast("timestamp")
-    raw = spark.readStream.schema(schema).options(multiLine="true", mode="FAILFAST").json(source_dir)
+    options = {"multiLine": "true", "mode": "FAILFAST"}
+    known = widened(StructType.fromDDL(schema), spark.read.options(**options).json(source_dir).schema)
+    raw = spark.readStream.schema(known).options(**options).json(source_dir)
     to_bronze = (
         raw.withColumn("ingest_dt", ts)
         .writeStream.format("parquet")
@@ -41,21 +61,23 @@ def run_series_ingest(
         .start(bronze_path)
     )
     to_bronze.awaitTermination()
-    bronze = spark.readStream.schema(BRONZE_SCHEMA).parquet(bronze_path)
+    stored = StructType([*known.fields, StructField("ingest_dt", TimestampType())])
+    rows = silver_readings(spark.readStream.schema(stored).parquet(bronze_path)).withColumn("updated_at", ts)
     to_silver = (
-        silver_readings(bronze)
-        .withColumn("updated_at", ts)
-        .writeStream.format("parquet")
+        rows.writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint_root}/silver")
         .trigger(availableNow=True)
         .start(silver_path)
     )
     to_silver.awaitTermination()
+    if tables:
+        register(spark, tables[0], bronze_path, schema=stored)
+        register(spark, tables[1], silver_path, schema=rows.schema)
 
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    return spark.read.parquet(silver_path)
+    return spark.read.option("mergeSchema", "true").parquet(silver_path)
 
 
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
-    return spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path)
+    return spark.read.option("mergeSchema", "true").parquet(bronze_path)
