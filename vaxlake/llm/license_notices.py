@@ -79,8 +79,8 @@ def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, *, key: str
 
     ``coverage`` is the share of the notice's words that align, and is at least that asked for;
     ``start`` and ``end`` are the first and last aligned word's places in the text. A text is aligned
-    around each occurrence of the notice's rarest word in it, in a stretch of twice the
-    notice's size to either side. Where several notices cover the same words, the one
+    around each occurrence of the notice's rarest word in it, with room for half as many words
+    again to either side. Where several notices cover the same words, the one
     with most aligned words wins, then the larger coverage. Repeats in one text give a row each. Null and
     empty texts have no notices; rows that share a key are searched one by one.
     """
@@ -103,9 +103,10 @@ def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, *, key: str
                     if len(places.keys() & set(form)) < coverage * len(set(form)):
                         continue
                     rare = min(set(form), key=lambda w: (len(places.get(w, ())) or len(own) + 1, w))
+                    before, spare = form.index(rare), len(form) // 2
                     for p in places[rare]:
-                        low = max(0, p - 2 * len(form))
-                        pairs = align(own[low : p + 2 * len(form)], form)
+                        low = max(0, p - before - spare)
+                        pairs = align(own[low : p - before + len(form) + spare], form)
                         if len(pairs) >= coverage * len(form):
                             hits.append((len(pairs), len(pairs) / len(form), name, low + pairs[0][0], low + pairs[-1][0]))
                 taken: list[tuple[int, int]] = []

@@ -173,7 +173,12 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
             t = pa.Table.from_batches([b] if held is None else [held, b]).combine_chunks()
             s, c = t["seed"].to_numpy(), t["content"].to_numpy()
             new = np.r_[True, (s[1:] != s[:-1]) | (c[1:] != c[:-1])]
-            yield from told(t.filter(pa.array(~new)), False)
+            first = pa.array(np.maximum.accumulate(np.where(new, np.arange(len(new)), 0)))
+            itself = pc.equal(t["key"], t["key"].take(first)).combine_chunks().fill_null(False).to_numpy(zero_copy_only=False)
+            itself |= t["key"].is_null().to_numpy() & t["key"].take(first).is_null().to_numpy()
+            place = t["place"].to_numpy()
+            # A repeated row's runs are at the first one's place, not after it.
+            yield from told(t.filter(pa.array(~new & ~(itself & (place == place[first])))), False)
             t = t.filter(pa.array(new)).combine_chunks()
             s = t["seed"].to_numpy()
             before = np.r_[tie, s[1:] == s[:-1]]

@@ -1,8 +1,8 @@
 """A toxicity classifier on character n-grams, so that misspelt insults still score.
 
-A text is the bag of the 3- to 5-letter pieces of its words. Each piece has a small learned
-vector (pieces share a hashed table); the mean of a text's vectors goes into a linear softmax,
-and both are trained together. Unseen spellings share most pieces with the known ones.
+A text is the bag of the different 3- to 5-letter pieces of its words. Each piece has a small
+learned vector (pieces share a hashed table); the mean of a text's vectors goes into a linear
+softmax, and both are trained together. Unseen spellings share most pieces with the known ones.
 """
 
 from __future__ import annotations
@@ -19,10 +19,12 @@ from vaxlake.llm.text import LOWER, SPACE, chunks, encoded
 
 BUCKETS = 1 << 16
 SIZES = (3, 4, 5)
+#: Neutral pieces added to each mean, so that a few pieces alone decide little.
+NEUTRAL = 100
 
 
 def pieces(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The table entries of all pieces in ``texts`` and the text each comes from.
+    """The table entries of the different pieces in each of ``texts``, and the text each comes from.
 
     Words are joined by one marker byte, which stands for a word's start or end within a piece.
     """
@@ -43,7 +45,8 @@ def pieces(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         value = (value[at] + np.uint64(n << 40)) * np.uint64(0x9E3779B97F4A7C15)
         found.append((value >> np.uint64(64 - 16)).astype(np.int64))
         owners.append(owner[at + 1])
-    return np.concatenate(found), np.concatenate(owners)
+    pair = np.unique((np.concatenate(owners) << 16) | np.concatenate(found))
+    return pair & (BUCKETS - 1), pair >> 16
 
 
 @dataclass
@@ -59,14 +62,14 @@ class Model:
         for a, b in chunks(texts):
             entry, owner = pieces(texts[a:b])
             n = np.bincount(owner, minlength=b - a)
-            odds[a:b] += np.bincount(owner, self.weights[entry], minlength=b - a) / np.maximum(n, 1)
+            odds[a:b] += np.bincount(owner, self.weights[entry], minlength=b - a) / (n + NEUTRAL)
         return 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
 
 
-def fit(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, odds: float, *, width: int = 8, epochs: int = 8, seed: int = 0) -> Model:
+def fit(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, odds: float, *, width: int = 8, epochs: int = 12, decay: float = 0.02, seed: int = 0) -> Model:
     """Train piece vectors and softmax together with Adam.
 
-    ``bags`` has each text's distinct table entries and their shares of its pieces. ``odds`` is
+    ``bags`` has each text's distinct table entries and their shares of the mean. ``odds`` is
     toxic to other texts among all labelled ones; training weighs both classes alike, and the
     bias is moved to these odds at the end.
     """
@@ -102,6 +105,7 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, odds: floa
             for value, slope, (m, v) in zip((table, soft, bias), (push + 1e-6 * table, mean.T @ p + 1e-4 * soft, p.sum(0)), state):
                 m += 0.1 * (slope - m)
                 v += 0.01 * (slope**2 - v)
+                value *= np.float32(1 - rate * decay)
                 value -= (rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
     way = soft[:, 1] - soft[:, 0]
     return Model((30 * table @ way).astype(np.float64), float(bias[1] - bias[0] + np.log(odds)))
@@ -123,9 +127,9 @@ def train(labelled: DataFrame, *, key: str = "doc_id", text: str = "text", label
             texts = encoded(b.column("text"))
             entries, shares = [], []
             for t in texts:
-                entry, n = np.unique(pieces([t])[0], return_counts=True)
+                entry = pieces([t])[0]
                 entries.append(entry.astype(np.int32).tobytes())
-                shares.append((n / max(n.sum(), 1)).astype(np.float32).tobytes())
+                shares.append(np.full(len(entry), 1 / (len(entry) + NEUTRAL), np.float32).tobytes())
             yield pa.RecordBatch.from_arrays([b.column("key").cast(pa.string()), b.column("toxic"), pa.array(entries, pa.binary()), pa.array(shares, pa.binary())], ["key", "toxic", "entries", "shares"])
 
     got = arrow_map(sample.select("key", "toxic", "text"), bags, "key string, toxic boolean, entries binary, shares binary").collect()
