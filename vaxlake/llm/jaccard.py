@@ -107,67 +107,96 @@ def prefixes(docs: DataFrame, text: str, words: int, percent: int, common: np.nd
     return arrow_map(rows.repartition("shingle").sortWithinPartitions("shingle", "n", "set_id"), met, kind)
 
 
-def candidates(met: DataFrame, percent: int, every: bool) -> DataFrame:
-    """Pairs of sets that share a prefix shingle and may be similar by size and position.
-
-    With ``every`` false each set is paired with the smallest set of its shingle, or with the one
-    before it if that is too small: one pair per row, which joins most of a large group of
-    near copies. With ``every`` true ``met`` also has the component known so far; all pairs
-    across components follow, found by setting the sets outside the most frequent component
-    against all.
-    """
-
-    def pairs_of(n, at, ids, part, first, last):
-        if not every:
-            lead = np.full(last - first - 1, first)
-            own = np.arange(first + 1, last)
-            lead = np.where(100 * n[lead] >= percent * n[own], lead, own - 1)
-            return [(lead, own)]
-        value, count = np.unique(part[first:last], return_counts=True)
-        if len(value) == 1:
-            return []
-        few = first + np.flatnonzero(part[first:last] != value[count.argmax()])
-        return ((few[i : i + 64].repeat(last - first), np.tile(np.arange(first, last), len(few[i : i + 64]))) for i in range(0, len(few), 64))
-
-    def work(batches):
-        held = None
-        for b in batches:
-            t = pa.Table.from_batches([b] if held is None else [*held.to_batches(), b]).combine_chunks()
-            s = t["shingle"].to_numpy()
-            begin = int(np.searchsorted(s, s[-1]))
-            yield from emit(t.slice(0, begin))
-            held = t.slice(begin)
-        if held is not None:
-            yield from emit(held.combine_chunks())
+def _meetings(met: DataFrame, pairs_of, columns: list[str], percent: int) -> DataFrame:
+    """``(a, b, shared, room)`` for sets paired by ``pairs_of`` within a shingle: how many prefix
+    shingles paired them, and the most shingles that any of these left to both. Pairs whose sizes
+    differ too much are left out."""
 
     def emit(t):
-        if not t.num_rows:
-            return
-        s, n, at, ids = (t[c].to_numpy() for c in ("shingle", "n", "at", "set_id"))
+        s, n, at, ids, part = (t[c].to_numpy() for c in columns)
         n = n.astype(np.int64)
-        part = t["component"].to_numpy() if every else ids
         edges = np.r_[0, np.flatnonzero(np.diff(s)) + 1, len(s)]
         out, size = [], 0
         for first, last in zip(edges[:-1].tolist(), edges[1:].tolist()):
-            for a, b in pairs_of(n, at, ids, part, first, last):
-                least = _needed(n[a], n[b], percent)
-                fits = (part[a] != part[b]) & (100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b])) & (np.minimum(n[a] - at[a], n[b] - at[b]) >= least)
-                if fits.any():
-                    a, b = ids[a[fits]], ids[b[fits]]
-                    out.append(np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1), axis=0) if every else np.stack([np.minimum(a, b), np.maximum(a, b)], 1))
-                    size += len(out[-1])
-                if size > 50_000:
-                    yield batch(out)
+            for a, b in pairs_of(n, part, first, last):
+                fits = (part[a] != part[b]) & (100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b]))
+                a, b = a[fits], b[fits]
+                out.append(np.stack([ids[a], ids[b], np.minimum(n[a] - at[a], n[b] - at[b])]))
+                size += len(a)
+                if size > 1_000_000:
+                    yield summed(np.concatenate(out, 1))
                     out, size = [], 0
-        if out:
-            yield batch(out)
+        if size:
+            yield summed(np.concatenate(out, 1))
 
-    def batch(out):
-        p = np.unique(np.concatenate(out), axis=0)
-        return pa.RecordBatch.from_arrays([pa.array(p[:, 0].copy()), pa.array(p[:, 1].copy())], ["a", "b"])
+    def summed(p):
+        p = p[:, np.lexsort((p[1], p[0]))]
+        first = np.flatnonzero(np.r_[True, (p[:2, 1:] != p[:2, :-1]).any(0)])
+        return pa.RecordBatch.from_arrays([pa.array(p[0, first]), pa.array(p[1, first]), pa.array(np.diff(np.r_[first, p.shape[1]])), pa.array(np.maximum.reduceat(p[2], first))], ["a", "b", "shared", "room"])
+
+    def work(batches):
+        """Whole shingles of about a million rows at once; a batch's last shingle waits for the next."""
+        held: list = []
+        rows = 0
+        for b in batches:
+            held.append(b)
+            rows += b.num_rows
+            if rows >= 1_000_000:
+                t = pa.Table.from_batches(held).combine_chunks()
+                s = t["shingle"].to_numpy()
+                begin = int(np.searchsorted(s, s[-1]))
+                if begin:
+                    yield from emit(t.slice(0, begin))
+                held, rows = t.slice(begin).to_batches(), t.num_rows - begin
+        if rows:
+            yield from emit(pa.Table.from_batches(held).combine_chunks())
 
     order = met.repartition("shingle").sortWithinPartitions("shingle", "n", "set_id")
-    return arrow_map(order, work, "a long, b long").distinct()
+    found = arrow_map(order, work, "a long, b long, shared long, room long")
+    return found.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.max("room").alias("room"))
+
+
+def likely_pairs(met: DataFrame, percent: int) -> DataFrame:
+    """One pair for each set: with the set that it most often meets as the smallest of a shingle.
+
+    That joins most of a large group of near copies at once.
+    """
+
+    def pairs_of(n, part, first, last):
+        own = np.arange(first + 1, last)
+        return [(np.where(100 * n[first] >= percent * n[own], first, own - 1), own)]
+
+    found = _meetings(met, pairs_of, ["shingle", "n", "at", "set_id", "set_id"], percent)
+    return found.groupBy("b").agg(F.max(F.struct("shared", "a")).alias("best")).select(F.col("best.a").alias("a"), "b")
+
+
+def other_pairs(met: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets in different components that share a prefix shingle and may be similar.
+
+    ``met`` also has each set's ``component``. Within a shingle, the sets outside its most frequent component
+    are set against all. Two filters need no sets: the first shared shingle must leave
+    enough to both, and as sets share at most what their prefixes share and what lies behind
+    the longer rest, the prefixes must share enough.
+    """
+
+    def pairs_of(n, part, first, last):
+        value, count = np.unique(part[first:last], return_counts=True)
+        few = np.flatnonzero(part[first:last] != value[count.argmax()]) + first
+        rank = np.full(last - first, last)
+        rank[few - first] = few
+        for i in range(0, len(few), 64):
+            own = few[i : i + 64]
+            a, b = own.repeat(last - first), np.tile(np.arange(first, last), len(own))
+            once = a < rank[b - first]  # two sets of the few meet once
+            yield a[once], b[once]
+
+    found = _meetings(met, pairs_of, ["shingle", "n", "at", "set_id", "component"], percent)
+    found = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "shared", "room").groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.max("room").alias("room"))
+    sizes = met.groupBy("set_id").agg(F.first("n").alias("n"))
+    both = found.join(sizes.select(F.col("set_id").alias("a"), F.col("n").alias("na")), "a").join(sizes.select(F.col("set_id").alias("b"), F.col("n").alias("nb")), "b")
+    needed = F.ceil(percent * (F.col("na") + F.col("nb")) / (100 + percent))
+    behind = F.ceil(percent * F.greatest("na", "nb") / 100) - 1
+    return both.where((F.col("room") >= needed) & (F.col("shared") + behind >= needed)).select("a", "b")
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -217,10 +246,10 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(one, F.col("doc").eqNullSafe(F.col("key")))
     sets = stored(arrow_map(texts.select("set_id", "text"), sets_of, "set_id long, shingles binary").dropDuplicates(["set_id"]), "candidate-sets")
 
-    first = stored(similar(candidates(met, percent, every=False), sets, percent), "links")
+    first = stored(similar(likely_pairs(met, percent), sets, percent), "links")
     known = components(first)
     parts = met.join(known.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    rest = stored(similar(candidates(parts, percent, every=True), sets, percent), "links")
+    rest = stored(similar(other_pairs(parts, percent), sets, percent), "links")
     groups = components(first.union(rest))
 
     named = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.when(F.col("n") > 0, F.coalesce("component", "set_id")))

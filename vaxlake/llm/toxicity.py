@@ -70,23 +70,22 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, odds: floa
     """Train piece vectors and softmax together with Adam.
 
     ``bags`` has each text's distinct table entries and their shares of the mean. ``odds`` is
-    toxic to other texts among all labelled ones; training weighs both classes alike, and the
-    bias is moved to these odds at the end.
+    toxic to other texts among all labelled ones. Training weighs both classes alike and has no
+    bias, so a text without telling pieces is left at these odds.
     """
     if not len(bags) or toxic.all() or not toxic.any():
         return Model(np.zeros(BUCKETS), float(np.log(max(odds, 1e-6))))
     rng = np.random.default_rng(seed)
     table = rng.normal(0, 0.1, (BUCKETS, width)).astype(np.float32)
     soft = rng.normal(0, 0.5, (width, 2)).astype(np.float32)
-    bias = np.zeros(2, np.float32)
-    state = [[np.zeros_like(p), np.zeros_like(p)] for p in (table, soft, bias)]
+    state = [[np.zeros_like(p), np.zeros_like(p)] for p in (table, soft)]
     balance = np.where(toxic, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
-    step = 0
+    step, group = 0, min(256, max(16, len(bags) // 15))
     for epoch in range(epochs):
         rate = 0.05 * (1 - epoch / epochs) + 0.002
         order = rng.permutation(len(bags))
-        for at in range(0, len(order), 256):
-            rows = order[at : at + 256]
+        for at in range(0, len(order), group):
+            rows = order[at : at + group]
             step += 1
             entry = np.concatenate([bags[r][0] for r in rows])
             share = np.concatenate([bags[r][1] for r in rows])[:, None] * np.float32(30)
@@ -95,20 +94,20 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, odds: floa
             mean = np.zeros((len(rows), width), np.float32)
             if len(entry):
                 mean[size > 0] = np.add.reduceat(share * table[entry], (np.cumsum(size) - size)[size > 0])
-            logit = mean @ soft + bias
+            logit = mean @ soft
             p = np.exp(logit - logit.max(1, keepdims=True))
             p /= p.sum(1, keepdims=True)
             p[np.arange(len(rows)), toxic[rows].astype(int)] -= 1
             p *= balance[rows, None] / len(rows)
             back = p @ soft.T
             push = np.stack([np.bincount(entry, share[:, 0] * back[owner, d], minlength=BUCKETS) for d in range(width)], 1)
-            for value, slope, (m, v) in zip((table, soft, bias), (push + 1e-6 * table, mean.T @ p + 1e-4 * soft, p.sum(0)), state):
+            for value, slope, (m, v) in zip((table, soft), (push + 1e-6 * table, mean.T @ p + 1e-4 * soft), state):
                 m += 0.1 * (slope - m)
                 v += 0.01 * (slope**2 - v)
                 value *= np.float32(1 - rate * decay)
                 value -= (rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
     way = soft[:, 1] - soft[:, 0]
-    return Model((30 * table @ way).astype(np.float64), float(bias[1] - bias[0] + np.log(odds)))
+    return Model((30 * table @ way).astype(np.float64), float(np.log(odds)))
 
 
 def train(labelled: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "toxic", per_class: int = 2000) -> Model:
