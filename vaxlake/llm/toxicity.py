@@ -21,6 +21,8 @@ BUCKETS = 1 << 16
 SIZES = (3, 4, 5)
 #: Neutral pieces added to each mean, so that a few pieces alone decide little.
 NEUTRAL = 100
+#: Lets small vectors decide, as telling pieces are few among many.
+SCALE = 100
 
 
 def pieces(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +90,7 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, odds: floa
             rows = order[at : at + group]
             step += 1
             entry = np.concatenate([bags[r][0] for r in rows])
-            share = np.concatenate([bags[r][1] for r in rows])[:, None] * np.float32(30)
+            share = np.concatenate([bags[r][1] for r in rows])[:, None] * np.float32(SCALE)
             size = np.array([len(bags[r][0]) for r in rows])
             owner = np.repeat(np.arange(len(rows)), size)
             mean = np.zeros((len(rows), width), np.float32)
@@ -107,7 +109,7 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, odds: floa
                 value *= np.float32(1 - rate * decay)
                 value -= (rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
     way = soft[:, 1] - soft[:, 0]
-    return Model((30 * table @ way).astype(np.float64), float(np.log(odds)))
+    return Model((SCALE * table @ way).astype(np.float64), float(np.log(odds)))
 
 
 def train(labelled: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "toxic", per_class: int = 2000) -> Model:
