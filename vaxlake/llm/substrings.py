@@ -28,8 +28,8 @@ SEED = 32
 _MARK, _START, _COUNT = 24, 32, 7
 #: Different runs of one seed that are transformed together; with more, each string is filed by itself.
 CROWD = 10_000
-#: Letters in one transform.
-BLOCK = 1 << 19
+#: Runs in one transform, unless one seed has more: few enough for its arrays to stay in the processor's cache.
+BLOCK = 800
 
 
 def runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -131,6 +131,16 @@ def _unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _grouped(batches, column: str, size: int):
     """Tables of whole groups of equal ``column`` values in sorted batches, of about ``size`` rows or one group."""
+
+    def parts(t: pa.Table):
+        value = t[column].to_numpy()
+        edges = np.r_[np.flatnonzero(value[1:] != value[:-1]) + 1, len(value)]
+        start = 0
+        while start < len(value):
+            end = int(edges[min(np.searchsorted(edges, start + size), len(edges) - 1)])
+            yield t.slice(start, end - start).combine_chunks()
+            start = end
+
     held: list[pa.RecordBatch] = []
     rows = 0
     for b in batches:
@@ -140,11 +150,10 @@ def _grouped(batches, column: str, size: int):
             t = pa.Table.from_batches(held).combine_chunks()
             value = t[column].to_numpy()
             cut = int(np.searchsorted(value, value[-1]))
-            if cut:
-                yield t.slice(0, cut)
+            yield from parts(t.slice(0, cut))
             held, rows = t.slice(cut).to_batches(), t.num_rows - cut
     if rows:
-        yield pa.Table.from_batches(held).combine_chunks()
+        yield from parts(pa.Table.from_batches(held).combine_chunks())
 
 
 def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
@@ -220,7 +229,7 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.array(seed, np.int64)), b.column("key").take(pa.array(np.full(len(seed), i))), pa.array(np.array(head, np.int64)), pa.array(text, pa.binary())], ["seed", "key", "place", "text"])
 
     def transformed(batches):
-        for t in _grouped(batches, "seed", BLOCK // (2 * length)):
+        for t in _grouped(batches, "seed", BLOCK):
             joined = b"\0".join(t["text"].to_pylist())
             size = pc.binary_length(t["text"]).to_numpy().astype(np.int64)
             text = np.frombuffer(joined, np.uint8).astype(np.uint16) + np.uint16(1)
