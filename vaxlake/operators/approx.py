@@ -12,7 +12,7 @@ def approx_distinct_per_month(readings: DataFrame, rsd: float = 0.01) -> DataFra
     """Estimated distinct ``iso_code`` values per (year, month) with HyperLogLog++.
 
     ``rsd`` is the relative standard deviation; at 0.01 a 5% error is five standard
-    deviations away, and small counts are exact (sparse mode). Each task keeps a fixed-
+    deviations away. Each task keeps a fixed-
     size sketch per month, so memory does not grow with the data.
     """
     return (
