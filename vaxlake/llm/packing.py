@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_right
 from dataclasses import dataclass
 
@@ -16,7 +15,6 @@ from vaxlake.llm.vocabulary import WORD_LEVEL, Lookup, load, merged, sections
 from vaxlake.operators.ranking import number_within_large_groups
 
 _encoders: dict[str, WordEncoder] = {}
-_BLANKS = re.compile(r"[ \t\n\v\f\r]+")
 
 
 class WordEncoder:
@@ -31,7 +29,8 @@ class WordEncoder:
 
         normal = tokenizer.normalizer.normalize_str
 
-        def words(keys: list[str]) -> list[bytes]:
+        def words(keys: list[bytes]) -> list[bytes]:
+            keys = [k.decode() for k in keys]
             cut = [WORD_LEVEL.findall(normal(w)) for w in keys]
             parts = self.parts({p for c in cut for p in c})
             return [
@@ -45,7 +44,7 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         out = []
         for part in sections(text):
-            found = _BLANKS.split(part)
+            found = part.encode("utf-8", "replace").split()
             out += map(self.words(found).__getitem__, found)
         return b"".join(out)
 
