@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaxlake.llm.frames import stored
+from vaxlake.llm.frames import shared_if_small, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -69,11 +69,6 @@ def counted(shingles: str) -> Column:
     return F.transform(shingles, lambda h, i: F.xxhash64(h, F.size(F.filter(F.slice(shingles, F.lit(1), i), lambda o: o == h))))
 
 
-def shared_if_small(df: DataFrame, most: int = 1_000_000) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``most`` rows; otherwise joins shuffle it."""
-    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
-
-
 def benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id", text: str = "text", item: str = "item_id",
     item_text: str = "text", n: int = 5, similarity: float = 0.8, radius: int = 15,

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaxlake.llm.frames import arrow_map, components, stored
+from vaxlake.llm.frames import arrow_map, components, shared_if_small, stored
 from vaxlake.llm.text import chunks, encoded, mix, shingle_hashes
 
 #: Shingles are counted by this many hash classes: enough to tell common ones, and a fixed size to share.
@@ -35,8 +35,23 @@ def _signed(a: np.ndarray) -> np.ndarray:
     return a.view(np.int64)
 
 
+def _spread(s: np.ndarray) -> bytes:
+    """How many of a set's shingles fall in each of equal ranges of hashes: two to four in each on
+    average. Counts stop at 255."""
+    bits = max(len(s).bit_length() - 2, 0)
+    return np.minimum(np.bincount((s >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
+
+
+def _apart(x: np.ndarray, y: np.ndarray) -> int:
+    """At least how many shingles are in only one of two sets, by their spreads."""
+    x, y = (v.astype(np.int64) for v in sorted((x, y), key=len))
+    while len(y) > len(x):
+        y = np.minimum(y[::2] + y[1::2], 255)
+    return int(np.abs(x - y).sum())
+
+
 def shingle_sets(docs: DataFrame, key: str, text: str, words: int) -> tuple[DataFrame, np.ndarray]:
-    """Each document's set name and size, and how often shingles of each hash class occur."""
+    """Each document's set name, size and spread, and how often shingles of each hash class occur."""
 
     def work(batches):
         total = np.zeros(CLASSES, np.int64)
@@ -44,15 +59,16 @@ def shingle_sets(docs: DataFrame, key: str, text: str, words: int) -> tuple[Data
             sets = _sets(encoded(b.column("text")), words)
             total += np.bincount((np.concatenate([*sets, np.zeros(0, np.uint64)]) >> np.uint64(48)).astype(np.int64), minlength=CLASSES)
             n = len(sets)
-            yield pa.RecordBatch.from_arrays([b.column("key"), pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.nulls(n, pa.int32())], ["key", "set_id", "n", "class"])
+            yield pa.RecordBatch.from_arrays([b.column("key"), pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([_spread(s) for s in sets], pa.binary()), pa.nulls(n, pa.int32())], names)
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(used), kind), pa.nulls(len(used), pa.int64()), pa.array(total[used]), pa.array(used.astype(np.int32))], ["key", "set_id", "n", "class"])
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(used), kind), pa.nulls(len(used), pa.int64()), pa.array(total[used]), pa.nulls(len(used), pa.binary()), pa.array(used.astype(np.int32))], names)
 
     from pyspark.sql.pandas.types import to_arrow_type
 
+    names = ["key", "set_id", "n", "spread", "class"]
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = to_arrow_type(rows.schema["key"].dataType)
-    both = stored(arrow_map(rows, work, f"key {rows.schema['key'].dataType.simpleString()}, set_id long, n long, class int"), "shingle-sets")
+    both = stored(arrow_map(rows, work, f"key {rows.schema['key'].dataType.simpleString()}, set_id long, n long, spread binary, class int"), "shingle-sets")
     common = np.zeros(CLASSES, np.int64)
     for r in both.where("class is not null").groupBy("class").agg(F.sum("n").alias("n")).collect():
         common[r["class"]] = r["n"]
@@ -108,9 +124,12 @@ def prefixes(docs: DataFrame, text: str, words: int, percent: int, common: np.nd
 
 
 def _meetings(met: DataFrame, pairs_of, columns: list[str], percent: int) -> DataFrame:
-    """``(a, b, shared, room)`` for sets paired by ``pairs_of`` within a shingle: how many prefix
-    shingles paired them, and the most shingles that any of these left to both. Pairs whose sizes
-    differ too much are left out."""
+    """``(a, b, shared, spare, least)`` for sets paired by ``pairs_of`` within a shingle.
+
+    ``shared`` is how many prefix shingles paired them, ``least`` how many their prefixes must
+    share if they are similar, and ``spare`` how many more shingles than needed the first of these
+    leaves to both. Pairs whose sizes differ too much are left out.
+    """
 
     def emit(t):
         s, n, at, ids, part = (t[c].to_numpy() for c in columns)
@@ -119,9 +138,11 @@ def _meetings(met: DataFrame, pairs_of, columns: list[str], percent: int) -> Dat
         out, size = [], 0
         for first, last in zip(edges[:-1].tolist(), edges[1:].tolist()):
             for a, b in pairs_of(n, part, first, last):
-                fits = (part[a] != part[b]) & (100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b]))
+                fits = (ids[a] != ids[b]) & (100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b]))
                 a, b = a[fits], b[fits]
-                out.append(np.stack([ids[a], ids[b], np.minimum(n[a] - at[a], n[b] - at[b])]))
+                needed = _needed(n[a], n[b], percent)
+                behind = -(-percent * np.maximum(n[a], n[b]) // 100) - 1
+                out.append(np.stack([ids[a], ids[b], np.minimum(n[a] - at[a], n[b] - at[b]) - needed, needed - behind]))
                 size += len(a)
                 if size > 1_000_000:
                     yield summed(np.concatenate(out, 1))
@@ -132,7 +153,8 @@ def _meetings(met: DataFrame, pairs_of, columns: list[str], percent: int) -> Dat
     def summed(p):
         p = p[:, np.lexsort((p[1], p[0]))]
         first = np.flatnonzero(np.r_[True, (p[:2, 1:] != p[:2, :-1]).any(0)])
-        return pa.RecordBatch.from_arrays([pa.array(p[0, first]), pa.array(p[1, first]), pa.array(np.diff(np.r_[first, p.shape[1]])), pa.array(np.maximum.reduceat(p[2], first))], ["a", "b", "shared", "room"])
+        columns = [p[0, first], p[1, first], np.diff(np.r_[first, p.shape[1]]), np.maximum.reduceat(p[2], first), p[3, first]]
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["a", "b", "shared", "spare", "least"])
 
     def work(batches):
         """Whole shingles of about a million rows at once; a batch's last shingle waits for the next."""
@@ -152,31 +174,38 @@ def _meetings(met: DataFrame, pairs_of, columns: list[str], percent: int) -> Dat
             yield from emit(pa.Table.from_batches(held).combine_chunks())
 
     order = met.repartition("shingle").sortWithinPartitions("shingle", "n", "set_id")
-    found = arrow_map(order, work, "a long, b long, shared long, room long")
-    return found.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.max("room").alias("room"))
+    return arrow_map(order, work, "a long, b long, shared long, spare long, least long")
 
 
-def likely_pairs(met: DataFrame, percent: int) -> DataFrame:
-    """One pair for each set: with the set that it most often meets as the smallest of a shingle.
+def likely_pairs(met: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
+    """A few pairs ``(a, b)`` for each set ``b``: with the sets ``a`` that look most like it.
 
-    That joins most of a large group of near copies at once.
+    Within a shingle, each set is set against the one with most shared shingles, which is the
+    closest to a group of near copies, and against its neighbours by size. Of those met most often,
+    the two with the closest spreads are taken. That joins most of a large group at once.
     """
+    ties = met.groupBy("set_id").agg(F.count("*").alias("ties"))
 
-    def pairs_of(n, part, first, last):
-        own = np.arange(first + 1, last)
-        return [(np.where(100 * n[first] >= percent * n[own], first, own - 1), own)]
+    def pairs_of(n, ties, first, last):
+        own = np.arange(first, last)
+        yield np.full(last - first, first + ties[first:last].argmax()), own
+        for step in (1, 2, 4, 8):
+            yield own[:-step], own[step:]
 
-    found = _meetings(met, pairs_of, ["shingle", "n", "at", "set_id", "set_id"], percent)
-    return found.groupBy("b").agg(F.max(F.struct("shared", "a")).alias("best")).select(F.col("best.a").alias("a"), "b")
+    found = _meetings(met.join(ties, "set_id"), pairs_of, ["shingle", "n", "at", "set_id", "ties"], percent)
+    found = found.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    often = F.slice(F.sort_array(F.collect_list(F.struct("shared", "a")), asc=False), 1, 8)
+    close = plausible(found.groupBy("b").agg(F.explode(often).alias("met")).select("met.a", "b"), spreads, percent)
+    return close.groupBy("b").agg(F.explode(F.slice(F.sort_array(F.collect_list(F.struct("apart", "a"))), 1, 2)).alias("met")).select("met.a", "b")
 
 
-def other_pairs(met: DataFrame, percent: int) -> DataFrame:
+def other_pairs(met: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
     """All pairs of sets in different components that share a prefix shingle and may be similar.
 
     ``met`` also has each set's ``component``. Within a shingle, the sets outside its most frequent component
-    are set against all. Two filters need no sets: the first shared shingle must leave
-    enough to both, and as sets share at most what their prefixes share and what lies behind
-    the longer rest, the prefixes must share enough.
+    are set against all. Three filters need no sets: the first shared shingle must leave
+    enough to both; as sets share at most what their prefixes share and what lies behind
+    the longer rest, the prefixes must share enough; and their spreads must be close.
     """
 
     def pairs_of(n, part, first, last):
@@ -187,35 +216,55 @@ def other_pairs(met: DataFrame, percent: int) -> DataFrame:
         for i in range(0, len(few), 64):
             own = few[i : i + 64]
             a, b = own.repeat(last - first), np.tile(np.arange(first, last), len(own))
-            once = a < rank[b - first]  # two sets of the few meet once
+            once = (a < rank[b - first]) & (part[a] != part[b])  # two sets of the few meet once
             yield a[once], b[once]
 
     found = _meetings(met, pairs_of, ["shingle", "n", "at", "set_id", "component"], percent)
-    found = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "shared", "room").groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.max("room").alias("room"))
-    sizes = met.groupBy("set_id").agg(F.first("n").alias("n"))
-    both = found.join(sizes.select(F.col("set_id").alias("a"), F.col("n").alias("na")), "a").join(sizes.select(F.col("set_id").alias("b"), F.col("n").alias("nb")), "b")
-    needed = F.ceil(percent * (F.col("na") + F.col("nb")) / (100 + percent))
-    behind = F.ceil(percent * F.greatest("na", "nb") / 100) - 1
-    return both.where((F.col("room") >= needed) & (F.col("shared") + behind >= needed)).select("a", "b")
+    found = found.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "least").agg(F.sum("shared").alias("shared"), F.max("spare").alias("spare"))
+    return plausible(found.where("spare >= 0 and shared >= least").select("a", "b"), spreads, percent).select("a", "b")
 
 
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` whose sets reach the similarity; ``sets`` has sorted ``shingles`` by ``set_id``."""
+def plausible(pairs: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` that their sets' spreads don't rule out, with the differences found as ``apart``."""
+
+    def work(batches):
+        for b in batches:
+            apart = np.array([_apart(*(np.frombuffer(v.as_buffer(), np.uint8) for v in p)) for p in zip(b.column("x"), b.column("y"))], np.int64)
+            total = b.column("total").to_numpy()
+            rows = pa.RecordBatch.from_arrays([b.column("a"), b.column("b"), pa.array(apart)], ["a", "b", "apart"])
+            yield rows.filter(pa.array(total - apart >= 2 * -(-percent * total // (100 + percent))))
+
+    x = spreads.select(F.col("set_id").alias("a"), F.col("spread").alias("x"), F.col("n").alias("nx"))
+    y = spreads.select(F.col("set_id").alias("b"), F.col("spread").alias("y"), F.col("n").alias("ny"))
+    return arrow_map(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y", (F.col("nx") + F.col("ny")).alias("total")), work, "a long, b long, apart long")
+
+
+def similar(pairs: DataFrame, spreads: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The ``pairs`` whose sets reach the similarity. Sets are made anew from the ``texts``, for these pairs only."""
+    pairs = stored(pairs, "candidate-pairs")
+
+    def sets_of(batches):
+        for b in batches:
+            found = _sets(encoded(b.column("text")), words)
+            rows = pa.RecordBatch.from_arrays([b.column("set_id"), pa.array([s.tobytes() for s in found], pa.binary())], ["set_id", "shingles"])
+            # Rows that share a key may have different texts.
+            yield rows.filter(pa.array([_set_id(s) == k for s, k in zip(found, b.column("set_id").to_pylist())], pa.bool_()))
 
     def work(batches):
-        cuts = (np.arange(1, 16, dtype=np.uint64) << np.uint64(60)).view(np.uint64)
         for b in batches:
             keep = []
             for x, y in zip(b.column("x"), b.column("y")):
                 x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                least = int(_needed(len(x), len(y), percent))
-                spread = np.abs(np.diff(np.r_[0, x.searchsorted(cuts), len(x)]) - np.diff(np.r_[0, y.searchsorted(cuts), len(y)])).sum()
-                keep.append(len(x) + len(y) - spread >= 2 * least and len(np.intersect1d(x, y, assume_unique=True)) >= least)
+                keep.append(len(np.intersect1d(x, y, assume_unique=True)) >= _needed(len(x), len(y), percent))
             yield b.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    held = shared_if_small(stored(spreads.select("set_id", "key").join(ids, "set_id"), "candidate-keys"))
+    whole = arrow_map(texts.join(held, F.col("doc").eqNullSafe(F.col("key"))).select("set_id", "text"), sets_of, "set_id long, shingles binary")
+    sets = stored(whole.dropDuplicates(["set_id"]), "candidate-sets")
     x = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
     y = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
-    return arrow_map(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y"), work, "a long, b long")
+    return stored(arrow_map(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y"), work, "a long, b long"), "links")
 
 
 def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -227,30 +276,20 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     included. Null, empty and blank texts have no shingles and no links; a null key stays null
     unless links lead to another. Rows with one key are told apart by their texts.
 
-    Documents with equal sets are one set throughout. Groups of near copies are first joined to
-    one member per shingle; only pairs between the components found so far are then listed, so
+    Documents with equal sets are one set throughout. Groups of near copies are first joined by
+    a few likely links for each; only pairs between the components found so far are then listed, so
     the work on a group follows its size and not its square, and no pair is left out.
     """
     members, common = shingle_sets(docs, key, text, words)
     met = stored(prefixes(docs, text, words, percent, common), "shared-prefixes")
 
-    def sets_of(batches):
-        for b in batches:
-            found = _sets(encoded(b.column("text")), words)
-            rows = pa.RecordBatch.from_arrays([b.column("set_id"), pa.array([s.tobytes() for s in found], pa.binary())], ["set_id", "shingles"])
-            # Rows that share a key may have different texts.
-            yield rows.filter(pa.array([_set_id(s) == k for s, k in zip(found, b.column("set_id").to_pylist())], pa.bool_()))
-
-    wanted = met.select("set_id").distinct()
-    one = members.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("key").alias("key"))
-    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(one, F.col("doc").eqNullSafe(F.col("key")))
-    sets = stored(arrow_map(texts.select("set_id", "text"), sets_of, "set_id long, shingles binary").dropDuplicates(["set_id"]), "candidate-sets")
+    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    wanted = members.join(met.select("set_id").distinct(), "set_id", "left_semi")
+    spreads = stored(wanted.groupBy("set_id").agg(F.min("key").alias("key"), F.first("n").alias("n"), F.first("spread").alias("spread")), "candidate-spreads")
 
-    first = stored(similar(likely_pairs(met, percent), sets, percent), "links")
-    known = components(first)
-    parts = met.join(known.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    rest = stored(similar(other_pairs(parts, percent), sets, percent), "links")
-    groups = components(first.union(rest))
+    first = similar(likely_pairs(met, spreads, percent), spreads, texts, words, percent)
+    parts = met.join(components(first).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    groups = components(first.union(similar(other_pairs(parts, spreads, percent), spreads, texts, words, percent)))
 
     named = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.when(F.col("n") > 0, F.coalesce("component", "set_id")))
     least = named.where("component is not null").groupBy("component").agg(F.min("key").alias("least"))
