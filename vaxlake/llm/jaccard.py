@@ -124,7 +124,8 @@ def prefixes(docs: DataFrame, text: str, words: int, percent: int, common: np.nd
 
 
 def _meetings(met: DataFrame, pairs_of, columns: list[str], percent: int) -> DataFrame:
-    """``(a, b, shared, spare, least)`` for sets paired by ``pairs_of`` within a shingle.
+    """``(a, b, shared, spare, least)`` for sets paired within a shingle by ``pairs_of``,
+    which gets the last of ``columns`` and the rows at which shingles begin.
 
     ``shared`` is how many prefix shingles paired them, ``least`` how many their prefixes must
     share if they are similar, and ``spare`` how many more shingles than needed the first of these
@@ -134,19 +135,17 @@ def _meetings(met: DataFrame, pairs_of, columns: list[str], percent: int) -> Dat
     def emit(t):
         s, n, at, ids, part = (t[c].to_numpy() for c in columns)
         n = n.astype(np.int64)
-        edges = np.r_[0, np.flatnonzero(np.diff(s)) + 1, len(s)]
         out, size = [], 0
-        for first, last in zip(edges[:-1].tolist(), edges[1:].tolist()):
-            for a, b in pairs_of(n, part, first, last):
-                fits = (ids[a] != ids[b]) & (100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b]))
-                a, b = a[fits], b[fits]
-                needed = _needed(n[a], n[b], percent)
-                behind = -(-percent * np.maximum(n[a], n[b]) // 100) - 1
-                out.append(np.stack([ids[a], ids[b], np.minimum(n[a] - at[a], n[b] - at[b]) - needed, needed - behind]))
-                size += len(a)
-                if size > 1_000_000:
-                    yield summed(np.concatenate(out, 1))
-                    out, size = [], 0
+        for a, b in pairs_of(part, np.r_[0, np.flatnonzero(np.diff(s)) + 1]):
+            fits = (ids[a] != ids[b]) & (100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b]))
+            a, b = a[fits], b[fits]
+            needed = _needed(n[a], n[b], percent)
+            behind = -(-percent * np.maximum(n[a], n[b]) // 100) - 1
+            out.append(np.stack([ids[a], ids[b], np.minimum(n[a] - at[a], n[b] - at[b]) - needed, needed - behind]))
+            size += len(a)
+            if size > 1_000_000:
+                yield summed(np.concatenate(out, 1))
+                out, size = [], 0
         if size:
             yield summed(np.concatenate(out, 1))
 
@@ -186,11 +185,14 @@ def likely_pairs(met: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
     """
     ties = met.groupBy("set_id").agg(F.count("*").alias("ties"))
 
-    def pairs_of(n, ties, first, last):
-        own = np.arange(first, last)
-        yield np.full(last - first, first + ties[first:last].argmax()), own
+    def pairs_of(ties, begins):
+        sizes = np.diff(np.r_[begins, len(ties)])
+        group, own = np.repeat(np.arange(len(begins)), sizes), np.arange(len(ties))
+        top = np.flatnonzero(ties == np.maximum.reduceat(ties, begins)[group])
+        yield top[np.searchsorted(top, begins)][group], own
         for step in (1, 2, 4, 8):
-            yield own[:-step], own[step:]
+            same = np.flatnonzero(group[:-step] == group[step:])
+            yield same, same + step
 
     found = _meetings(met.join(ties, "set_id"), pairs_of, ["shingle", "n", "at", "set_id", "ties"], percent)
     found = found.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
@@ -208,16 +210,21 @@ def other_pairs(met: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
     the longer rest, the prefixes must share enough; and their spreads must be close.
     """
 
-    def pairs_of(n, part, first, last):
-        value, count = np.unique(part[first:last], return_counts=True)
-        few = np.flatnonzero(part[first:last] != value[count.argmax()]) + first
-        rank = np.full(last - first, last)
-        rank[few - first] = few
-        for i in range(0, len(few), 64):
-            own = few[i : i + 64]
-            a, b = own.repeat(last - first), np.tile(np.arange(first, last), len(own))
-            once = (a < rank[b - first]) & (part[a] != part[b])  # two sets of the few meet once
-            yield a[once], b[once]
+    def pairs_of(part, begins):
+        ends = np.r_[begins[1:], len(part)]
+        mixed = np.minimum.reduceat(part, begins) != np.maximum.reduceat(part, begins)
+        two = mixed & (ends - begins == 2)
+        yield begins[two], begins[two] + 1
+        for first, last in zip(begins[mixed & ~two].tolist(), ends[mixed & ~two].tolist()):
+            value, count = np.unique(part[first:last], return_counts=True)
+            few = np.flatnonzero(part[first:last] != value[count.argmax()]) + first
+            rank = np.full(last - first, last)
+            rank[few - first] = few
+            for i in range(0, len(few), 64):
+                own = few[i : i + 64]
+                a, b = own.repeat(last - first), np.tile(np.arange(first, last), len(own))
+                once = (a < rank[b - first]) & (part[a] != part[b])  # two sets of the few meet once
+                yield a[once], b[once]
 
     found = _meetings(met, pairs_of, ["shingle", "n", "at", "set_id", "component"], percent)
     found = found.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "least").agg(F.sum("shared").alias("shared"), F.max("spare").alias("spare"))
