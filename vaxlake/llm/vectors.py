@@ -94,12 +94,43 @@ def _blocks(rows: DataFrame, group: str) -> DataFrame:
     return dealt.withColumn("_o", other).withColumn("i", F.least("_b", "_o")).withColumn("j", F.greatest("_b", "_o")).drop("_n", "_o")
 
 
+def _each_group(df: DataFrame, by: list[str], work, schema: str) -> DataFrame:
+    """``work`` applied to each group's columns as numpy arrays; it returns the new columns.
+
+    Most groups are tiny, so many are taken from each Arrow batch. A batch's last group waits for the next.
+    """
+    names = [part.split()[0] for part in schema.split(", ")]
+
+    def starts(t):
+        return np.r_[0, 1 + np.flatnonzero(np.any([np.diff(t[k].to_numpy()) != 0 for k in by], axis=0))]
+
+    def results(t):
+        columns, edges = {k: t[k].to_numpy() for k in t.column_names}, [*starts(t).tolist(), t.num_rows]
+        done = [work({k: v[a:b] for k, v in columns.items()}) for a, b in zip(edges, edges[1:])]
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*done)], names)
+
+    def run(batches):
+        held = None
+        for b in batches:
+            if b.num_rows:
+                t = pa.Table.from_batches([b]) if held is None else pa.concat_tables([held, pa.Table.from_batches([b])])
+                begin = int(starts(t)[-1])
+                if begin:
+                    yield results(t.slice(0, begin))
+                held = t.slice(begin)
+        if held is not None:
+            yield results(held)
+
+    return arrow_map(df.repartition(*by).sortWithinPartitions(*by), run, schema)
+
+
 def _pairs(t, least: float):
     """Row numbers ``a < b`` of linked rows in one block pair, each pair of rows in one block pair only."""
-    unit = np.stack(t["unit"].to_numpy())
-    block, diagonal = t["_b"].to_numpy(), t["i"].iloc[0] == t["j"].iloc[0]
-    left = np.flatnonzero(block == t["i"].iloc[0])
-    right = left if diagonal else np.flatnonzero(block == t["j"].iloc[0])
+    unit = np.stack([np.frombuffer(u, np.float64) for u in t["unit"]])
+    block, i, j = t["_b"], t["i"][0], t["j"][0]
+    diagonal = i == j
+    left = np.flatnonzero(block == i)
+    right = left if diagonal else np.flatnonzero(block == j)
     for at in range(0, len(left), 500):
         a, b = np.nonzero(unit[left[at : at + 500]] @ unit[right].T >= least)
         a = left[at + a]
@@ -121,8 +152,6 @@ def near_vectors(
     Hashing finds which vectors hang together; within each group found, all pairs are then
     compared, so ``n_links`` counts every link inside it. Equal vectors are one row throughout.
     """
-    import pandas as pd
-
     rows = table.select(F.col(key).alias("key"), F.col(vector).alias("vector"), F.col(within).cast("string").alias("within"))
 
     def units(batches):
@@ -149,10 +178,9 @@ def near_vectors(
     lived = cells.where("home").select("cell").distinct()
     met = _blocks(cells.join(lived, "cell", "left_semi").select("cell", "vec").distinct(), "cell").join(distinct.select("vec", F.col("bytes").alias("unit")), "vec")
 
-    def linked(t: pd.DataFrame) -> pd.DataFrame:
+    def linked(t):
         """Links enough to hold together what hangs together here."""
-        t["unit"] = [np.frombuffer(u, np.float64) for u in t["unit"]]
-        vec, root = t["vec"].to_numpy(), np.arange(len(t))
+        vec, root = t["vec"], np.arange(len(t["vec"]))
         for a, b in _pairs(t, cosine):
             while len(a):
                 low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
@@ -161,22 +189,21 @@ def near_vectors(
                 np.minimum.at(root, high[apart], low[apart])
                 while (root != root[root]).any():
                     root = root[root]
-        own = np.flatnonzero(root != np.arange(len(t)))
-        return pd.DataFrame({"a": vec[own], "b": vec[root[own]]})
+        own = np.flatnonzero(root != np.arange(len(root)))
+        return vec[own], vec[root[own]]
 
-    links = met.groupBy("cell", "i", "j").applyInPandas(linked, "a long, b long")
+    links = _each_group(met, ["cell", "i", "j"], linked, "a long, b long")
     groups = stored(components(links), "vector-groups")
 
-    def counted(t: pd.DataFrame) -> pd.DataFrame:
-        t["unit"] = [np.frombuffer(u, np.float64) for u in t["unit"]]
-        n, copies = np.zeros(len(t), np.int64), t["copies"].to_numpy()
+    def counted(t):
+        n, copies = np.zeros(len(t["vec"]), np.int64), t["copies"]
         for a, b in _pairs(t, cosine):
             np.add.at(n, a, copies[b])
             np.add.at(n, b, copies[a])
-        return pd.DataFrame({"vec": t["vec"], "links": n})
+        return t["vec"], n
 
     inside = _blocks(groups.withColumnRenamed("node", "vec"), "component").join(distinct.select("vec", F.col("bytes").alias("unit"), "copies"), "vec")
-    counts = inside.groupBy("component", "i", "j").applyInPandas(counted, "vec long, links long").groupBy("vec").agg(F.sum("links").alias("links"))
+    counts = _each_group(inside, ["component", "i", "j"], counted, "vec long, links long").groupBy("vec").agg(F.sum("links").alias("links"))
     known = distinct.select("vec", "copies").join(counts, "vec", "left").join(groups.withColumnRenamed("node", "vec"), "vec", "left")
     known = known.select("vec", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec").alias("component"))
     named = every.join(known, "vec", "left")
