@@ -97,6 +97,38 @@ def test_repeats_equal_brute_force(docs, empty, monkeypatch):
     assert substrings.without_repeats(empty).count() == 0
 
 
+def test_strings_of_crowded_seeds_are_never_transformed(spark, monkeypatch):
+    rng = random.Random(8)
+    passage = "".join(rng.choices("abcdefgh ", k=150))
+    rows = [(i, "".join(rng.choices("ijklmnop ", k=120)) + passage) for i in range(60)]
+    plain = substrings.arrow_map
+
+    def watched(df, work, schema):
+        def run(batches):
+            real = substrings.suffix_order
+
+            def small(text):
+                assert len(text) < 10_000
+                return real(text)
+
+            substrings.suffix_order = small
+            try:
+                yield from work(batches)
+            finally:
+                substrings.suffix_order = real
+
+        return plain(df, run, schema)
+
+    monkeypatch.setattr(substrings, "arrow_map", watched)
+    monkeypatch.setattr(substrings, "CROWD", 20)
+    got = {r["doc_id"]: [tuple(s) for s in r["removed"]] for r in substrings.without_repeats(frame(spark, rows)).collect()}
+    shared = {i: 120 for i, _ in rows[1:]}
+    for i, t in rows[1:]:
+        while any(o[shared[i] - 1 :] == t[shared[i] - 1 :] for _, o in rows[:i]):
+            shared[i] -= 1
+    assert got == {0: [], **{i: [(at, 270)] for i, at in shared.items()}}
+
+
 def test_benchmark_passages(spark, docs, empty):
     rows, df = docs
     rng = random.Random(5)

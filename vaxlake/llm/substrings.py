@@ -8,11 +8,14 @@ they have ``length`` letters; suffixes that still share an interval then start w
 To bring equal strings together, each is filed under the seed with the smallest hash among its
 32-byte seeds, which equal strings have in common. Neighbouring strings mostly have the same
 seed and form one run of text, the unit that is moved. Only seeds that several places have are
-looked at; equal runs are folded first, so the transform holds each different run once.
+looked at; equal runs are folded first, so the transform holds each different run once. Where a
+seed has very many different runs, their single strings are folded in the same way instead.
 """
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,7 +29,7 @@ from vaxlake.llm.text import CHUNK, mix, powers
 SEED = 32
 #: A run's place packs a mark of its text (for rows that share a key), where it starts, and its number of strings.
 _MARK, _START, _COUNT = 24, 32, 7
-#: Different runs of one seed that are transformed together; with more, each string is filed by itself.
+#: Different runs of one seed that are transformed together; with more, each string is folded by itself.
 CROWD = 10_000
 #: Runs in one transform, unless one seed has more: few enough for its arrays to stay in the processor's cache.
 BLOCK = 800
@@ -218,15 +221,17 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
                 first, count = _unpack(place)
                 alone = marked[2].is_valid().to_numpy(zero_copy_only=False)
                 text = [data[a : a + n + length - 1] for a, n in zip(first[~alone].tolist(), count[~alone].tolist())]
-                seed, head = list(seed[~alone]), list(place[~alone])
-                for p, a, n in zip(place[alone].tolist(), first[alone].tolist(), count[alone].tolist()):
+                old, seed, head = seed[alone], list(seed[~alone]), list(place[~alone])
+                content = [0] * len(seed)
+                for o, p, a, n in zip(old.tolist(), place[alone].tolist(), first[alone].tolist(), count[alone].tolist()):
                     own = np.frombuffer(data[a : a + n + length - 1], np.uint8)
                     power, inverse = powers(len(own) + 1)
                     total = np.r_[np.uint64(0), np.cumsum((own.astype(np.uint64) + np.uint64(1)) * power[: len(own)])]
                     seed += list(mix((total[length:] - total[:-length]) * inverse[:n] + np.uint64(1)).view(np.int64))
                     head += [(p - n) + (k << _COUNT) + 1 for k in range(n)]
-                    text += [data[a + k : a + k + length] for k in range(n)]
-                yield pa.RecordBatch.from_arrays([pa.array(np.array(seed, np.int64)), b.column("key").take(pa.array(np.full(len(seed), i))), pa.array(np.array(head, np.int64)), pa.array(text, pa.binary())], ["seed", "key", "place", "text"])
+                    content += [o] * n
+                    text += [None] * n
+                yield pa.RecordBatch.from_arrays([pa.array(np.array(seed, np.int64)), pa.array(np.array(content, np.int64)), b.column("key").take(pa.array(np.full(len(seed), i))), pa.array(np.array(head, np.int64)), pa.array(text, pa.binary())], ["seed", "content", "key", "place", "text"])
 
     def transformed(batches):
         for t in _grouped(batches, "seed", BLOCK):
@@ -246,8 +251,28 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
                 place = (mark << (_START + _COUNT)) | ((start + first - begin[own]) << _COUNT) | count
                 yield pa.RecordBatch.from_arrays([t["key"].combine_chunks().take(pa.array(own)), pa.array(place)], ["key", "place"])
 
-    near = arrow_map(texts, cut, f"seed long, key {kind}, place long, text binary")
-    near = arrow_map(near.repartition("seed").sortWithinPartitions("seed", "key", "place"), transformed, f"key {kind}, place long")
+    def settled(batches):
+        """Strings of crowded seeds come first, without their text: equal ones are folded as they stream by, like runs."""
+        batches, rest = iter(batches), []
+
+        def strings():
+            for b in batches:
+                n = b.column("text").null_count
+                if n:
+                    yield b.slice(0, n)
+                if n < b.num_rows:
+                    rest.append(b.slice(n))
+                    return
+
+        for b in folded(strings()):
+            repeats = b.filter(pc.invert(b.column("compare")))
+            if repeats.num_rows:
+                yield repeats.select(["key", "place"])
+        yield from transformed(chain(rest, batches))
+
+    near = arrow_map(texts, cut, f"seed long, content long, key {kind}, place long, text binary")
+    near = near.repartition("seed").sortWithinPartitions(F.col("text").isNotNull(), "seed", "content", "key", "place")
+    near = arrow_map(near, settled, f"key {kind}, place long")
     return found.where("not compare").select("key", "place").union(near)
 
 
