@@ -97,6 +97,17 @@ def test_repeats_equal_brute_force(docs, empty, monkeypatch):
     assert substrings.without_repeats(empty).count() == 0
 
 
+def test_repeated_rows_keep_what_only_they_hold(spark):
+    rng = random.Random(9)
+    text = "".join(rng.choices("abcdefgh ", k=400))
+    near = text[:200] + "#" + text[201:]
+    rows = [(1, text), (1, text), (2, near), (2, near), (None, "n" + text[:50] + near[150:260]), (None, "n" + text[:50] + near[150:260])]
+    got = {(r["doc_id"], tuple(tuple(s) for s in r["removed"])) for r in substrings.without_repeats(frame(spark, rows)).collect()}
+    assert {(k, s) for k, s in got if k is None} == {(None, ())}
+    assert {(k, s) for k, s in got if k == 1} == {(1, ())}
+    assert {(k, s) for k, s in got if k == 2} == {(2, ((0, 400),))}
+
+
 def test_strings_of_crowded_seeds_are_never_transformed(spark, monkeypatch):
     rng = random.Random(8)
     passage = "".join(rng.choices("abcdefgh ", k=150))

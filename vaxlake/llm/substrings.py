@@ -233,8 +233,24 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
                     text += [None] * n
                 yield pa.RecordBatch.from_arrays([pa.array(np.array(seed, np.int64)), pa.array(np.array(content, np.int64)), b.column("key").take(pa.array(np.full(len(seed), i))), pa.array(np.array(head, np.int64)), pa.array(text, pa.binary())], ["seed", "content", "key", "place", "text"])
 
+    def once(batches):
+        """A repeated row sends each run again, at the same place: only the first is taken."""
+        last = None
+        for b in batches:
+            if b.num_rows:
+                t = pa.Table.from_batches([b] if last is None else [last, b]).combine_chunks()
+                again = np.ones(t.num_rows - 1, bool)
+                for name in ("seed", "place"):
+                    value = t[name].to_numpy()
+                    again &= value[1:] == value[:-1]
+                code = pc.dictionary_encode(t["key"], null_encoding="encode").combine_chunks().indices.to_numpy()
+                again &= code[1:] == code[:-1]
+                new = np.r_[np.full(int(last is None), True), ~again]
+                yield b.filter(pa.array(new))
+                last = b.slice(b.num_rows - 1)
+
     def transformed(batches):
-        for t in _grouped(batches, "seed", BLOCK):
+        for t in _grouped(once(batches), "seed", BLOCK):
             joined = b"\0".join(t["text"].to_pylist())
             size = pc.binary_length(t["text"]).to_numpy().astype(np.int64)
             text = np.frombuffer(joined, np.uint8).astype(np.uint16) + np.uint16(1)
