@@ -253,3 +253,13 @@ def test_license_notices(spark, docs, empty):
     assert got == [(1, "Apache-2.0", 1.0), (2, "MIT", 1.0), (2, "MIT", 1.0)]
     assert license_notices.align("a x b y c".split(), "a b z c".split()) == [(0, 0), (2, 1), (4, 3)]
     assert license_notices.find_notices(empty).count() == 0
+
+
+def test_reworded_notices_without_their_rarest_word(spark):
+    reworded = "This program is licensed under the GNU General Public License, version 3. "
+    intact = reworded.replace("program", "work")
+    fill = "lorem ipsum dolor " * 10
+    rows = [(1, reworded + fill + reworded + fill + "work"), (2, intact + reworded), (3, reworded + intact + reworded), (4, fill + reworded)]
+    rows.append((5, "This Source Code Form is subject to the terms of the Mozilla Public Terms, v. 2.0."))
+    got = sorted((r["doc_id"], r["license"], r["start"], r["end"], round(12 * r["coverage"])) for r in license_notices.find_notices(frame(spark, rows)).collect())
+    assert got == [(i, "GPL-3.0", at, at + 11, n) for i, at, n in [(1, 0, 11), (1, 42, 11), (2, 0, 12), (2, 12, 11), (3, 0, 11), (3, 12, 12), (3, 24, 11), (4, 30, 11)]] + [(5, "MPL-2.0", 0, 15, round(12 * 15 / 16))]

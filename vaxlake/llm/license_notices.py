@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from heapq import heapify, heappop, heappush
+from math import ceil
 from collections import Counter
 
 import pyarrow as pa
@@ -79,42 +81,60 @@ def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, *, key: str
 
     ``coverage`` is the share of the notice's words that align, and is at least that asked for;
     ``start`` and ``end`` are the first and last aligned word's places in the text. A text is aligned
-    around each occurrence of the notice's rarest word in it, with room for half as many words
-    again to either side. Where several notices cover the same words, the one
-    with most aligned words wins, then the larger coverage. Repeats in one text give a row each. Null and
+    around each occurrence of the notice's rarest words in it, one more than may be missing, with
+    room for half as many words again to either side. Where several notices cover the same words, the one
+    with most aligned words wins, then the larger coverage, then the shorter passage; the others are
+    aligned again with what is left beside it. Repeats in one text give a row each. Null and
     empty texts have no notices; rows that share a key are searched one by one.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     forms = {name: words(t) for name, t in notices.items()}
-    telling = re.compile(r"\b(?:licen[sc]|permi|redistribut|copyright)", re.I)
+    least = {name: max(1, ceil(coverage * len(form) - 1e-9)) for name, form in forms.items()}
+    sets = {name: frozenset(form) for name, form in forms.items()}
+
+    def hit(own, name, low, high):
+        """The notice's alignment with words ``low`` to ``high`` of a text, if enough of it is there; better ones sort first."""
+        form, part = forms[name], own[low:high]
+        if len(sets[name].difference(part)) > len(form) - least[name]:
+            return None
+        pairs = align(part, form)
+        if len(pairs) < least[name]:
+            return None
+        start, end = low + pairs[0][0], low + pairs[-1][0]
+        return -len(pairs), -len(pairs) / len(form), end - start, name, start, end, low, high
 
     def search(batches):
         for b in batches:
             owner, found = [], []
             for i, t in enumerate(b.column("text").to_pylist()):
-                if not t or not telling.search(t):
+                own = words(t or "")
+                there = set(own)
+                likely = [name for name, form in forms.items() if form and len(sets[name] - there) <= len(form) - least[name]]
+                if not likely:
                     continue
-                own = words(t)
                 places: dict[str, list[int]] = {}
                 for p, w in enumerate(own):
                     places.setdefault(w, []).append(p)
                 hits = []
-                for name, form in forms.items():
-                    if len(places.keys() & set(form)) < coverage * len(set(form)):
-                        continue
-                    rare = min(set(form), key=lambda w: (len(places.get(w, ())) or len(own) + 1, w))
-                    before, spare = form.index(rare), len(form) // 2
-                    for p in places[rare]:
-                        low = max(0, p - before - spare)
-                        pairs = align(own[low : p - before + len(form) + spare], form)
-                        if len(pairs) >= coverage * len(form):
-                            hits.append((len(pairs), len(pairs) / len(form), name, low + pairs[0][0], low + pairs[-1][0]))
+                for name in likely:
+                    form = forms[name]
+                    spare, missing = len(form) // 2, len(form) - least[name]
+                    rare = sorted(range(len(form)), key=lambda k: (len(places.get(form[k], ())), k))[: missing + 1]
+                    begins = {p - k for k in rare for p in places.get(form[k], ())}
+                    hits += [h for at in begins if (h := hit(own, name, max(0, at - spare), at + len(form) + spare))]
+                heapify(hits)
                 taken: list[tuple[int, int]] = []
-                for n, share, name, start, end in sorted(hits, key=lambda h: (-h[0], -h[1], h[2:])):
-                    if all(end < s or start > e for s, e in taken):
+                while hits:
+                    _, less, _, name, start, end, low, high = heappop(hits)
+                    clash = next(((s, e) for s, e in taken if start <= e and end >= s), None)
+                    if clash:
+                        for part in ((low, clash[0]), (clash[1] + 1, high)):
+                            if again := hit(own, name, *part):
+                                heappush(hits, again)
+                    else:
                         taken.append((start, end))
                         owner.append(i)
-                        found.append((name, share, start, end))
+                        found.append((name, -less, start, end))
             columns = list(zip(*found)) or [(), (), (), ()]
             kinds = (pa.string(), pa.float64(), pa.int32(), pa.int32())
             yield pa.RecordBatch.from_arrays([b.column("key").take(pa.array(owner, pa.int32())), *(pa.array(c, k) for c, k in zip(columns, kinds))], ["key", "license", "coverage", "start", "end"])
