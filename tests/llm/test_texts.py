@@ -157,6 +157,14 @@ def test_benchmark_passages(spark, docs, empty):
     assert contamination.benchmark_passages(df, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_in_shorter_documents(spark):
+    rng = random.Random(6)
+    item = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(50)]
+    rows = [(1, " ".join(item[:-1])), (2, " ".join(item[4:])), (3, " ".join(item[:30]))]
+    got = contamination.benchmark_passages(frame(spark, rows), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["start"], round(r["similarity"], 3)) for r in got} == {(1, 0, round(45 / 46, 3)), (2, 0, round(42 / 46, 3))}
+
+
 def test_token_counts_equal_the_library(docs, empty):
     from tokenizers import Tokenizer
 

@@ -75,7 +75,7 @@ def benchmark_passages(
 ) -> DataFrame:
     """One row ``(key, item, start, similarity)`` for each document and each item that it holds.
 
-    An item is held if some window of as many words has a weighted Jaccard similarity of at
+    An item is held if some window of as many words, or the whole of a shorter text, has a weighted Jaccard similarity of at
     least ``similarity`` with it, over ``n``-word shingles and their numbers of occurrences, and
     a fingerprint at most ``radius`` bits away. ``start`` is the word at which the most similar
     window begins (the first of equals). Null and empty texts hold nothing, and items of fewer than
@@ -93,7 +93,7 @@ def benchmark_passages(
     hits = stored(hits.groupBy("doc").agg(F.collect_list(F.struct("m", "hits")).alias("sizes")).withColumnRenamed("doc", "held"), "benchmark-hits")
 
     near = with_shingles(plain.join(hits, F.col("doc").eqNullSafe(F.col("held"))), "_text", n).select("doc", "shingles", F.explode("sizes").alias("size"))
-    last = F.size("shingles") - F.col("size.m")
+    last = F.greatest(F.size("shingles") - F.col("size.m"), F.lit(0))
     starts = F.array_distinct(F.flatten(F.transform("size.hits", lambda p: F.sequence(p - F.col("size.m") + 1, p))))
     windows = near.select("doc", "shingles", F.col("size.m").alias("m"), F.explode(F.filter(starts, lambda s: (s >= 0) & (s <= last))).alias("start"))
     windows = with_once(windows, "window", F.slice("shingles", F.col("start") + 1, F.col("m"))).select("doc", "m", "start", "window")
@@ -106,6 +106,6 @@ def benchmark_passages(
     first = F.array_position(F.transform(blocks("_apart", radius), lambda b: b["bits"] == 0), True) - 1
     close = cut.join(shared_if_small(filed), ["m", "block", "bits"]).withColumn("_apart", apart).where((F.bit_count("_apart") <= radius) & (first == F.col("block")))
     both = F.size(F.array_intersect(counted("window"), "own"))
-    found = close.withColumn("similarity", both / (2 * F.col("m") - both)).where(F.col("similarity") >= similarity)
+    found = close.withColumn("similarity", both / (F.size("window") + F.col("m") - both)).where(F.col("similarity") >= similarity)
     best = found.groupBy("doc", "item").agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best"))
     return best.select(F.col("doc").alias(key), F.col("item").alias(item), (-F.col("best.back")).alias("start"), F.col("best.similarity").alias("similarity"))
