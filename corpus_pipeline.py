@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes what the one before it kept, as stored Parquet. All but the last return the
-columns of ``documents``.
+columns of ``documents`` and ``_row``, a number that the first stage gives each row: ids may be null
+or shared, so they don't tell documents apart.
 """
 
 from __future__ import annotations
@@ -19,13 +20,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
     """Documents that a classifier trained on all labels doesn't find toxic."""
     texts = read_input(spark, base_dir, "documents").select("doc_id", "text")
     model = toxicity.train(read_input(spark, base_dir, "labels").select("doc_id", "toxic").join(texts, "doc_id"))
-    return toxicity.score(docs, model, name="_toxic").where("_toxic < 0.5").drop("_toxic")
+    return toxicity.score(docs, model, name="_toxic").where("_toxic < 0.5").drop("_toxic").withColumn("_row", F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id. Repeated rows count as copies."""
-    groups = jaccard.near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(groups, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    """One document of each group of near duplicates: the one with the smallest id, if any has one.
+
+    Repeated rows count as copies; without words, only if they have an id.
+    """
+    ids = docs.select("_row", "doc_id", F.xxhash64("text").alias("same"))
+    wordless = F.when(F.col("n_shingles") == 0, F.struct("doc_id", "same", F.when(F.col("doc_id").isNull(), F.col("_row")).alias("own")))
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id"))
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("best")
+    first = jaccard.near_duplicates(docs, key="_row").join(ids, "_row").groupBy(group.alias("group"), wordless.alias("wordless")).agg(best)
+    return docs.join(first.select("best._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -41,8 +49,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = contamination.benchmark_passages(docs, read_input(spark, base_dir, "benchmark")).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    found = contamination.benchmark_passages(docs, read_input(spark, base_dir, "benchmark"), key="_row").select("_row").distinct()
+    return docs.join(found, "_row", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
