@@ -254,6 +254,13 @@ def test_language_model_beats_unigrams_on_held_out_texts(spark, empty):
     assert interpolated_lm.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_words_after_an_unseen_word_trust_what_those_after_a_rare_one_do():
+    import numpy as np
+
+    mix = interpolated_lm.weights(np.array([(1, 90, 0.001, 0.02, 0.0), (5, 90, 0.001, 0.02, 0.4)]))
+    assert mix[0].tolist() == mix[1].tolist() and mix[0][1] > 0.9 and mix[0][2] < 0.01
+
+
 def test_license_notices(spark, docs, empty):
     words = "lorem ipsum dolor " * 20
     rows = [(1, words + "Licensed under the Apache\n * License, Version 2.0. " + words), (2, "Released under the MIT License.\nReleased under the MIT License."), (3, "the licence of the house"), (4, None)]

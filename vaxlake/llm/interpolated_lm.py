@@ -55,6 +55,8 @@ def weights(cells: np.ndarray, rounds: int = 50) -> np.ndarray:
         # A tenth of an occurrence for each estimate keeps every word possible.
         total = np.stack([np.bincount(bucket, part[:, k], minlength=65) for k in range(3)], 1) + 0.1
         mix = total / total.sum(1, keepdims=True)
+    # A word never seen has no occurrence to learn from; one seen once has none left when it is held out.
+    mix[0] = mix[1]
     return mix
 
 
