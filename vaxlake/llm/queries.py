@@ -2,11 +2,30 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaxlake.llm import contamination, interpolated_lm, jaccard, license_notices, packing, substrings, token_counts, toxicity, url_rules, vectors
-from vaxlake.llm.frames import in_fold, stored
+from vaxlake.llm import (
+    chat_format,
+    contamination,
+    interpolated_lm,
+    jaccard,
+    license_notices,
+    packing,
+    phrases,
+    spelling,
+    substrings,
+    token_counts,
+    toxicity,
+    url_rules,
+    vectors,
+)
+from vaxlake.llm.chat_templates import unescape
+from vaxlake.llm.frames import arrow_map, in_fold, stored
 from vaxlake.llm.vocabulary import tokenizer_file
 from vaxlake.sources.tables import read_input
 
@@ -82,3 +101,42 @@ def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_input(spark, base_dir, "documents").select("doc_id", "text")
     scored = interpolated_lm.score_texts(docs, ~in_fold("doc_id", 2, 7))
     return scored.select("doc_id", in_fold("doc_id", 2, 7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def word_variants(docs: DataFrame) -> DataFrame:
+    """Every word of six letters or more with the common word that it is probably a misspelling of."""
+    return spelling.spelling_variants(docs)
+
+
+def fixed_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most firmly."""
+    return phrases.collocations(read_input(spark, base_dir, "documents"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Every conversation formatted for training, then read back: digests of its turns and of what the loss covers."""
+    formatted = chat_format.format_conversations(turns)
+    kind = formatted.schema["conv_id"].dataType.simpleString()
+    columns = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+
+    def digested(batches):
+        parts = (row for b in batches for row in b.to_pylist())
+        for one, own in groupby(parts, key=lambda row: row["conv_id"]):
+            turns, loss, size, loss_size, n = sha256(), sha256(), 0, 0, 0
+
+            def texts():
+                nonlocal size, loss_size
+                for row in own:
+                    size += len(row["text"])
+                    for place in row["loss"]:
+                        said = unescape(row["text"][place["start"] : place["start"] + place["length"]])
+                        loss_size += len(said)
+                        loss.update(said.encode())
+                    yield row["text"]
+
+            for role, text in chat_format.tagged_turns(texts()):
+                n += 1
+                turns.update(f"{role}\n{text}\n".encode())
+            yield pa.RecordBatch.from_pylist([dict(zip(columns, (one, n, turns.hexdigest(), loss_size, loss.hexdigest(), size)))])
+
+    return arrow_map(formatted, digested, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
