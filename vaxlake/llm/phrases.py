@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from hashlib import blake2b
 from itertools import repeat
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words:
-    """The words of a few texts: a hash that also depends on the language, the text each is from, and its place."""
+    """The words of a few texts: a hash that also depends on the language, the text each is from with a checksum of it, and its place."""
 
     def __init__(self, texts: list[bytes], langs: np.ndarray):
         self.data = b"\n" + b"\n".join(texts) + b"\n"
@@ -47,6 +48,7 @@ class Words:
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:-1], out=total[1:])
         self.owner = np.searchsorted(np.cumsum([1] + [len(t) + 1 for t in texts]), self.start, "right") - 1
         self.hash = mix((total[self.end] - total[self.start]) * inverse[self.start] + langs[self.owner])
+        self.tag = np.array([crc32(t) >> 1 for t in texts], np.int32)[self.owner]
         breaks = np.cumsum(kind == 2)[self.start]
         self.joined = breaks[1:] == breaks[:-1]
 
@@ -79,13 +81,22 @@ def words_of(rows: pa.RecordBatch):
         yield Words(texts[a:b], langs[a:b]), a
 
 
+def tagged(key: np.ndarray, tag: np.ndarray) -> np.ndarray:
+    """One key for a phrase and the checksum of a text."""
+    tag = tag.astype(np.uint64)
+    return key ^ tag ^ (tag << np.uint64(32))
+
+
 def frequent_keys(rows: DataFrame, sizes: range, least: int, pairs=None) -> DataFrame:
-    """``(shard, key)``: size and hash of each phrase that occurs ``least`` times, if all its pairs are in ``pairs``."""
-    schema = pa.schema([("shard", pa.int32()), ("key", pa.int64()), ("n", pa.int64())])
+    """``(shard, key, tag)``: size and hash of each phrase that occurs ``least`` times, and the checksum of a text that holds it.
+
+    Only phrases of which all pairs are in the filter ``pairs`` count.
+    """
+    schema = pa.schema([("shard", pa.int32()), ("key", pa.int64()), ("tag", pa.int32()), ("n", pa.int64())])
 
     def counted(batches):
         for b in batches:
-            found: dict[int, list] = {k: [np.zeros(0, np.uint64)] for k in sizes}
+            found: dict[int, list] = {k: [(np.zeros(0, np.uint64), np.zeros(0, np.int32))] for k in sizes}
             for words, _ in words_of(b):
                 pair = words.joined
                 if pairs:
@@ -93,22 +104,28 @@ def frequent_keys(rows: DataFrame, sizes: range, least: int, pairs=None) -> Data
                     pair = np.zeros(len(pair), bool)
                     pair[at] = pairs.value.holds(2, key)
                 for k in sizes:
-                    found[k].append(words.phrases(k, pair)[1])
+                    at, key = words.phrases(k, pair)
+                    found[k].append((key, words.tag[at]))
             for k in sizes:
-                key, n = np.unique(np.concatenate(found.pop(k)), return_counts=True)
-                yield batch(schema, np.full(len(key), k, np.int32), key.view(np.int64), n)
+                key, tag = map(np.concatenate, zip(*found.pop(k)))
+                key, first, n = np.unique(key, return_index=True, return_counts=True)
+                yield batch(schema, np.full(len(key), k, np.int32), key.view(np.int64), tag[first], n)
 
-    keys = arrow_map(rows, counted, "shard int, key long, n long").groupBy("shard", "key").agg(F.sum("n").alias("n"))
-    return stored(keys.where(F.col("n") >= least).select("shard", "key"), "phrase-keys")
+    keys = arrow_map(rows, counted, "shard int, key long, tag int, n long").groupBy("shard", "key").agg(F.min("tag").alias("tag"), F.sum("n").alias("n"))
+    return stored(keys.where(F.col("n") >= least).select("shard", "key", "tag"), "phrase-keys")
 
 
 def candidates(rows: DataFrame, longest: int, least: int, filter_bytes: int) -> DataFrame:
-    """``(id, lang, phrase)``: all phrases of two words or more that occur ``least`` times, perhaps a few others, and their single words."""
+    """``(id, lang, phrase)``: all phrases of two words or more that occur ``least`` times, perhaps a few others, and their single words.
+
+    A phrase is spelt out only by texts with the checksum kept for it, not by every task that meets it.
+    """
     share = rows.sparkSession.sparkContext.broadcast
     known = pairs = frequent_keys(rows, range(2, 3), least)
     if longest > 2:
         known = pairs.union(frequent_keys(rows, range(3, longest + 1), least, share(bloom_filter(pairs, filter_bytes))))
-    frequent = share(bloom_filter(known, filter_bytes))
+    place = F.col("key").bitwiseXOR(F.col("tag").cast("long")).bitwiseXOR(F.shiftleft(F.col("tag").cast("long"), 32))
+    frequent, chosen = share(bloom_filter(known, filter_bytes)), share(bloom_filter(known.select("shard", place.alias("key")), filter_bytes))
 
     def spelt(batches):
         seen: set[int] = set()
@@ -123,6 +140,8 @@ def candidates(rows: DataFrame, longest: int, least: int, filter_bytes: int) ->
                     if k == 2:
                         pair = np.zeros(len(pair), bool)
                         pair[at] = True
+                    hit = chosen.value.holds(k, tagged(key, words.tag[at]))
+                    at, key = at[hit], key[hit]
                     for i, one in zip(at.tolist(), key.tolist()):
                         if one not in seen:
                             seen.add(one)
