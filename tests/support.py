@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("locations", "vaccinations", "vaccination_reports")
+TABLES = ("locations", "vaccinations", "vaccination_reports", "populations")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -9,7 +9,7 @@ from vaxlake.plans import jobs
 from vaxlake.plans.sql import reference_sql
 
 # Jobs whose row order is part of the result.
-ORDERED = {"multi_key_sort", "global_top_k", "preview_limit", "report_volume_by_code", "sql_table_scan", "monthly_leaderboard", "sql_report_over_tables", "monthly_per_hundred_leaderboard"}
+ORDERED = {"multi_key_sort", "global_top_k", "preview_limit", "report_volume_by_code", "sql_table_scan", "monthly_leaderboard", "sql_report_over_tables", "monthly_per_hundred_leaderboard", "booster_uptake_leaderboard"}
 
 SQL = reference_sql()
 NAMES = sorted(n for n in SQL if hasattr(jobs, f"{n}_job"))
@@ -34,5 +34,6 @@ def test_every_reference_has_a_job_or_file_input():
         "ingest_row_counts",
         "streaming_report_ingest",
         "streaming_monthly_leaderboard",
+        "reading_revision_history",
     }
     assert set(SQL) - set(NAMES) <= file_input

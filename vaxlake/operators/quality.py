@@ -200,3 +200,23 @@ def reconcile_feed_with_series(daily_series: DataFrame, latest_feed: DataFrame)
         (F.col("feed_total") - F.col("series_total")).alias("difference"),
         status.alias("status"),
     )
+
+
+# ---------------------------------------------------------------- rows without a code
+
+def resolve_missing_codes(documents: DataFrame, reports: DataFrame, locations: DataFrame) -> DataFrame:
+    """The code that ``locations`` has for each country name among rows without one.
+
+    Names match if they are equal in lower case without outer blanks. ``iso_code`` is given only if
+    all matching locations share one code; ``candidates`` counts their codes. ``documents`` and
+    ``reports`` count the rows that need it, copies of a report once. Each input is reduced to one row
+    per name before the joins.
+    """
+    docs = documents.where("iso_code is null").groupBy("country").agg(F.count(F.lit(1)).alias("documents"), F.lit(0).cast("long").alias("reports"))
+    sent = reports.where("iso_code is null").select("country", "report_id").distinct().groupBy("country").agg(F.lit(0).cast("long").alias("documents"), F.count(F.lit(1)).alias("reports"))
+    names = docs.union(sent).groupBy("country").agg(F.sum("documents").alias("documents"), F.sum("reports").alias("reports"))
+    codes = locations.where("iso_code is not null").select(F.lower(F.trim("location")).alias("_name"), "iso_code").distinct()
+    known = codes.groupBy("_name").agg(F.count(F.lit(1)).alias("candidates"), F.min("iso_code").alias("iso_code"))
+    return names.join(known, F.lower(F.trim("country")) == F.col("_name"), "left").select(
+        "country", "documents", "reports", F.coalesce("candidates", F.lit(0)).alias("candidates"), F.when(F.col("candidates") == 1, F.col("iso_code")).alias("iso_code")
+    )

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxlake.config import RunContext
-from vaxlake.operators import feed
+from vaxlake.functions.dates import parse_date
+from vaxlake.operators import feed, revisions
 from vaxlake.plans.layers import Published, _publish, ensure_layer
 from vaxlake.sources.catalog import version_folder, read_table
 
@@ -16,6 +17,8 @@ R_ACCEPTED = "s_report_input"
 Q_REPORTS = "q_reports"
 S_LATEST = "s_report_latest"
 Q_UNKEYED = "q_report_unkeyed"
+S_REPORTED = "s_report_readings"
+S_HISTORY = "s_report_history"
 
 
 def quarantine_reports(spark: SparkSession, reports: DataFrame, ctx: RunContext) -> tuple[Published, Published]:
@@ -49,14 +52,15 @@ def merge_by_month(
     incoming: DataFrame,
     months: DataFrame,
     month: Column,
-    reduce: Callable[[DataFrame], DataFrame],
+    reduce: Callable[[DataFrame], DataFrame] | None,
     cluster: str,
 ) -> str:
     """Merge ``incoming``, whose months the one column of ``months`` lists, into table ``name``, partitioned by ``month``, rewriting only the
     months it touches; return the folder written.
 
     ``month`` is a 'yyyy-MM' expression over the table's columns and ``reduce`` folds the
-    old rows of a touched month together with the incoming ones. The touched months are
+    old rows of a touched month together with the incoming ones; without it, the incoming rows
+    take the old ones' place. The touched months are
     listed first (one row per month, a few dozen at most); only their partitions are read
     (a literal partition filter, pruned at planning), reduced with the incoming rows,
     written to a fresh folder, and re-pointed one by one. A merge that fails before the
@@ -69,8 +73,9 @@ def merge_by_month(
     touched: list[str] = []
     if exists:
         touched = sorted(r[0] or "unknown" for r in months.distinct().collect())
-        current = read_table(spark, name).where(F.col("month").isin(touched)).drop("month")
-        rows = reduce(current.unionByName(incoming))
+        if reduce:
+            current = read_table(spark, name).where(F.col("month").isin(touched)).drop("month")
+            rows = reduce(current.unionByName(incoming))
     merged = rows.withColumn("month", month)
     folder = version_folder(path)
     # Rebalance by month: adaptive execution coalesces small months into one task each and
@@ -145,3 +150,28 @@ def latest_revision_rows(spark: SparkSession, published: Published) -> DataFrame
 def unkeyed_report_rows(spark: SparkSession, ctx: RunContext) -> DataFrame:
     """The reports set aside by the merge for lacking a code or a valid date."""
     return read_table(spark, ctx.layout.table_name("silver", Q_UNKEYED)).drop("month")
+
+
+def record_revisions(spark: SparkSession, batch: DataFrame, ctx: RunContext) -> Published:
+    """Add a batch of reports to the history of readings, ``s_report_history``.
+
+    A late report can split a stored version in two, even one that later reports only confirmed, so
+    every report is kept in ``s_report_readings`` beside the history. Only the months that the batch
+    touches are merged there, and only their versions are worked out again. Loading batches in
+    another order or split, or some of them twice, gives the same history; a load that stopped
+    partway is completed by loading its batch again.
+    """
+    ensure_layer(spark, ctx, "silver")
+    month = F.date_format("date", "yyyy-MM")
+    incoming = revisions.reported_readings(batch)
+    months = batch.select(F.date_format(parse_date("date"), "yyyy-MM").alias("month"), "iso_code").where("month is not null and iso_code is not null").select("month")
+    name, path = ctx.layout.table_name("silver", S_REPORTED), ctx.layout.table_path("silver", S_REPORTED)
+    merged = merge_by_month(spark, name, path, incoming, months, month, DataFrame.distinct, "iso_code")
+    touched = spark.read.schema(incoming.schema).parquet(merged)
+    name, path = ctx.layout.table_name("silver", S_HISTORY), ctx.layout.table_path("silver", S_HISTORY)
+    return Published(name, merge_by_month(spark, name, path, revisions.reading_versions(touched), months, month, None, "iso_code"))
+
+
+def revision_history_rows(spark: SparkSession, published: Published) -> DataFrame:
+    """The history's rows, without its partition column."""
+    return read_table(spark, published.name).drop("month")

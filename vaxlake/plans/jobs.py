@@ -16,7 +16,7 @@ from vaxlake.functions.dates import parse_date
 from vaxlake.functions.lists import clean_list, list_size, split_list
 from vaxlake.functions.predicates import eligible, has_value, outside_prefix
 from vaxlake.functions.stamps import stamp
-from vaxlake.operators import approx, feed, quality, series
+from vaxlake.operators import approx, coverage, feed, quality, series
 from vaxlake.operators.enrich import left_enrich
 from vaxlake.operators.flatten import expand_struct, explode_records, silver_readings, spread
 from vaxlake.operators.ranking import global_top_k, number_within_large_groups, top_n_per_group, total_sort
@@ -24,7 +24,7 @@ from vaxlake.plans import leaderboards as lb
 from vaxlake.plans import layers
 from vaxlake.plans.feed_jobs import latest_revision_rows, quarantine_reports, upsert_latest_revisions
 from vaxlake.sources.catalog import create_database, database_locations, publish_table, read_table, run_sql
-from vaxlake.sources.tables import LOCATIONS, REPORTS, VACCINATIONS, read_input
+from vaxlake.sources.tables import LOCATIONS, POPULATIONS, REPORTS, VACCINATIONS, read_input
 from vaxlake.workspace import fresh_context
 
 READING_COLUMNS = ["country", "iso_code", "date", TOTAL]
@@ -342,8 +342,43 @@ def coverage_plateau_fit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return series.plateau_fit(_readings(spark, base_dir, "date", TOTAL))
 
 
+def implausible_total_screen_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings whose total is implausibly high for the location's own curve."""
+    return coverage.implausible_totals(_readings(spark, base_dir, "date", TOTAL))
+
+
+# ---------------------------------------------------------------- coverage
+
+def world_total_by_day_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every day, all countries' latest known totals added up, and the doses added since the day before."""
+    return coverage.world_total_by_day(_readings(spark, base_dir, "date", TOTAL))
+
+
+def coverage_milestones_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each country had fully vaccinated 10, 40 and 70 percent of its inhabitants."""
+    return coverage.coverage_milestones(_readings(spark, base_dir, "date", "people_fully_vaccinated"), read_input(spark, base_dir, POPULATIONS))
+
+
+def booster_uptake_leaderboard_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten countries per month with the most booster doses per 100 inhabitants."""
+    boosters = _readings(spark, base_dir, "date", "total_boosters").where("total_boosters is not null")
+    uptake = coverage.with_uptake(boosters, read_input(spark, base_dir, POPULATIONS), "total_boosters", "boosters_per_hundred")
+    return lb.monthly_leaderboard(uptake, measure="boosters_per_hundred")
+
+
+def gold_country_month_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the monthly levels, doses and reporting days of every country as a gold table and read it back."""
+    readings = _readings(spark, base_dir, "date", *coverage.LEVELS, coverage.PER_HUNDRED)
+    return layers.country_month_gold(spark, readings, fresh_context(spark, "country-month"))
+
+
 # ---------------------------------------------------------------- dimension and series checks
 
+def missing_code_resolution_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The location code for every country name that series documents or reports give without one."""
+    return quality.resolve_missing_codes(read_input(spark, base_dir, VACCINATIONS), read_input(spark, base_dir, REPORTS), _locations(spark, base_dir))
+
+
 def dimension_key_conflicts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Codes the dimension lists more than once, and whether their vaccine lists disagree."""
     return quality.dimension_key_conflicts(_locations(spark, base_dir))

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vaxlake.config import RunContext
 from vaxlake.functions.dates import parse_date
@@ -25,15 +26,22 @@ from vaxlake.operators.quality import (
     series_schema_problems,
     tag_readings,
 )
+from vaxlake.operators.coverage import country_months
 from vaxlake.plans.leaderboards import yearly_leaderboard
-from vaxlake.sources.catalog import create_database, publish_table, read_table
+from vaxlake.sources.catalog import create_database, publish_table, read_table, register, table_folder
 from vaxlake.sources.files import read_delimited, read_json_documents
+from vaxlake.sources.schemas import inferred, typed_like, widened
+from vaxlake.streaming.schemas import SERIES_SCHEMA
 
 B_LOCATION = "b_location"
 B_VACCINATIONS = "b_vaccinations"
 S_LOCATION = "s_location"
 S_VACCINATIONS = "s_vaccinations"
 G_VACCINATIONS = "g_vaccinations"
+G_COUNTRY_MONTH = "g_country_month"
+
+# What every series has, even if a delivery holds nothing but NULL there.
+REQUIRED_SERIES = "country string, iso_code string, data array<struct<date string, total_vaccinations bigint>>"
 
 
 @dataclass
@@ -154,8 +162,55 @@ def silver_series(spark: SparkSession, ctx: RunContext, bronze: DataFrame | None
     return _publish(stamp(silver_series_rows(bronze), "updated_at", ctx.run_ts), ctx, "silver", S_VACCINATIONS)
 
 
+# ---------------------------------------------------------------- series that come in several deliveries
+
+def _append(spark: SparkSession, df: DataFrame, ctx: RunContext, layer: str, table: str, stamped: str) -> Published:
+    """Add rows to a published table, which gains the columns and nested fields that it lacks.
+
+    Rows of this run, told by their stamp, are not added twice.
+    """
+    name = ctx.layout.table_name(layer, table)
+    if not spark.catalog.tableExists(name):
+        return _publish(df, ctx, layer, table)
+    folder, known = table_folder(spark, name), read_table(spark, name)
+    if not known.where(F.col(stamped) == F.lit(ctx.run_ts)).limit(1).count():
+        df.write.mode("append").parquet(folder)
+        schema = widened(known.schema, df.schema)
+        if schema != known.schema:
+            register(spark, name, folder, schema=schema)
+        spark.catalog.refreshTable(name)
+    return Published(name, folder)
+
+
+def append_series_from_json(spark: SparkSession, json_path: str, ctx: RunContext) -> Published:
+    """Load one more delivery of series documents into ``b_vaccinations`` and ``s_vaccinations``.
+
+    Only the delivery is read. A reading field that the tables lack becomes a field of both, NULL in
+    earlier rows; one that the delivery lacks is NULL in its rows. Fields keep the types they had
+    first, and documented ones have their documented types. A load that stopped between the
+    tables is completed by running it again with the same ``ctx``.
+    """
+    ensure_layer(spark, ctx, "bronze")
+    ensure_layer(spark, ctx, "silver")
+    name = ctx.layout.table_name("bronze", B_VACCINATIONS)
+    schema = widened(typed_like(inferred(spark, json_path), StructType.fromDDL(SERIES_SCHEMA)), StructType.fromDDL(REQUIRED_SERIES))
+    if spark.catalog.tableExists(name):
+        schema = widened(read_table(spark, name).drop("ingest_dt").schema, schema)
+    docs = read_json_documents(spark, json_path, schema=schema)
+    docs = docs.select(*document_columns(docs, "data"), "data")
+    _append(spark, stamp(docs, "ingest_dt", ctx.run_ts), ctx, "bronze", B_VACCINATIONS, "ingest_dt")
+    loaded = read_table(spark, name).where(F.col("ingest_dt") == F.lit(ctx.run_ts))
+    return _append(spark, stamp(silver_series_rows(spread(loaded)), "updated_at", ctx.run_ts), ctx, "silver", S_VACCINATIONS, "updated_at")
+
+
 # ---------------------------------------------------------------- gold
 
+def country_month_gold(spark: SparkSession, readings: DataFrame, ctx: RunContext) -> DataFrame:
+    """Publish each country's monthly levels, doses and reporting days as ``g_country_month``; read it back."""
+    ensure_layer(spark, ctx, "gold")
+    return _publish(country_months(readings, ctx.rollup_prefix), ctx, "gold", G_COUNTRY_MONTH).table(spark)
+
+
 def gold_rows(s_vaccinations: DataFrame, s_location: DataFrame, ctx: RunContext) -> DataFrame:
     board = yearly_leaderboard(s_vaccinations, s_location, ctx.rollup_prefix, ctx.top_n)
     return stamp(board, "updated_at", ctx.run_ts)

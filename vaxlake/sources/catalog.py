@@ -9,7 +9,8 @@ table. ``publish_table`` instead writes every version into a fresh folder under
 table's path and only then points the name at it: a failed write leaves the previous
 version registered and readable. The swap (two renames) is not atomic for
 concurrent readers, so one writer per table is assumed. Superseded version folders
-are left in place for the owner of the storage to expire.
+stay in place until ``remove_superseded`` deletes them, which it does only for versions
+that the same run published; older ones are left for the owner of the storage to expire.
 
 With ``fmt="delta"`` (when Delta Lake is installed) the write goes straight to Delta,
 whose transaction log already makes the overwrite atomic.
@@ -17,6 +18,7 @@ whose transaction log already makes the overwrite atomic.
 
 from __future__ import annotations
 
+import re
 import uuid
 from datetime import datetime, timezone
 
@@ -25,6 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+#: The version folders that this run has published, by table name.
+_published: dict[str, set[str]] = {}
+
+
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Create database ``name`` at ``location`` unless it exists; an existing one keeps its location."""
     spark.sql(
@@ -65,10 +71,44 @@ def publish_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") ->
         return path
     folder = version_folder(path)
     df.write.format(fmt).mode("errorifexists").save(folder)
+    _published.setdefault(name, set()).add(folder)
     register(spark, name, folder, fmt)
     return folder
 
 
+def table_folder(spark: SparkSession, name: str) -> str:
+    """The folder that table ``name`` points to."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+
+
+def _plain(folder: str) -> str:
+    """A folder's path in one spelling: local paths may come with or without ``file:``."""
+    return re.sub(r"^file:/*(?=/)", "", folder).rstrip("/")
+
+
+def remove_superseded(spark: SparkSession, name: str) -> list[str]:
+    """Delete the stored versions of table ``name`` that this run published and later replaced.
+
+    The current version, other tables' folders and anything that this run didn't write stay. A
+    version that another table of the database points to stays too.
+    Returns the folders deleted: none if the table was published once, or on a second call.
+    """
+    database = name.rpartition(".")[0] or spark.catalog.currentDatabase()
+    shown = spark.sql(f"SHOW TABLE EXTENDED IN {database} LIKE '*'").where("not isTemporary")
+    used = {_plain(r["place"]) for r in shown.select(F.regexp_extract("information", r"(?m)^Location: (.*)$", 1).alias("place")).collect()}
+    if _plain(table_folder(spark, name)) not in used:
+        raise RuntimeError(f"the catalog doesn't tell where the tables of {database} are stored")
+    gone = []
+    for folder in sorted(_published.get(name, ())):
+        if _plain(folder) in used:
+            continue
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _published[name].discard(folder)
+        gone.append(folder)
+    return gone
+
+
 def register(spark: SparkSession, name: str, folder: str, fmt: str = "parquet", schema: StructType | None = None) -> None:
     """Point table ``name`` at ``folder``, with the schema of its files unless one is given.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 LOCATIONS = "locations"
 VACCINATIONS = "vaccinations"
 REPORTS = "vaccination_reports"
+POPULATIONS = "populations"
 
 
 def input_path(base_dir: str, name: str) -> str:

@@ -6,33 +6,32 @@ files it has processed, so a restart skips them and misses none; each writes thr
 the Parquet file sink, which commits a batch only when all its files are written. A
 malformed file fails its batch (``FAILFAST``) before anything is committed.
 
-Fields that a later file brings are kept: each run first infers the schema of the files that are
-there and adds what the known schema lacks. Earlier rows read as NULL in such fields.
+Fields that a later file brings are kept: each run first infers the schema of the new files and
+adds what the known schema lacks. Earlier rows read as NULL in such fields. Where the bronze table
+is in the catalog, its schema is the known one and only files that came since its latest load
+are read for this; files must carry the time of their arrival.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType, TimestampType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from vaxlake.config import run_timestamp
 from vaxlake.operators.flatten import silver_readings
 from vaxlake.sources.catalog import register
+from vaxlake.sources.schemas import inferred, widened
 from vaxlake.streaming.schemas import SERIES_SCHEMA
 
-def widened(known: DataType, found: DataType) -> DataType:
-    """``known`` with the fields, at any depth, that only ``found`` has; known fields keep their types."""
-    if isinstance(known, ArrayType) and isinstance(found, ArrayType):
-        return ArrayType(widened(known.elementType, found.elementType), known.containsNull)
-    if not (isinstance(known, StructType) and isinstance(found, StructType)):
-        return known
-    other = {f.name: f for f in found.fields}
-    fields = [StructField(f.name, widened(f.dataType, other[f.name].dataType) if f.name in other else f.dataType) for f in known.fields]
-    names = set(known.names)
-    return StructType(fields + [f for f in found.fields if f.name not in names])
+
+def files_since(spark: SparkSession, table: str) -> dict[str, str]:
+    """A reader option that skips files older than the table's latest load, which has seen them."""
+    last = spark.table(table).agg(F.date_format(F.to_utc_timestamp(F.max("ingest_dt"), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss")).first()[0]
+    return {"modifiedAfter": last, "timeZone": "UTC"} if last else {}
 
 
 def run_series_ingest(
@@ -51,7 +50,15 @@ def run_series_ingest(
     """
     ts = F.lit(run_ts or run_timestamp()).cast("timestamp")
     options = {"multiLine": "true", "mode": "FAILFAST"}
-    known = widened(StructType.fromDDL(schema), spark.read.options(**options).json(source_dir).schema)
+    known, new = StructType.fromDDL(schema), {}
+    if tables and spark.catalog.tableExists(tables[0]):
+        stored = spark.table(tables[0]).schema
+        known, new = widened(StructType([f for f in stored.fields if f.name != "ingest_dt"]), known), files_since(spark, tables[0])
+    try:
+        known = widened(known, inferred(spark, source_dir, **new))
+    except AnalysisException as e:
+        if not new or e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     raw = spark.readStream.schema(known).options(**options).json(source_dir)
     to_bronze = (
         raw.withColumn("ingest_dt", ts)
