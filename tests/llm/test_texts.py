@@ -227,7 +227,8 @@ def test_toxicity_catches_unseen_spellings(spark, empty):
         if i % 4 == 0:
             own[:3] = rng.choices(["zgrubby", "wikkedly", "zgrubbies"], k=3)
         rows.append((i, " ".join(own), int(i % 4 == 0)))
-    model = toxicity.train(spark.createDataFrame(rows + [(900, None, 0), (901, "x", None)], "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows + [(900, None, 0), (901, "x", None), (None, "y", 1)], "doc_id long, text string, toxic int")
+    model = toxicity.train(labelled.drop("text"), labelled.drop("toxic"))
     rude = " ".join(rng.choices(words, k=40) + ["zgrubbyy", "zzgrubby", "wikkedlyy"])
     got = {r["doc_id"]: r["score"] for r in toxicity.score(frame(spark, [(1, rude), (2, " ".join(rng.choices(words, k=40))), (3, None), (4, "")]), model).collect()}
     assert got[1] > 0.5 > got[2] and got[3] == got[4] and 0 <= got[3] <= 1
@@ -278,3 +279,29 @@ def test_reworded_notices_without_their_rarest_word(spark):
     rows.append((5, "This Source Code Form is subject to the terms of the Mozilla Public Terms, v. 2.0."))
     got = sorted((r["doc_id"], r["license"], r["start"], r["end"], round(12 * r["coverage"])) for r in license_notices.find_notices(frame(spark, rows)).collect())
     assert got == [(i, "GPL-3.0", at, at + 11, n) for i, at, n in [(1, 0, 11), (1, 42, 11), (2, 0, 12), (2, 12, 11), (3, 0, 11), (3, 12, 12), (3, 24, 11), (4, 30, 11)]] + [(5, "MPL-2.0", 0, 15, round(12 * 15 / 16))]
+
+
+def test_toxicity_without_labels(spark, empty):
+    none = spark.createDataFrame([], "doc_id long, toxic int")
+    model = toxicity.train(none, empty)
+    assert {r["score"] for r in toxicity.score(frame(spark, [(1, "any text"), (2, None)]), model).collect()} == {0.5}
+
+
+def test_toxicity_finds_held_out_documents(spark, data_root):
+    """On the given labels, a fifth of them held out: most toxic texts are found and few others."""
+    from vaxlake.llm.queries import toxic_scores
+
+    base = f"{data_root}/sf0.1"
+    scored = toxic_scores(spark, base).where("held_out").join(spark.read.parquet(f"{base}/labels.parquet"), "doc_id").where("toxic is not null")
+    found = {r["toxic"]: (r["found"], r["n"]) for r in scored.groupBy("toxic").agg(F.sum("predicted").alias("found"), F.count("*").alias("n")).collect()}
+    assert found[1][0] >= 0.75 * found[1][1] and found[0][0] <= 0.02 * found[0][1], found
+
+
+def test_packed_checksums(docs):
+    import os
+    import zlib
+
+    _, df = docs
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with_ids = sorted((r["doc_id"] or -1, r["piece"], r["length"], zlib.crc32(r["ids"])) for r in packing.pieces(df, path).collect())
+    assert with_ids == sorted((r["doc_id"] or -1, r["piece"], r["length"], r["ids_crc32"]) for r in packing.pieces(df, path, checksums=True).collect())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -49,13 +50,14 @@ class WordEncoder:
         return b"".join(out)
 
 
-def pieces(docs: DataFrame, tokenizer: str, *, key: str = "doc_id", text: str = "text", room: int = 2048, end_id: int = 0) -> DataFrame:
+def pieces(docs: DataFrame, tokenizer: str, *, key: str = "doc_id", text: str = "text", room: int = 2048, end_id: int = 0, checksums: bool = False) -> DataFrame:
     """Each document's ids and ``end_id``, cut into pieces of ``room`` ids only if there are more.
 
     One row ``(key, piece, start, length, ids)`` for each piece; ``ids`` are little-endian 32-bit
-    bytes. A null or empty text is ``end_id`` alone. Repeated rows give repeated pieces.
+    bytes. With ``checksums``, ``ids_crc32`` takes their place, and the ids never leave the worker.
+    A null or empty text is ``end_id`` alone. Repeated rows give repeated pieces.
     """
-    end = np.array([end_id], "<u4").tobytes()
+    end, column = np.array([end_id], "<u4").tobytes(), "ids_crc32" if checksums else "ids"
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
     def cut(batches):
@@ -64,21 +66,23 @@ def pieces(docs: DataFrame, tokenizer: str, *, key: str = "doc_id", text: str =
         for b in batches:
             for at in range(0, b.num_rows, 1000):
                 part = b.slice(at, 1000)
-                owner, number, ids = [], [], []
+                owner, number, size, ids = [], [], [], []
                 for i, t in enumerate(part.column("text").to_pylist()):
                     whole = _encoders[tokenizer].encode(t or "") + end
                     for n, start in enumerate(range(0, len(whole), 4 * room)):
                         owner.append(i)
                         number.append(n)
-                        ids.append(whole[start : start + 4 * room])
+                        part_ids = whole[start : start + 4 * room]
+                        size.append(len(part_ids) // 4)
+                        ids.append(crc32(part_ids) if checksums else part_ids)
                 number = np.array(number, np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("key").take(pa.array(owner)), pa.array(number), pa.array(number.astype(np.int64) * room), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
-                    ["key", "piece", "start", "length", "ids"],
+                    [part.column("key").take(pa.array(owner)), pa.array(number), pa.array(number.astype(np.int64) * room), pa.array(size, pa.int64()), pa.array(ids, pa.int64() if checksums else pa.binary())],
+                    ["key", "piece", "start", "length", column],
                 )
 
     kind = rows.schema["key"].dataType.simpleString()
-    return arrow_map(rows, cut, f"key {kind}, piece int, start long, length long, ids binary").withColumnRenamed("key", key)
+    return arrow_map(rows, cut, f"key {kind}, piece int, start long, length long, {column} {'long' if checksums else 'binary'}").withColumnRenamed("key", key)
 
 
 @dataclass

@@ -58,8 +58,7 @@ def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
     """All documents' token ids packed into sequences of 2048, with a checksum of each piece's ids."""
-    pieces = packing.pieces(read_input(spark, base_dir, "documents"), tokenizer_file(tokenizers, "word_bpe_49k.json"))
-    small = stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
+    small = stored(packing.pieces(read_input(spark, base_dir, "documents"), tokenizer_file(tokenizers, "word_bpe_49k.json"), checksums=True), "pieces")
     return packing.place(small, order=("doc_id", "piece", "ids_crc32")).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
@@ -67,7 +66,7 @@ def toxic_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's probability of being toxic; a fifth of the labels is held out of training."""
     docs = read_input(spark, base_dir, "documents").select("doc_id", "text")
     labels = read_input(spark, base_dir, "labels").where(~in_fold("doc_id", 0, 5)).select("doc_id", "toxic")
-    scored = toxicity.score(docs, toxicity.train(labels.join(docs, "doc_id")))
+    scored = toxicity.score(docs, toxicity.train(labels, docs))
     return scored.select("doc_id", in_fold("doc_id", 0, 5).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -3,6 +3,7 @@
 A text is the bag of the different 3- to 5-letter pieces of its words. Each piece has a small
 learned vector (pieces share a hashed table); the mean of a text's vectors goes into a linear
 softmax, and both are trained together. Unseen spellings share most pieces with the known ones.
+Pieces weigh in the mean by how much more often toxic texts hold them than others do.
 """
 
 from __future__ import annotations
@@ -11,16 +12,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaxlake.llm.frames import arrow_map
+from vaxlake.llm.frames import arrow_map, stored
 from vaxlake.llm.text import LOWER, SPACE, chunks, encoded
 
 BUCKETS = 1 << 16
 SIZES = (3, 4, 5)
-#: Neutral pieces added to each mean, so that a few pieces alone decide little.
+#: Neutral weight added to each mean, so that a few weakly telling pieces alone decide little.
 NEUTRAL = 100
+#: Standard errors by which a piece's share among toxic texts must differ from that among others.
+CHANCE = 4
 #: Lets small vectors decide, as telling pieces are few among many.
 SCALE = 100
 
@@ -53,21 +56,35 @@ def pieces(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Model:
-    """What scoring needs: as the softmax is linear in the mean, each piece's vector reduces to the
-    amount ``weights`` by which it moves the log-odds."""
+    """What scoring needs. As the softmax is linear in the mean, each piece's vector reduces to the
+    amount ``weights`` by which it moves the log-odds; ``telling`` is its share of the mean."""
 
     weights: np.ndarray
+    telling: np.ndarray
     bias: float
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         odds = np.full(len(texts), self.bias)
+        moves = self.weights * self.telling
         for a, b in chunks(texts):
             entry, owner = pieces(texts[a:b])
-            n = np.bincount(owner, minlength=b - a)
-            odds[a:b] += np.bincount(owner, self.weights[entry], minlength=b - a) / (n + NEUTRAL)
+            told = self.telling[entry] > 0
+            entry, owner = entry[told], owner[told]
+            odds[a:b] += np.bincount(owner, moves[entry], minlength=b - a) / (np.bincount(owner, self.telling[entry], minlength=b - a) + NEUTRAL)
         return 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
 
 
+def how_telling(toxic: np.ndarray, other: np.ndarray, n_toxic: int, n_other: int) -> np.ndarray:
+    """A weight for each piece, from how many texts of each class hold it.
+
+    It is the difference of the two shares in standard errors, less ``CHANCE``, which few pieces
+    reach by chance. All others count nothing, so a few telling words decide in a long text too.
+    """
+    share = (toxic + other) / max(n_toxic + n_other, 1)
+    error = np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / max(n_toxic, 1) + 1 / max(n_other, 1)))
+    return np.maximum(np.abs(toxic / max(n_toxic, 1) - other / max(n_other, 1)) / error - CHANCE, 0)
+
+
 def fit(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, odds: float, *, width: int = 8, epochs: int = 12, decay: float = 0.02, seed: int = 0) -> Model:
     """Train piece vectors and softmax together with Adam.
 
@@ -76,7 +93,7 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, odds: floa
     bias, so a text without telling pieces is left at these odds.
     """
     if not len(bags) or toxic.all() or not toxic.any():
-        return Model(np.zeros(BUCKETS), float(np.log(max(odds, 1e-6))))
+        return Model(np.zeros(BUCKETS), np.zeros(BUCKETS), float(np.log(max(odds, 1e-6))))
     rng = np.random.default_rng(seed)
     table = rng.normal(0, 0.1, (BUCKETS, width)).astype(np.float32)
     soft = rng.normal(0, 0.5, (width, 2)).astype(np.float32)
@@ -109,34 +126,47 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, odds: floa
                 value *= np.float32(1 - rate * decay)
                 value -= (rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
     way = soft[:, 1] - soft[:, 0]
-    return Model((SCALE * table @ way).astype(np.float64), float(np.log(odds)))
+    return Model((SCALE * table @ way).astype(np.float64), np.ones(BUCKETS), float(np.log(odds)))
 
 
-def train(labelled: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "toxic", per_class: int = 2000) -> Model:
-    """Fit on at most ``per_class`` texts of each class, chosen by a hash of their ids.
+def train(labels: DataFrame, docs: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "toxic", per_class: int = 2000) -> Model:
+    """Fit on the texts of at most ``per_class`` labelled ids of each class, chosen by a hash of the id.
 
-    Rows without a label are left out, null texts count as empty. Only hashed piece counts
-    reach the driver, at most one entry for each table entry and text.
+    The choice needs ids and labels alone; only the chosen texts are fetched. Rows without an id or
+    label, and labels without a text's row, are left out; null texts count as empty, and of several
+    texts with one id the first in order counts. The driver gets two counts for each table entry
+    and, for each text, the numbers of its telling pieces.
     """
-    rows = labelled.where(F.col(label).isNotNull()).select(F.col(key).alias("key"), (F.col(label) != 0).alias("toxic"), F.col(text).alias("text"))
-    counts = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    first = Window.partitionBy("toxic").orderBy(F.xxhash64("key"), "key")
-    sample = rows.withColumn("n", F.row_number().over(first)).where(F.col("n") <= per_class)
+    known = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"))
+    ids = labels.where(F.col(label).isNotNull()).select(F.col(key).alias("key"), (F.col(label) != 0).alias("toxic")).distinct().join(known, "key", "left_semi")
+    ids = stored(ids, "labels")
+    counts = {r["toxic"]: r["count"] for r in ids.groupBy("toxic").count().collect()}
+    first = [ids.where(F.col("toxic") == c).orderBy(F.xxhash64("key"), "key").limit(per_class) for c in (True, False)]
+    chosen = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).join(F.broadcast(first[0].union(first[1])), "key")
 
     def bags(batches):
         for b in batches:
-            texts = encoded(b.column("text"))
-            entries, shares = [], []
-            for t in texts:
-                entry = pieces([t])[0]
-                entries.append(entry.astype(np.int32).tobytes())
-                shares.append(np.full(len(entry), 1 / (len(entry) + NEUTRAL), np.float32).tobytes())
-            yield pa.RecordBatch.from_arrays([b.column("key").cast(pa.string()), b.column("toxic"), pa.array(entries, pa.binary()), pa.array(shares, pa.binary())], ["key", "toxic", "entries", "shares"])
-
-    got = arrow_map(sample.select("key", "toxic", "text"), bags, "key string, toxic boolean, entries binary, shares binary").collect()
-    got.sort(key=lambda r: (r["key"] or "", bytes(r["entries"])))
+            entries = [pieces([t])[0].astype(np.int32) for t in encoded(b.column("text"))]
+            yield pa.RecordBatch.from_arrays([b.column("key").cast(pa.string()), b.column("toxic"), pa.array(entries, pa.list_(pa.int32()))], ["key", "toxic", "entries"])
+
+    sample = stored(arrow_map(chosen.groupBy("key", "toxic").agg(F.min("text").alias("text")), bags, "key string, toxic boolean, entries array<int>"), "labelled-pieces")
+    found = np.zeros((2, BUCKETS))
+    for r in sample.select("toxic", F.explode("entries").alias("entry")).groupBy("toxic", "entry").count().collect():
+        found[int(r["toxic"]), r["entry"]] = r["count"]
+    taken = {c: min(counts.get(c, 0), per_class) for c in (True, False)}
+    telling = how_telling(found[1], found[0], taken[True], taken[False])
+
+    def told(batches):
+        for b in batches:
+            entries = [np.array([e for e in own if telling[e]], np.int32) for own in b.column("entries").to_pylist()]
+            yield pa.RecordBatch.from_arrays([b.column("key"), b.column("toxic"), pa.array(entries, pa.list_(pa.int32()))], ["key", "toxic", "entries"])
+
+    rows = arrow_map(sample, told, "key string, toxic boolean, entries array<int>").collect()
+    rows.sort(key=lambda r: (r["key"], r["toxic"]))
+    shares = [(e := np.array(r["entries"], np.int64), (telling[e] / (telling[e].sum() + NEUTRAL)).astype(np.float32)) for r in rows]
     odds = (counts.get(True, 0) + 0.5) / (counts.get(False, 0) + 0.5)
-    return fit([(np.frombuffer(r["entries"], np.int32).astype(np.int64), np.frombuffer(r["shares"], np.float32)) for r in got], np.array([r["toxic"] for r in got], bool), odds)
+    model = fit(shares, np.array([r["toxic"] for r in rows], bool), odds)
+    return Model(model.weights, telling, model.bias)
 
 
 def score(docs: DataFrame, model: Model, *, text: str = "text", name: str = "score") -> DataFrame:
