@@ -18,8 +18,7 @@ from vaxlake.sources.tables import read_input
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that a classifier trained on all labels doesn't find toxic."""
-    texts = read_input(spark, base_dir, "documents").select("doc_id", "text")
-    model = toxicity.train(read_input(spark, base_dir, "labels").select("doc_id", "toxic").join(texts, "doc_id"))
+    model = toxicity.train(read_input(spark, base_dir, "labels"), read_input(spark, base_dir, "documents"))
     return toxicity.score(docs, model, name="_toxic").where("_toxic < 0.5").drop("_toxic").withColumn("_row", F.monotonically_increasing_id())
 
 
