@@ -111,3 +111,26 @@ def implausible_totals(readings: DataFrame, reach: int = 7, factor: float = 2.0,
     margin = F.greatest(F.lit(factor) * F.col("spread"), F.lit(floor) * F.col("level"))
     expected = (F.coalesce("before", "after") + F.coalesce("after", "before")) / 2
     return judged.where(F.col(TOTAL) - F.col("level") > margin).select("iso_code", "date", TOTAL, expected.alias("expected_total"), "confirmed")
+
+
+def completion_lag(readings: DataFrame, prefix: str = ROLLUP_PREFIX) -> DataFrame:
+    """How many days full vaccination runs behind first doses, at each new height of ``people_fully_vaccinated``.
+
+    ``first_doses_on`` is the first date on which at least as many people had a first dose; NULL if there
+    is none. It is found by one pass down a code's values, both kinds together: the earliest date
+    among all first-dose values met so far.
+    """
+    first, full = "people_vaccinated", "people_fully_vaccinated"
+    rows = readings.where(outside_prefix("iso_code", prefix) & F.col("date").isNotNull())
+    days = rows.groupBy("iso_code", "date").agg(F.max(first).alias(first), F.max(full).alias(full))
+    earlier = Window.partitionBy("iso_code").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    record = F.col(full) > F.greatest(F.coalesce(F.max(full).over(earlier), F.lit(0)), F.lit(0))
+    nothing = F.lit(None).cast("date")
+    values = F.array(
+        F.struct(F.col(first).alias("people"), F.col("date").alias("seen"), nothing.alias("date")),
+        F.struct(F.when(record, F.col(full)).alias("people"), nothing.alias("seen"), F.col("date").alias("date")),
+    )
+    down = Window.partitionBy("iso_code").orderBy(F.col("people").desc())
+    met = days.select("iso_code", values.alias("values")).select("iso_code", F.inline("values")).where("people is not null")
+    found = met.withColumn("first_doses_on", F.min("seen").over(down)).where("date is not null")
+    return found.select("iso_code", "date", F.col("people").alias(full), "first_doses_on", F.datediff("date", "first_doses_on").alias("lag_days"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaxlake.functions.dates import epoch_seconds, parse_date, utc_midnight_seconds
+from vaxlake.operators.revisions import MEASURES
 
 REPORT_COLUMNS = (
     "report_id",
@@ -142,3 +143,16 @@ def latest_revisions(reports: DataFrame, columns: tuple[str, ...] = LATEST_COLUM
         F.col("iso_code").isNotNull() & F.col("date").isNotNull()
     )
     return pick_latest(keyed, columns)
+
+
+def documents_from_reports(latest: DataFrame) -> DataFrame:
+    """The latest revisions as series documents: one per code, its readings in order of date.
+
+    ``country`` is the spelling that most of the code's rows carry, the first in code-point order
+    among equals. A document holds at most one reading per calendar day.
+    """
+    spelt = latest.groupBy("iso_code", "country").agg(F.count(F.lit(1)).alias("n")).groupBy("iso_code")
+    names = spelt.agg(F.min(F.struct((-F.col("n")).alias("less"), "country"))["country"].alias("country"))
+    reading = F.struct(F.date_format("date", "yyyy-MM-dd").alias("date"), *MEASURES)
+    series = latest.groupBy("iso_code").agg(F.array_sort(F.collect_list(reading)).alias("data"))
+    return series.join(names, "iso_code").select("country", "iso_code", "data")

@@ -20,12 +20,14 @@ from vaxlake.operators import approx, coverage, feed, quality, series
 from vaxlake.operators.enrich import left_enrich
 from vaxlake.operators.flatten import expand_struct, explode_records, silver_readings, spread
 from vaxlake.operators.ranking import global_top_k, number_within_large_groups, top_n_per_group, total_sort
+from vaxlake.operators.revisions import MEASURES
 from vaxlake.plans import leaderboards as lb
 from vaxlake.plans import layers
 from vaxlake.plans.feed_jobs import latest_revision_rows, quarantine_reports, upsert_latest_revisions
 from vaxlake.sources.catalog import create_database, database_locations, publish_table, read_table, run_sql
+from vaxlake.sources.files import read_json_documents, write_json_documents
 from vaxlake.sources.tables import LOCATIONS, POPULATIONS, REPORTS, VACCINATIONS, read_input
-from vaxlake.workspace import fresh_context
+from vaxlake.workspace import fresh_context, fresh_folder
 
 READING_COLUMNS = ["country", "iso_code", "date", TOTAL]
 
@@ -372,6 +374,17 @@ def gold_country_month_metrics_job(spark: SparkSession, base_dir: str) -> DataFr
     return layers.country_month_gold(spark, readings, fresh_context(spark, "country-month"))
 
 
+def course_completion_lag_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many days full vaccination runs behind first doses in each country, over the campaign."""
+    return coverage.completion_lag(_readings(spark, base_dir, "date", "people_vaccinated", "people_fully_vaccinated"))
+
+
+def complete_readings_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the readings of both sources as one silver table, the series' values first, and read it back."""
+    readings = _readings(spark, base_dir, "date", *coverage.LEVELS)
+    return layers.complete_readings(spark, readings, _reports(spark, base_dir), fresh_context(spark, "complete-readings"))
+
+
 # ---------------------------------------------------------------- dimension and series checks
 
 def missing_code_resolution_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -455,6 +468,19 @@ def reports_yearly_leaderboard_job(spark: SparkSession, base_dir: str) -> DataFr
     return lb.yearly_leaderboard(latest, _s_location(spark, base_dir))
 
 
+def leaderboard_restatement_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each month's top ten as first published, a week after its end, and as late reports have changed it."""
+    return lb.leaderboard_restatement(_reports(spark, base_dir))
+
+
+def series_documents_from_reports_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the feed's latest revisions as multi-line JSON series documents and list the files' content flat."""
+    latest = feed.latest_revisions(_reports(spark, base_dir), ("country", *MEASURES))
+    docs = feed.documents_from_reports(latest)
+    folder = write_json_documents(docs, fresh_folder(spark, "series-from-reports"))
+    return layers.documents_flat(read_json_documents(spark, folder, schema=docs.schema))
+
+
 # ---------------------------------------------------------------- layers and tables
 
 def create_layer_databases_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vaxlake.config import RunContext
+from vaxlake.config import TOTAL, RunContext
 from vaxlake.functions.dates import parse_date
 from vaxlake.functions.lists import list_size, split_list
 from vaxlake.functions.stamps import stamp
@@ -26,7 +26,8 @@ from vaxlake.operators.quality import (
     series_schema_problems,
     tag_readings,
 )
-from vaxlake.operators.coverage import country_months
+from vaxlake.operators.coverage import LEVELS, country_months
+from vaxlake.operators.feed import latest_revisions
 from vaxlake.plans.leaderboards import yearly_leaderboard
 from vaxlake.sources.catalog import create_database, publish_table, read_table, register, table_folder
 from vaxlake.sources.files import read_delimited, read_json_documents
@@ -37,6 +38,7 @@ B_LOCATION = "b_location"
 B_VACCINATIONS = "b_vaccinations"
 S_LOCATION = "s_location"
 S_VACCINATIONS = "s_vaccinations"
+S_COMPLETE = "s_readings_complete"
 G_VACCINATIONS = "g_vaccinations"
 G_COUNTRY_MONTH = "g_country_month"
 
@@ -203,6 +205,26 @@ def append_series_from_json(spark: SparkSession, json_path: str, ctx: RunContext
     return _append(spark, stamp(silver_series_rows(spread(loaded)), "updated_at", ctx.run_ts), ctx, "silver", S_VACCINATIONS, "updated_at")
 
 
+# ---------------------------------------------------------------- both sources together
+
+def complete_readings(spark: SparkSession, readings: DataFrame, reports: DataFrame, ctx: RunContext) -> DataFrame:
+    """Publish one row per code and date found in the series or the report feed as ``s_readings_complete``; read it back.
+
+    Each measure is the series' greatest for that day, else the feed's latest; ``total_from`` says which
+    gave the total. Both sides are reduced to one row per code and day before they are joined.
+    """
+    ensure_layer(spark, ctx, "silver")
+    dated = readings.where("iso_code is not null and date is not null")
+    series = dated.groupBy("iso_code", "date").agg(F.struct(F.min("country").alias("country"), *[F.max(c).alias(c) for c in LEVELS]).alias("s"))
+    columns = ("country", *LEVELS)
+    feed = latest_revisions(reports, columns).select("iso_code", "date", F.struct(*columns).alias("f"))
+    source = F.when(F.col(f"s.{TOTAL}").isNotNull(), "series").when(F.col(f"f.{TOTAL}").isNotNull(), "feed")
+    both = series.join(feed, ["iso_code", "date"], "full_outer").select(
+        "iso_code", "date", *[F.coalesce(f"s.{c}", f"f.{c}").alias(c) for c in columns], source.alias("total_from")
+    )
+    return _publish(both, ctx, "silver", S_COMPLETE).table(spark)
+
+
 # ---------------------------------------------------------------- gold
 
 def country_month_gold(spark: SparkSession, readings: DataFrame, ctx: RunContext) -> DataFrame:

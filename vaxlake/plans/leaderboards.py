@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxlake.config import ROLLUP_PREFIX, TOP_N, TOTAL
-from vaxlake.functions.predicates import eligible
+from vaxlake.functions.dates import epoch_seconds, parse_date, utc_midnight_seconds
+from vaxlake.functions.predicates import eligible, outside_prefix
 from vaxlake.operators.aggregate import period_max
 from vaxlake.operators.enrich import left_enrich
 from vaxlake.operators.ranking import global_top_k, number_within, top_n_per_group
@@ -149,3 +150,25 @@ def yearly_leaderboard_variety_first(
     return number_within(members, ["year"], order, "rank_top").select(
         "rank_top", "year", "country", TOTAL, "vaccines"
     )
+
+
+# ---------------------------------------------------------------- restatements
+
+def leaderboard_restatement(reports: DataFrame, days: int = 7, prefix: str = ROLLUP_PREFIX, n: int = TOP_N) -> DataFrame:
+    """Each month's top ``n`` as first published and as it is now, by country.
+
+    The first edition knows the reports published up to ``days`` full days after the month's end (UTC), the
+    final one all. Both editions' latest revisions come from one aggregation of the feed. A country
+    that is in only one edition's top ``n`` has NULL in the other's columns.
+    """
+    keyed = reports.withColumn("date", parse_date("date")).where(outside_prefix("iso_code", prefix) & F.col("date").isNotNull())
+    closing = utc_midnight_seconds(F.date_add(F.last_day("date"), days + 1))
+    order, row = F.struct("reported_at", "report_id"), F.struct("country", TOTAL)
+    latest = keyed.groupBy("iso_code", "date").agg(
+        F.max_by(row, F.when(epoch_seconds("reported_at") < closing, order)).alias("first"), F.max_by(row, order).alias("final")
+    )
+    editions = F.array(*[F.struct(F.lit(e).alias("edition"), F.col(f"{e}.country").alias("country"), F.col(f"{e}.{TOTAL}").alias(TOTAL)) for e in ("first", "final")])
+    rows = latest.select("date", editions.alias("rows")).select("date", F.inline("rows")).where(F.col(TOTAL).isNotNull())
+    best = top_n_per_group(period_max(rows, ["edition", "country"]), ["edition", "year", "month"], [F.col(TOTAL).desc(), F.col("country").asc()], n, "rank")
+    shown = [F.max(F.when(F.col("edition") == e, F.col(c))).alias(f"{e}_{a}") for e in ("first", "final") for c, a in (("rank", "rank"), (TOTAL, "total"))]
+    return best.groupBy("year", "month", "country").agg(*shown)
