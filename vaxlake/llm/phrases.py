@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import re
 from hashlib import blake2b
-from itertools import repeat
+from itertools import groupby, repeat
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaxlake.llm import tries
@@ -30,6 +30,8 @@ BREAKS = ".,;:!?\n\v\f\r"
 KIND = np.zeros(256, np.uint8)
 KIND[[9, 32]] = 1
 KIND[list(BREAKS.encode())] = 2
+#: Phrases whose counts travel together.
+BLOCK = 4096
 TOKEN = re.compile(f"[^ \t{BREAKS}]+|[{BREAKS}]")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -166,28 +168,32 @@ def count_phrases(rows: DataFrame, phrases: DataFrame, most: int = 1_000_000) ->
     parts = []
     for shard in range(shards):
         own = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(shards)) == shard).toArrow()
-        parts.append(arrow_map(rows, counter(rows.sparkSession, own, shard == 0), "lang string, id long, n long"))
+        parts.append(count_by_trie(rows, own, shard == 0))
     found = parts[0]
     for part in parts[1:]:
         found = found.union(part)
-    total = stored(found.groupBy("lang", "id").agg(F.sum("n").alias("n")), "phrase-counts")
+    total = stored(found, "phrase-counts")
     exact = total.where("id is not null").select("id", F.col("n").alias("f")).join(phrases, "id").select("lang", "phrase", "f")
     return exact, total.where("id is null").select("lang", "n")
 
 
-def counter(spark: SparkSession, phrases: pa.Table, with_words: bool):
-    """A function for tasks that counts ``phrases`` (lang, phrase, id) in batches of texts by a shared trie."""
+def count_by_trie(rows: DataFrame, phrases: pa.Table, with_words: bool) -> DataFrame:
+    """``(id, n)`` for ``phrases`` (lang, phrase, id) by a shared trie and, ``with_words``, ``(lang, n)`` for all words.
+
+    Each task counts into one array, which it hands on in blocks; equal blocks of all tasks are then added up.
+    """
     texts = phrases["phrase"].to_pylist()
     words: dict[str, int] = {}
     numbers = np.fromiter((words.setdefault(w, len(words)) for t in texts for w in t.split(" ")), np.int64)
     size = np.array([t.count(" ") + 1 for t in texts], np.int64)
     trie = tries.build(numbers, size, phrases["lang"].to_pylist(), len(words) or 1)
-    shared = spark.sparkContext.broadcast((trie, words | dict.fromkeys(BREAKS, -2), phrases["id"].to_numpy()))
-    schema = pa.schema([("lang", pa.string()), ("id", pa.int64()), ("n", pa.int64())])
+    shared = rows.sparkSession.sparkContext.broadcast((trie, words | dict.fromkeys(BREAKS, -2), phrases["id"].to_numpy()))
+    arrays = pa.schema([("lang", pa.string()), ("block", pa.int64()), ("counts", pa.binary())])
+    sums = pa.schema([("lang", pa.string()), ("id", pa.int64()), ("n", pa.int64())])
 
     def counted(batches):
         trie, words, ids = shared.value
-        totals, every = np.zeros(len(ids), np.int64), {}
+        totals, every = np.zeros(-(-len(ids) // BLOCK) * BLOCK, np.int64), {}
         for b in batches:
             table = pa.Table.from_batches([b])
             for lang in b.column("lang").unique().to_pylist():
@@ -197,12 +203,25 @@ def counter(spark: SparkSession, phrases: pa.Table, with_words: bool):
                     numbers = np.fromiter(map(words.get, tokens, repeat(-1)), np.int64, len(tokens))
                     every[lang] = every.get(lang, 0) + int((numbers != -2).sum())
                     trie.count(numbers, lang, totals)
-        at = np.flatnonzero(totals)
-        yield batch(schema, pa.nulls(len(at), pa.string()), ids[at], totals[at])
+        blocks = totals.reshape(-1, BLOCK)
+        at = np.flatnonzero(blocks.any(1))
+        yield batch(arrays, pa.nulls(len(at), pa.string()), at, [blocks[i].tobytes() for i in at])
         if with_words:
-            yield batch(schema, list(every), pa.nulls(len(every), pa.int64()), list(every.values()))
-
-    return counted
+            yield batch(arrays, list(every), [-1] * len(every), [np.int64(n).tobytes() for n in every.values()])
+
+    def added(batches):
+        ids = shared.value[2]
+        parts = (row for b in batches for row in zip(*(b.column(c).to_pylist() for c in ("lang", "block", "counts"))))
+        for (lang, block), own in groupby(parts, key=lambda row: row[:2]):
+            total = sum((np.frombuffer(counts, np.int64) for _, _, counts in own), np.int64(0))
+            if lang is None:
+                at = np.flatnonzero(total)
+                yield batch(sums, pa.nulls(len(at), pa.string()), ids[block * BLOCK + at], total[at])
+            else:
+                yield batch(sums, [lang], [None], total)
+
+    found = arrow_map(rows, counted, "lang string, block long, counts binary").repartition("lang", "block").sortWithinPartitions("lang", "block")
+    return arrow_map(found, added, "lang string, id long, n long")
 
 
 def scored(exact: DataFrame) -> DataFrame:
