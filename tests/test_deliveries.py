@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vaxlake.config import Layout, RunContext
 from vaxlake.plans import layers
-from vaxlake.sources.catalog import create_database, publish_table, remove_superseded, table_folder
+from vaxlake.sources.catalog import create_database, publish_table, register, remove_superseded, table_folder, table_versions
 
 # Documents made up for the test: the second delivery has a new field, and a total that is a whole number.
 OLD = [
@@ -60,3 +60,42 @@ def test_superseded_versions_are_removed_once(spark, scratch):
     assert not os.path.exists(gone[0]) and os.path.exists(f"{scratch}/db/t/not-ours")
     assert remove_superseded(spark, "cat_gone.t") == []
     assert spark.table("cat_gone.t").count() == 3 and spark.table("cat_gone.other").count() == 9
+
+
+def test_rollback_restores_all_layers_or_none(spark, tmp_path):
+    layout = Layout.unique(str(tmp_path / "lake"))
+
+    def refresh(total: int) -> None:
+        """A whole refresh from files made up for the test."""
+        folder = tmp_path / f"raw{total}"
+        os.makedirs(folder / "series")
+        (folder / "places.csv").write_text("location,iso_code,vaccines,last_observation_date\nAland,AAA,x,2021-01-01\n")
+        docs = [{"country": "Aland", "iso_code": "AAA", "data": [{"date": "2021-01-01", "total_vaccinations": total}]}]
+        (folder / "series" / "a.json").write_text(json.dumps(docs))
+        layers.full_refresh(spark, str(folder / "places.csv"), str(folder / "series"), RunContext(layout=layout))
+
+    def state() -> tuple:
+        gold = spark.table(layout.table_name("gold", "g_vaccinations")).first()
+        stamps = [spark.table(layout.table_name(a, t)).first()[c] for a, t, c in (("bronze", "b_location", "ingest_dt"), ("bronze", "b_vaccinations", "ingest_dt"), ("silver", "s_location", "updated_at"), ("silver", "s_vaccinations", "updated_at"))]
+        return gold["total_vaccinations"], {gold["updated_at"], *stamps}
+
+    refresh(5)
+    first = state()
+    with pytest.raises(layers.NoEarlierVersion):
+        layers.roll_back(spark, layout)
+    assert state() == first and len(first[1]) == 1
+    refresh(6)
+    second = state()
+    # A rollback that stopped after one table is completed by the next one.
+    name = layout.table_name("silver", "s_location")
+    earlier = table_versions(spark, name)[1:]
+    register(spark, name, earlier[0].folder, versions=earlier)
+    layers.roll_back(spark, layout)
+    assert state() == first != second
+    refresh(7)
+    assert state()[0] == 7
+    layers.roll_back(spark, layout)
+    assert state() == first
+    with pytest.raises(layers.NoEarlierVersion):
+        layers.roll_back(spark, layout)
+    assert state() == first

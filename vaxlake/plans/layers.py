@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vaxlake.config import TOTAL, RunContext
+from vaxlake.config import TOTAL, Layout, RunContext
 from vaxlake.functions.dates import parse_date
 from vaxlake.functions.lists import list_size, split_list
 from vaxlake.functions.stamps import stamp
@@ -29,7 +30,7 @@ from vaxlake.operators.quality import (
 from vaxlake.operators.coverage import LEVELS, country_months
 from vaxlake.operators.feed import latest_revisions
 from vaxlake.plans.leaderboards import yearly_leaderboard
-from vaxlake.sources.catalog import create_database, publish_table, read_table, register, table_folder
+from vaxlake.sources.catalog import create_database, publish_table, read_table, register, table_folder, table_versions
 from vaxlake.sources.files import read_delimited, read_json_documents
 from vaxlake.sources.schemas import inferred, typed_like, widened
 from vaxlake.streaming.schemas import SERIES_SCHEMA
@@ -68,7 +69,7 @@ def _publish(df: DataFrame, ctx: RunContext, layer: str, table: str, count: bool
     if count:
         obs = Observation(f"{table}_rows")
         df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    folder = publish_table(df, ctx.layout.table_name(layer, table), ctx.layout.table_path(layer, table))
+    folder = publish_table(df, ctx.layout.table_name(layer, table), ctx.layout.table_path(layer, table), run=ctx.run_ts.isoformat())
     if count:
         rows = int(obs.get["rows"])
     return Published(ctx.layout.table_name(layer, table), folder, rows)
@@ -265,6 +266,31 @@ def full_refresh(
     return gold_published(spark, ctx)
 
 
+class NoEarlierVersion(RuntimeError):
+    """A rollback lacks a stored version to go back to."""
+
+
+def roll_back(spark: SparkSession, layout: Layout) -> None:
+    """Put the five layer tables back to what they were before the latest refresh.
+
+    Only names are pointed back at the versions still stored, so no raw files are needed. Every table is
+    looked at first: if one that the latest refresh replaced has no earlier version, or its files are
+    gone, nothing changes. A rollback that stopped partway is completed by running it again: it
+    only touches tables that still show the latest refresh. Another one after that goes back further.
+    """
+    layers = {"bronze": (B_LOCATION, B_VACCINATIONS), "silver": (S_LOCATION, S_VACCINATIONS), "gold": (G_VACCINATIONS,)}
+    versions = {name: table_versions(spark, name) for layer, tables in layers.items() for name in (layout.table_name(layer, t) for t in tables)}
+    latest = max(v[0].run for v in versions.values())
+    behind = {name: v[1:] for name, v in versions.items() if v[0].run == latest}
+    for name, earlier in behind.items():
+        try:
+            spark.read.parquet(earlier[0].folder)
+        except (IndexError, AnalysisException) as e:
+            raise NoEarlierVersion(f"{name} has no earlier version to go back to") from e
+    for name, earlier in behind.items():
+        register(spark, name, earlier[0].folder, versions=earlier)
+
+
 # ---------------------------------------------------------------- validated silver series
 
 Q_READINGS = "q_readings"

@@ -18,8 +18,10 @@ whose transaction log already makes the overwrite atomic.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,10 +60,31 @@ def version_folder(path: str) -> str:
     return f"{path.rstrip('/')}/v{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def publish_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> str:
+@dataclass
+class Version:
+    """A stored version of a table: its folder and the run that published it (empty if unknown)."""
+
+    folder: str
+    run: str = ""
+
+
+#: Table property that lists a table's current version and those before it, newest first.
+VERSIONS = "vaxlake.versions"
+#: How many versions it lists; a catalog may limit a property's length.
+KEPT_VERSIONS = 6
+
+
+def table_versions(spark: SparkSession, name: str) -> list[Version]:
+    """The current version of table ``name`` and the ones that it replaced, newest first."""
+    found = spark.sql(f"SHOW TBLPROPERTIES {name}").where(F.col("key") == VERSIONS).first()
+    return [Version(*v) for v in json.loads(found["value"])] if found else [Version(table_folder(spark, name))]
+
+
+def publish_table(df: DataFrame, name: str, path: str, fmt: str = "parquet", run: str = "") -> str:
     """Replace table ``name`` (rows and schema) with ``df``, stored under ``path``.
 
-    Returns the folder now holding the table's files. Never appends. If writing
+    Returns the folder now holding the table's files, which the catalog notes as published by
+    ``run``. Never appends. If writing
     ``df`` fails, the previously published version stays registered and readable.
     """
     spark = df.sparkSession
@@ -72,7 +95,8 @@ def publish_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") ->
     folder = version_folder(path)
     df.write.format(fmt).mode("errorifexists").save(folder)
     _published.setdefault(name, set()).add(folder)
-    register(spark, name, folder, fmt)
+    before = table_versions(spark, name) if spark.catalog.tableExists(name) else []
+    register(spark, name, folder, fmt, versions=[Version(folder, run), *before])
     return folder
 
 
@@ -90,8 +114,8 @@ def remove_superseded(spark: SparkSession, name: str) -> list[str]:
     """Delete the stored versions of table ``name`` that this run published and later replaced.
 
     The current version, other tables' folders and anything that this run didn't write stay. A
-    version that another table of the database points to stays too.
-    Returns the folders deleted: none if the table was published once, or on a second call.
+    version that another table of the database points to stays too. A table can't be rolled back to a
+    version that is gone. Returns the folders deleted: none if the table was published once, or on a second call.
     """
     database = name.rpartition(".")[0] or spark.catalog.currentDatabase()
     shown = spark.sql(f"SHOW TABLE EXTENDED IN {database} LIKE '*'").where("not isTemporary")
@@ -109,15 +133,20 @@ def remove_superseded(spark: SparkSession, name: str) -> list[str]:
     return gone
 
 
-def register(spark: SparkSession, name: str, folder: str, fmt: str = "parquet", schema: StructType | None = None) -> None:
+def register(spark: SparkSession, name: str, folder: str, fmt: str = "parquet", schema: StructType | None = None, versions: list[Version] | None = None) -> None:
     """Point table ``name`` at ``folder``, with the schema of its files unless one is given.
 
+    ``versions`` is noted for ``table_versions``.
+
     The new version is registered under a name of its own and then renamed; if that fails, the
     old version gets its name back.
     """
     mark = uuid.uuid4().hex[:8]
     new, old = f"{name}_new_{mark}", f"{name}_old_{mark}"
     spark.catalog.createTable(new, path=folder, source=fmt, schema=schema)
+    if versions:
+        noted = json.dumps([(v.folder, v.run) for v in versions[:KEPT_VERSIONS]]).replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {new} SET TBLPROPERTIES ('{VERSIONS}' = '{noted}')")
     exists = spark.catalog.tableExists(name)
     if exists:
         spark.sql(f"ALTER TABLE {name} RENAME TO {old}")
