@@ -6,7 +6,23 @@ import numpy as np
 
 from vaxlake.llm import vectors
 from vaxlake.llm.queries import SITE_RULES
-from vaxlake.llm.url_rules import PAGE_RULES, judge_urls
+from vaxlake.llm.url_rules import HOST_RULES, PAGE_RULES, judge_urls
+
+
+def test_advertising_hosts(spark):
+    expected = {
+        "http://best-casino.net/x": "casino",
+        "http://www.Free.BETS.info": "bets",
+        "http://casino/": "casino",
+        "http://alphabet.net/": None,
+        "http://betsy.net/casino/": None,
+        "http://news.net/bets": None,
+        "http://casino.net/login/": "casino",
+        "http://casino.example.org/": None,
+    }
+    got = judge_urls(spark.createDataFrame([(u, u) for u in expected], "page_id string, url string"), SITE_RULES + HOST_RULES + PAGE_RULES).collect()
+    assert {r["page_id"]: r["pattern"] for r in got if r["page_id"] != "http://casino.net/login/"} == {u: p for u, p in expected.items() if "login" not in u}
+    assert {r["page_id"]: r["verdict"] for r in got} == {u: "block" if p else "allow" for u, p in expected.items()}
 
 
 def test_urls(spark):

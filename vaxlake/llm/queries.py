@@ -40,8 +40,8 @@ SITE_RULES = (
 
 
 def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every page's URL allowed or blocked by site rules, else by rules for pages without prose."""
-    return url_rules.judge_urls(read_input(spark, base_dir, "pages"), SITE_RULES + url_rules.PAGE_RULES)
+    """Every page's URL allowed or blocked by site rules, else by rules for advertising sites and pages without prose."""
+    return url_rules.judge_urls(read_input(spark, base_dir, "pages"), SITE_RULES + url_rules.HOST_RULES + url_rules.PAGE_RULES)
 
 
 def document_tokens(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:

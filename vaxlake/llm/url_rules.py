@@ -1,6 +1,7 @@
 """Judging URLs by pattern rules, found through each rule's rarest literal token.
 
-A rule is a host with an optional path prefix, or a pattern with ``*`` wildcards. Most URLs
+A rule is a host with an optional path prefix, a word in a host's name, or a pattern with ``*``
+wildcards. Most URLs
 share no telling token with most rules, so each rule is filed under that one of its literal
 tokens that the fewest URLs hold; a URL's tokens fetch the rules filed under them, and only
 those run their regular expression.
@@ -22,15 +23,19 @@ TOKEN = "[a-z0-9]+"
 @dataclass(frozen=True)
 class Rule:
     """``site`` rules are ``host/path``: they fit the host and its subdomains if the path starts
-    with theirs, and the longest wins. Others are patterns over ``host/path?query``, in which
-    ``*`` stands for any text; they decide only where no site rule fits, ``block`` first."""
+    with theirs, and the longest wins. ``named`` rules are words that fit hosts with that word between
+    dots, hyphens or the like. Others are patterns over ``host/path?query``, in which ``*`` stands for any text.
+    Both decide only where no site rule fits, ``block`` first."""
 
     text: str
     verdict: str
     site: bool = False
+    named: bool = False
 
     @property
     def regex(self) -> str:
+        if self.named:
+            return rf"\A([^/]*[^a-z0-9/])?{re.escape(self.text)}(?![a-z0-9])"
         body = r"[\s\S]*".join(re.escape(p) for p in self.text.split("*"))
         return rf"\A([^/]*\.)?{body}" if self.site else body
 
@@ -38,7 +43,7 @@ class Rule:
     def tokens(self) -> list[str]:
         """Literal tokens that every URL the rule fits must hold whole: the last of a path prefix
         or next to a wildcard may go on in the URL, so they don't count."""
-        text = f"/{self.text}" if self.site else f"*{self.text}*"
+        text = f"/{self.text}/" if self.named else f"/{self.text}" if self.site else f"*{self.text}*"
         return sorted({m[0].lower() for m in re.finditer(r"[A-Za-z0-9]+", text) if m.end() < len(text) and text[m.end()] != "*" and text[m.start() - 1] != "*"})
 
 
@@ -47,6 +52,15 @@ PAGE_RULES = tuple(
     Rule(f"/{word}/", "block") for word in ("login", "signin", "register", "cart", "checkout", "search", "tag", "tags", "feed", "wp-admin", "cgi-bin")
 ) + (Rule("?sessionid=", "block"), Rule("?replytocom=", "block"), Rule("?add-to-cart=", "block"))
 
+#: Words in the names of gambling, pharmacy, adult and loan sites, whose pages are mostly advertising.
+SPAM_HOST_WORDS = (
+    "bet", "bets", "betting", "bingo", "blackjack", "casino", "casinos", "gambling", "jackpot", "lottery", "lotto", "poker", "roulette", "slots", "sportsbook",
+    "cialis", "levitra", "pharmacy", "pills", "steroids", "viagra",
+    "adult", "camgirls", "escort", "escorts", "porn", "porno", "sex", "sexy", "webcams", "xxx",
+    "cashadvance", "forex", "loans", "payday", "replica", "replicas",
+)
+HOST_RULES = tuple(Rule(word, "block", named=True) for word in SPAM_HOST_WORDS)
+
 
 def url_parts(url: str) -> tuple:
     """Columns for a URL's host (after the first ``://``; A-Z lower-cased), path and query."""
