@@ -15,5 +15,6 @@ def test_job_runs(spark, data_root, name):
     df = getattr(jobs, name)(spark, base)
     rows = df.collect()
     assert len(df.columns) > 0
-    if name not in ("required_columns_check_job",):
+    # These two list problems, and the given tables may have none.
+    if name not in ("required_columns_check_job", "implausible_total_screen_job"):
         assert rows, f"{name} returned no rows"

@@ -19,7 +19,7 @@ from vaxlake.config import TOTAL, Layout, RunContext
 from vaxlake.functions.dates import parse_date
 from vaxlake.functions.lists import list_size, split_list
 from vaxlake.functions.stamps import stamp
-from vaxlake.operators.flatten import document_columns, explode_records, silver_readings, spread
+from vaxlake.operators.flatten import document_columns, explode_records, ordered, silver_readings, spread
 from vaxlake.operators.quality import (
     SchemaProblems,
     accepted_readings,
@@ -179,6 +179,7 @@ def _append(spark: SparkSession, df: DataFrame, ctx: RunContext, layer: str, tab
     if not known.where(F.col(stamped) == F.lit(ctx.run_ts)).limit(1).count():
         df.write.mode("append").parquet(folder)
         schema = widened(known.schema, df.schema)
+        schema = StructType([schema[c] for c in ordered(schema.names, df.columns)])
         if schema != known.schema:
             register(spark, name, folder, schema=schema)
         spark.catalog.refreshTable(name)
