@@ -42,6 +42,15 @@ def _spread(s: np.ndarray) -> bytes:
     return np.minimum(np.bincount((s >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
 
 
+def _sketch(s: np.ndarray) -> bytes:
+    """For each of 1024 ranges of hashes, a bit that says whether an odd number of a set's shingles fall in it.
+
+    Where two sets' bits differ, at least one shingle is in only one of them. The sketch is
+    short enough to go along with each of a set's shingles.
+    """
+    return np.packbits(np.bincount((s >> np.uint64(54)).astype(np.int64), minlength=1024) % 2 == 1).tobytes()
+
+
 def _apart(x: np.ndarray, y: np.ndarray) -> int:
     """At least how many shingles are in only one of two sets, by their spreads."""
     x, y = (v.astype(np.int64) for v in sorted((x, y), key=len))
@@ -51,7 +60,7 @@ def _apart(x: np.ndarray, y: np.ndarray) -> int:
 
 
 def shingle_sets(docs: DataFrame, key: str, text: str, words: int) -> tuple[DataFrame, np.ndarray]:
-    """Each document's set name, size and spread, and how often shingles of each hash class occur."""
+    """Each document's set name, size, spread and sketch, and how often shingles of each hash class occur."""
 
     def work(batches):
         total = np.zeros(CLASSES, np.int64)
@@ -59,16 +68,16 @@ def shingle_sets(docs: DataFrame, key: str, text: str, words: int) -> tuple[Data
             sets = _sets(encoded(b.column("text")), words)
             total += np.bincount((np.concatenate([*sets, np.zeros(0, np.uint64)]) >> np.uint64(48)).astype(np.int64), minlength=CLASSES)
             n = len(sets)
-            yield pa.RecordBatch.from_arrays([b.column("key"), pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([_spread(s) for s in sets], pa.binary()), pa.nulls(n, pa.int32())], names)
+            yield pa.RecordBatch.from_arrays([b.column("key"), pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([_spread(s) for s in sets], pa.binary()), pa.array([_sketch(s) for s in sets], pa.binary()), pa.nulls(n, pa.int32())], names)
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(used), kind), pa.nulls(len(used), pa.int64()), pa.array(total[used]), pa.nulls(len(used), pa.binary()), pa.array(used.astype(np.int32))], names)
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(used), kind), pa.nulls(len(used), pa.int64()), pa.array(total[used]), pa.nulls(len(used), pa.binary()), pa.nulls(len(used), pa.binary()), pa.array(used.astype(np.int32))], names)
 
     from pyspark.sql.pandas.types import to_arrow_type
 
-    names = ["key", "set_id", "n", "spread", "class"]
+    names = ["key", "set_id", "n", "spread", "sketch", "class"]
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = to_arrow_type(rows.schema["key"].dataType)
-    both = stored(arrow_map(rows, work, f"key {rows.schema['key'].dataType.simpleString()}, set_id long, n long, spread binary, class int"), "shingle-sets")
+    both = stored(arrow_map(rows, work, f"key {rows.schema['key'].dataType.simpleString()}, set_id long, n long, spread binary, sketch binary, class int"), "shingle-sets")
     common = np.zeros(CLASSES, np.int64)
     for r in both.where("class is not null").groupBy("class").agg(F.sum("n").alias("n")).collect():
         common[r["class"]] = r["n"]
@@ -123,23 +132,29 @@ def prefixes(docs: DataFrame, text: str, words: int, percent: int, common: np.nd
     return arrow_map(rows.repartition("shingle").sortWithinPartitions("shingle", "n", "set_id"), met, kind)
 
 
-def _meetings(met: DataFrame, pairs_of, columns: list[str], percent: int) -> DataFrame:
+def _meetings(met: DataFrame, pairs_of, columns: list[str], percent: int, sketched: bool = False) -> DataFrame:
     """``(a, b, shared, spare, least)`` for sets paired within a shingle by ``pairs_of``,
     which gets the last of ``columns`` and the rows at which shingles begin.
 
     ``shared`` is how many prefix shingles paired them, ``least`` how many their prefixes must
     share if they are similar, and ``spare`` how many more shingles than needed the first of these
-    leaves to both. Pairs whose sizes differ too much are left out.
+    leaves to both. Pairs whose sizes differ too much are left out; where ``met`` has each set's
+    ``sketch``, so are those whose sketches differ too much.
     """
 
     def emit(t):
         s, n, at, ids, part = (t[c].to_numpy() for c in columns)
         n = n.astype(np.int64)
+        sketch = np.frombuffer(b"".join(t["sketch"].to_pylist()), np.uint64).reshape(-1, 16) if sketched else None
         out, size = [], 0
         for a, b in pairs_of(part, np.r_[0, np.flatnonzero(np.diff(s)) + 1]):
             fits = (ids[a] != ids[b]) & (100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b]))
             a, b = a[fits], b[fits]
             needed = _needed(n[a], n[b], percent)
+            if sketched and len(a):
+                apart = [np.bitwise_count(sketch[a[i : i + 65536]] ^ sketch[b[i : i + 65536]]).sum(1, dtype=np.int64) for i in range(0, len(a), 65536)]
+                fits = np.concatenate(apart) <= n[a] + n[b] - 2 * needed
+                a, b, needed = a[fits], b[fits], needed[fits]
             behind = -(-percent * np.maximum(n[a], n[b]) // 100) - 1
             out.append(np.stack([ids[a], ids[b], np.minimum(n[a] - at[a], n[b] - at[b]) - needed, needed - behind]))
             size += len(a)
@@ -204,8 +219,9 @@ def likely_pairs(met: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
 def other_pairs(met: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
     """All pairs of sets in different components that share a prefix shingle and may be similar.
 
-    ``met`` also has each set's ``component``. Within a shingle, the sets outside its most frequent component
-    are set against all. Three filters need no sets: the first shared shingle must leave
+    ``met`` also has each set's ``component`` and ``sketch``. Within a shingle, the sets outside its most
+    frequent component are set against all, and pairs are listed only if their sketches are close, which
+    few are unless they are similar. Three more filters need no sets: the first shared shingle must leave
     enough to both; as sets share at most what their prefixes share and what lies behind
     the longer rest, the prefixes must share enough; and their spreads must be close.
     """
@@ -220,13 +236,14 @@ def other_pairs(met: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
             few = np.flatnonzero(part[first:last] != value[count.argmax()]) + first
             rank = np.full(last - first, last)
             rank[few - first] = few
-            for i in range(0, len(few), 64):
-                own = few[i : i + 64]
+            step = max((1 << 20) // (last - first), 1)  # about a million pairs at once
+            for i in range(0, len(few), step):
+                own = few[i : i + step]
                 a, b = own.repeat(last - first), np.tile(np.arange(first, last), len(own))
                 once = (a < rank[b - first]) & (part[a] != part[b])  # two sets of the few meet once
                 yield a[once], b[once]
 
-    found = _meetings(met, pairs_of, ["shingle", "n", "at", "set_id", "component"], percent)
+    found = _meetings(met, pairs_of, ["shingle", "n", "at", "set_id", "component"], percent, sketched=True)
     found = found.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "least").agg(F.sum("shared").alias("shared"), F.max("spare").alias("spare"))
     return plausible(found.where("spare >= 0 and shared >= least").select("a", "b"), spreads, percent).select("a", "b")
 
@@ -292,10 +309,10 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
 
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     wanted = members.join(met.select("set_id").distinct(), "set_id", "left_semi")
-    spreads = stored(wanted.groupBy("set_id").agg(F.min("key").alias("key"), F.first("n").alias("n"), F.first("spread").alias("spread")), "candidate-spreads")
+    spreads = stored(wanted.groupBy("set_id").agg(F.min("key").alias("key"), *[F.first(c).alias(c) for c in ("n", "spread", "sketch")]), "candidate-spreads")
 
     first = similar(likely_pairs(met, spreads, percent), spreads, texts, words, percent)
-    parts = met.join(components(first).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    parts = met.join(spreads.select("set_id", "sketch"), "set_id").join(components(first).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     groups = components(first.union(similar(other_pairs(parts, spreads, percent), spreads, texts, words, percent)))
 
     named = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.when(F.col("n") > 0, F.coalesce("component", "set_id")))
