@@ -68,6 +68,22 @@ def test_near_vectors_reach_brute_force(spark):
     assert vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for size in (3, 64, 65):
+        for _ in range(5):
+            v = rng.normal(size=size)
+            rows += [(len(rows), v.tolist()), (len(rows) + 1, (v * 2).tolist())]
+    # Parts in common don't link a vector to a longer one.
+    rows += [(len(rows), rows[10][1] + [0.0])]
+    table = spark.createDataFrame([(i, v, "a") for i, v in rows], "vec_id long, embedding array<double>, label string")
+    unit = {i: np.array(v) / np.linalg.norm(v) for i, v in rows}
+    expected = {i: sum(i != j and len(u) == len(w) and u @ w >= 0.93 for j, w in unit.items()) for i, u in unit.items()}
+    for parts in (1, 7):
+        assert {r["vec_id"]: r["n_links"] for r in vectors.near_vectors(table.repartition(parts)).collect()} == expected
+
+
 def test_lattice_points_are_closest():
     rng = np.random.default_rng(0)
     x = rng.normal(size=(200, 8)) * 2

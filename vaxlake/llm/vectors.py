@@ -67,19 +67,18 @@ def lattice_cells(unit: np.ndarray, *, tables: int, probes: int, width: float, s
     return out
 
 
-def _unit(column) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of an Arrow list column as unit vectors in double precision, and which rows have one."""
-    rows = column.to_pylist()
-    size = max((len(r) for r in rows if r), default=0)
-    out, good = np.zeros((len(rows), size)), np.zeros(len(rows), bool)
-    for i, r in enumerate(rows):
-        if r and len(r) == size and None not in r:
-            v = np.array(r, np.float64)
-            top = np.abs(v).max()
-            if np.isfinite(top) and top > 0:
-                v /= top
-                out[i], good[i] = v / np.sqrt(v @ v), True
-    return out, good
+def _units(column) -> list[bytes | None]:
+    """Rows of an Arrow list column as unit vectors in double precision; None where a row has none."""
+    out: list[bytes | None] = []
+    for r in column.to_pylist():
+        v = np.array(r if r and None not in r else [0], np.float64)
+        top = np.abs(v).max()
+        if np.isfinite(top) and top > 0:
+            v /= top
+            out.append((v / np.sqrt(v @ v)).tobytes())
+        else:
+            out.append(None)
+    return out
 
 
 def _blocks(rows: DataFrame, group: str) -> DataFrame:
@@ -144,10 +143,10 @@ def near_vectors(
 ) -> DataFrame:
     """One row ``(key, n_links, component_id, kept)`` for each row of ``table``.
 
-    Vectors are linked if ``within`` is equal and not null and their cosine is at least
-    ``cosine`` in double precision. ``component_id`` is the smallest key that links lead to, the
-    row's own included; ``kept`` marks that row. Null and zero vectors, those with null or
-    non-finite parts, and those of other lengths than their batch's longest have no links.
+    Vectors are linked if ``within`` is equal and not null, they are equally long and their cosine
+    is at least ``cosine`` in double precision. ``component_id`` is the smallest key that links lead to, the
+    row's own included; ``kept`` marks that row. Null, empty and zero vectors and those with null or
+    non-finite parts have no links.
 
     Hashing finds which vectors hang together; within each group found, all pairs are then
     compared, so ``n_links`` counts every link inside it. Equal vectors are one row throughout.
@@ -156,10 +155,8 @@ def near_vectors(
 
     def units(batches):
         for b in batches:
-            unit, good = _unit(b.column("vector"))
-            good &= np.array(b.column("within").is_valid())
-            text = [u.tobytes() if g else None for u, g in zip(unit, good)]
-            yield pa.RecordBatch.from_arrays([b.column("key"), b.column("within"), pa.array(text, pa.binary())], ["key", "within", "bytes"])
+            units = [u if g else None for u, g in zip(_units(b.column("vector")), b.column("within").is_valid().to_pylist())]
+            yield pa.RecordBatch.from_arrays([b.column("key"), b.column("within"), pa.array(units, pa.binary())], ["key", "within", "bytes"])
 
     kind = rows.schema["key"].dataType.simpleString()
     every = stored(arrow_map(rows, units, f"key {kind}, within string, bytes binary").withColumn("vec", F.when(F.col("bytes").isNotNull(), F.xxhash64("within", "bytes"))), "unit-vectors")
@@ -167,14 +164,21 @@ def near_vectors(
 
     def hashed(batches):
         for b in batches:
-            unit = np.stack([np.frombuffer(v, np.float64) for v in b.column("bytes").to_pylist()])
-            cells = lattice_cells(unit, tables=tables, probes=probes, width=width).reshape(len(unit), -1)
-            n = cells.shape[1]
-            at = pa.array(np.repeat(np.arange(len(unit)), n))
-            home = np.tile(np.arange(n) % (probes + 1) == 0, len(unit))
-            yield pa.RecordBatch.from_arrays([pa.array(cells.ravel()), b.column("within").take(at), b.column("vec").take(at), pa.array(home)], ["cell", "within", "vec", "home"])
-
-    cells = arrow_map(distinct, hashed, "cell long, within string, vec long, home boolean").withColumn("cell", F.xxhash64("cell", "within"))
+            units = b.column("bytes").to_pylist()
+            sizes = np.array([len(u) for u in units], np.int64)
+            for size in np.unique(sizes):
+                rows = np.flatnonzero(sizes == size)
+                unit = np.frombuffer(b"".join(units[i] for i in rows), np.float64).reshape(len(rows), -1)
+                cells = lattice_cells(unit, tables=tables, probes=probes, width=width).reshape(len(rows), -1)
+                n = cells.shape[1]
+                at = pa.array(np.repeat(rows, n))
+                home = np.tile(np.arange(n) % (probes + 1) == 0, len(rows))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(cells.ravel()), b.column("within").take(at), pa.array(np.full(cells.size, size)), b.column("vec").take(at), pa.array(home)],
+                    ["cell", "within", "size", "vec", "home"],
+                )
+
+    cells = arrow_map(distinct, hashed, "cell long, within string, size long, vec long, home boolean").withColumn("cell", F.xxhash64("cell", "within", "size"))
     lived = cells.where("home").select("cell").distinct()
     met = _blocks(cells.join(lived, "cell", "left_semi").select("cell", "vec").distinct(), "cell").join(distinct.select("vec", F.col("bytes").alias("unit")), "vec")
 
