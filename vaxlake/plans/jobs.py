@@ -16,7 +16,7 @@ from vaxlake.functions.dates import parse_date
 from vaxlake.functions.lists import clean_list, list_size, split_list
 from vaxlake.functions.predicates import eligible, has_value, outside_prefix
 from vaxlake.functions.stamps import stamp
-from vaxlake.operators import approx, coverage, feed, quality, series
+from vaxlake.operators import approx, coverage, feed, phases, quality, series
 from vaxlake.operators.enrich import left_enrich
 from vaxlake.operators.flatten import expand_struct, explode_records, silver_readings, spread
 from vaxlake.operators.ranking import global_top_k, number_within_large_groups, top_n_per_group, total_sort
@@ -379,6 +379,11 @@ def course_completion_lag_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return coverage.completion_lag(_readings(spark, base_dir, "date", "people_vaccinated", "people_fully_vaccinated"))
 
 
+def campaign_phases_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each country's campaign in phases of steady pace: when it sped up, slowed down or stalled."""
+    return phases.campaign_phases(_readings(spark, base_dir, "date", TOTAL))
+
+
 def complete_readings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the readings of both sources as one silver table, the series' values first, and read it back."""
     readings = _readings(spark, base_dir, "date", *coverage.LEVELS)
