@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
+from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from vaxlake.llm import contamination, interpolated_lm, jaccard, license_notices, packing, substrings, token_counts, toxicity
 from vaxlake.llm.frames import components
+from vaxlake.workspace import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, score double, kept string, n int, key string"
 ODD = [None, "", " \n", "a", "one two", "Ünï cödé £ 漢字", "x" * 300, "word " * 3000]
@@ -305,3 +310,21 @@ def test_packed_checksums(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with_ids = sorted((r["doc_id"] or -1, r["piece"], r["length"], zlib.crc32(r["ids"])) for r in packing.pieces(df, path).collect())
     assert with_ids == sorted((r["doc_id"] or -1, r["piece"], r["length"], r["ids_crc32"]) for r in packing.pieces(df, path, checksums=True).collect())
+
+
+def test_language_model_takes_little_storage_and_counts_across_chunks(spark):
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(100))) for i in range(2000)]
+
+    def stored_bytes():
+        root = Path(urlparse(checkpoint_root(spark)).path)
+        return sum(f.stat().st_size for f in root.rglob("*.parquet"))
+
+    before = stored_bytes()
+    got = interpolated_lm.score_texts(frame(spark, rows), F.col("doc_id") % 5 != 0, chunk_bytes=1 << 17).collect()
+    assert stored_bytes() - before < 2 * sum(len(text) for _, text in rows)
+    count = Counter(w for i, text in rows if i % 5 for w in [*text.split(), ""])
+    total, texts = sum(count.values()), dict(rows)
+    for r in got:
+        base = sum(math.log10((count[w] + 1) / (total + len(count) + 1)) for w in [*texts[r["doc_id"]].split(), ""])
+        assert r["train_tokens"] == total and abs(r["base_score"] - base) < 1e-6
