@@ -70,7 +70,10 @@ def read_json_documents(
 
 
 def write_json_documents(docs: DataFrame, folder: str, files: int | None = None, mode: str = "errorifexists") -> str:
-    """Documents as ``files`` multi-line JSON files, each one top-level array of objects.
+    """Documents as ``files`` gzipped multi-line JSON files, each one top-level array of objects.
+
+    JSON repeats every field name in every reading, so gzip leaves about a tenth of it. It costs no
+    parallelism, as a multi-line file is read by one task anyway.
 
     Documents are dealt round-robin into ``files`` buckets (so repeated documents are
     spread too); each bucket becomes one text record
@@ -91,5 +94,5 @@ def write_json_documents(docs: DataFrame, folder: str, files: int | None = None,
     arrays = as_json.groupBy("_bucket").agg(
         F.concat(F.lit("[\n"), F.array_join(F.collect_list("doc"), ",\n"), F.lit("\n]")).alias("value")
     )
-    arrays.select("value").write.mode(mode).option("maxRecordsPerFile", 1).text(folder)
+    arrays.select("value").write.mode(mode).options(maxRecordsPerFile=1, compression="gzip").text(folder)
     return folder
