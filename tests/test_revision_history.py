@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import diff, duck
 from vaxlake.config import Layout, RunContext
 from vaxlake.operators.feed import REPORT_COLUMNS, latest_revisions
-from vaxlake.operators.revisions import MEASURES
+from vaxlake.operators.revisions import MEASURES, reading_versions, reported_readings
 from vaxlake.plans.feed_jobs import record_revisions, revision_history_rows
 from vaxlake.plans.sql import reference_sql
 from vaxlake.sources.tables import REPORTS, read_input
@@ -53,3 +53,10 @@ def test_any_split_and_order_gives_the_same_history(spark, sf001, tmp_path, orde
     last = history.where("valid_to is null").select("iso_code", "date", *MEASURES)
     latest = latest_revisions(feed).select("iso_code", "date", *MEASURES)
     assert last.exceptAll(latest).count() == latest.exceptAll(last).count() == 0
+
+
+def test_finding_versions_moves_the_reports_once(spark):
+    kinds = "long string string string long long long long long long string timestamp".split()
+    reports = spark.createDataFrame([report(1, 1, 10)], ", ".join(f"{c} {k}" for c, k in zip(REPORT_COLUMNS, kinds)))
+    plan = reading_versions(reported_readings(reports))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1

@@ -18,9 +18,9 @@ MEASURES = (
 
 
 def reported_readings(reports: DataFrame) -> DataFrame:
-    """The different reports that name a reading, with only what tells its versions apart."""
+    """The different reports that name a reading, with only what tells its versions apart, dealt by day."""
     dated = reports.withColumn("date", parse_date("date")).where("iso_code is not null and date is not null")
-    return dated.select("iso_code", "date", "report_id", "reported_at", *MEASURES).distinct()
+    return dated.select("iso_code", "date", "report_id", "reported_at", *MEASURES).repartition("date").distinct()
 
 
 def reading_versions(readings: DataFrame) -> DataFrame:
@@ -29,6 +29,7 @@ def reading_versions(readings: DataFrame) -> DataFrame:
     A version starts with each report whose measures differ from those of the report before it, so
     values that return after a change start a new one. The last version has no end. Reports go by
     ``reported_at``, then ``report_id``. Both windows share one sort; a group is one reading's reports.
+    Readings that are dealt by ``date`` stay where they are.
     """
     key = Window.partitionBy("iso_code", "date")
     now = F.struct(*MEASURES)

@@ -54,6 +54,7 @@ def merge_by_month(
     month: Column,
     reduce: Callable[[DataFrame], DataFrame] | None,
     cluster: str,
+    by_day: bool = False,
 ) -> str:
     """Merge ``incoming``, whose months the one column of ``months`` lists, into table ``name``, partitioned by ``month``, rewriting only the
     months it touches; return the folder written.
@@ -66,6 +67,9 @@ def merge_by_month(
     written to a fresh folder, and re-pointed one by one. A merge that fails before the
     re-pointing leaves the table as it was; ``reduce`` must be idempotent, so one that
     fails while re-pointing is completed by merging the same rows again.
+
+    With ``by_day``, the rows to write must be dealt by day already and are not moved again: a month
+    then has a file for each task that holds some of its days, 31 at most.
     """
     month = F.coalesce(month, F.lit("unknown"))
     exists = _table_exists(spark, name)
@@ -82,7 +86,8 @@ def merge_by_month(
     # splits a month holding many rows over several, so every task writes few month
     # folders and no task writes a hot month alone. Rows are sorted by the cluster key
     # within each file.
-    merged.hint("rebalance", "month").sortWithinPartitions("month", cluster).write.partitionBy("month").parquet(
+    dealt = merged if by_day else merged.hint("rebalance", "month")
+    dealt.sortWithinPartitions("month", cluster).write.partitionBy("month").parquet(
         folder
     )
     if not exists:
@@ -160,16 +165,18 @@ def record_revisions(spark: SparkSession, batch: DataFrame, ctx: RunContext) ->
     touches are merged there, and only their versions are worked out again. Loading batches in
     another order or split, or some of them twice, gives the same history; a load that stopped
     partway is completed by loading its batch again.
+
+    For each table, rows are dealt by day once, which serves removing copies, finding versions and writing months.
     """
     ensure_layer(spark, ctx, "silver")
     month = F.date_format("date", "yyyy-MM")
     incoming = revisions.reported_readings(batch)
     months = batch.select(F.date_format(parse_date("date"), "yyyy-MM").alias("month"), "iso_code").where("month is not null and iso_code is not null").select("month")
     name, path = ctx.layout.table_name("silver", S_REPORTED), ctx.layout.table_path("silver", S_REPORTED)
-    merged = merge_by_month(spark, name, path, incoming, months, month, DataFrame.distinct, "iso_code")
+    merged = merge_by_month(spark, name, path, incoming, months, month, lambda rows: rows.repartition("date").distinct(), "iso_code", by_day=True)
     touched = spark.read.schema(incoming.schema).parquet(merged)
     name, path = ctx.layout.table_name("silver", S_HISTORY), ctx.layout.table_path("silver", S_HISTORY)
-    return Published(name, merge_by_month(spark, name, path, revisions.reading_versions(touched), months, month, None, "iso_code"))
+    return Published(name, merge_by_month(spark, name, path, revisions.reading_versions(touched.repartition("date")), months, month, None, "iso_code", by_day=True))
 
 
 def revision_history_rows(spark: SparkSession, published: Published) -> DataFrame:
