@@ -143,6 +143,14 @@ def test_daily_latest_counts_copies_once_and_sets_impossible_dates_aside(spark,
     assert [r["report_id"] for r in spark.read.parquet(aside).collect()] == [2]
 
 
+def test_daily_latest_remembers_open_days_not_reports(spark, scratch):
+    src = f"{scratch}/in"
+    _arrive(spark, [report(i, "AAA", "Alpha", "2021-01-01", i, hours=24 + i) for i in range(20)], src)
+    query = daily_latest.start_daily_latest(spark, src, f"{scratch}/daily", f"{scratch}/cp")
+    query.awaitTermination()
+    assert sum(op["numRowsTotal"] for op in query.lastProgress["stateOperators"]) == 1
+
+
 def _docs_json(path, docs):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w") as f:

@@ -42,18 +42,22 @@ def published_early(reports: DataFrame) -> DataFrame:
 
 
 def daily_latest(reports: DataFrame, delay: str = "7 days") -> DataFrame:
+    """The latest total of each location and day, and how many different ``reports`` named it.
+
+    Copies of a report can't change what is latest; to count them once, an open day keeps the ids of its
+    reports. So the stream's state has one entry for each open day of a location, none for each report.
+    """
     order = F.struct("reported_at", "report_id")
     return (
         _timed(reports)
         .where("not _early")
         .withWatermark("event_time", delay)
-        .dropDuplicates(["report_id", "event_time"])
         .groupBy("iso_code", "event_time", "_date")
         .agg(
             F.max_by(TOTAL, order).alias(TOTAL),
             F.max_by("report_id", order).alias("report_id"),
             F.max("reported_at").alias("reported_at"),
-            F.count(F.lit(1)).alias("reports"),
+            F.size(F.collect_set(F.struct("report_id"))).cast("long").alias("reports"),
         )
         .select("iso_code", F.col("_date").alias("date"), TOTAL, "report_id", "reported_at", "reports")
     )
