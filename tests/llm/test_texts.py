@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
@@ -328,3 +329,14 @@ def test_language_model_takes_little_storage_and_counts_across_chunks(spark):
     for r in got:
         base = sum(math.log10((count[w] + 1) / (total + len(count) + 1)) for w in [*texts[r["doc_id"]].split(), ""])
         assert r["train_tokens"] == total and abs(r["base_score"] - base) < 1e-6
+
+
+def test_language_model_keeps_few_numbers_for_each_token():
+    rng = random.Random(6)
+    chunk = [" ".join(rng.choices("abcdefgh", k=500)).encode() for _ in range(2000)]
+    interpolated_lm.Tokens(chunk[:10], 16)
+    tracemalloc.start()
+    tokens = interpolated_lm.Tokens(chunk, 16)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 * tokens.size.sum()
