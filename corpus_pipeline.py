@@ -54,8 +54,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids packed into sequences of 2048: one row per piece, with its sequence and offset."""
-    pieces = stored(packing.pieces(docs, tokenizer_file(None, "word_bpe_49k.json")), "pieces")
-    return packing.place(pieces, order=("doc_id", "piece", "ids"))
+    return packing.pack(docs, tokenizer_file(None, "word_bpe_49k.json"))
 
 
 STAGES = [

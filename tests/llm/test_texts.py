@@ -303,6 +303,20 @@ def test_toxicity_finds_held_out_documents(spark, data_root):
     assert found[1][0] >= 0.75 * found[1][1] and found[0][0] <= 0.02 * found[0][1], found
 
 
+def stored_bytes(spark, pattern):
+    root = Path(urlparse(checkpoint_root(spark)).path)
+    return sum(f.stat().st_size for f in root.rglob(pattern) if f.is_file())
+
+
+def test_packing_stores_ids_once(spark):
+    rng = random.Random(7)
+    df = frame(spark, [(i % 300, " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(500))) for i in range(400)])
+    before = stored_bytes(spark, "*")
+    pieces = packing.pack(df, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).collect()
+    assert stored_bytes(spark, "*") - before < sum(len(r["ids"]) for r in pieces)
+    assert len({(r["sequence_id"], r["offset"]) for r in pieces}) == len(pieces) >= 400
+
+
 def test_packed_checksums(docs):
     import os
     import zlib
@@ -317,13 +331,9 @@ def test_language_model_takes_little_storage_and_counts_across_chunks(spark):
     rng = random.Random(5)
     rows = [(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(100))) for i in range(2000)]
 
-    def stored_bytes():
-        root = Path(urlparse(checkpoint_root(spark)).path)
-        return sum(f.stat().st_size for f in root.rglob("*.parquet"))
-
-    before = stored_bytes()
+    before = stored_bytes(spark, "*.parquet")
     got = interpolated_lm.score_texts(frame(spark, rows), F.col("doc_id") % 5 != 0, chunk_bytes=1 << 17).collect()
-    assert stored_bytes() - before < 2 * sum(len(text) for _, text in rows)
+    assert stored_bytes(spark, "*.parquet") - before < 2 * sum(len(text) for _, text in rows)
     count = Counter(w for i, text in rows if i % 5 for w in [*text.split(), ""])
     total, texts = sum(count.values()), dict(rows)
     for r in got:
