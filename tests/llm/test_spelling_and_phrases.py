@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from vaxlake.llm import tries
+from vaxlake.llm import phrases, tries
 from vaxlake.llm.phrases import collocations
 from vaxlake.llm.spelling import spelling_variants
 
@@ -124,6 +126,25 @@ def test_no_phrases(spark):
     assert collocations(spark.createDataFrame([(None, None), ("en", "one two")], "lang string, text string")).count() == 0
 
 
+def test_phrases_take_no_more_memory_where_more_texts_come_at_once(spark, monkeypatch):
+    rng = random.Random(7)
+    texts = [" ".join(f"w{rng.randrange(3000)}" for _ in range(400)) for _ in range(4000)]
+    tasks, peaks, run = [], [], phrases.arrow_map
+    monkeypatch.setattr(phrases, "arrow_map", lambda df, work, schema: tasks.append(work) or run(df, work, schema))
+    collocations(spark.createDataFrame([("en", t) for t in texts[:100]], "lang string, text string"), least=2)
+    over_texts = [t for t in tasks if t.__name__ != "added"]
+    assert len(over_texts) == 4
+    for task in over_texts:
+        for n in (1000, 4000):
+            rows = pa.RecordBatch.from_pydict({"lang": ["en"] * n, "text": texts[:n]})
+            tracemalloc.start()
+            for _ in task([rows]):
+                pass
+            peaks.append(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+    assert all(more < 1.3 * few for few, more in zip(peaks[::2], peaks[1::2])), peaks
+
+
 def test_tries_hold_nodes_with_many_children():
     rng = np.random.default_rng(1)
     phrases = sorted({tuple(rng.zipf(1.3, rng.integers(1, 5)) % 3000) for _ in range(20000)})

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from vaxlake.llm import tries
 from vaxlake.llm.bloom import bloom_filter
-from vaxlake.llm.frames import arrow_map, batch, stored
+from vaxlake.llm.frames import arrow_map, batch, in_parts, stored
 from vaxlake.llm.text import LOWER, chunks, encoded, mix, powers
 from vaxlake.operators.ranking import top_n_per_group
 
@@ -32,6 +32,8 @@ KIND[[9, 32]] = 1
 KIND[list(BREAKS.encode())] = 2
 #: Phrases whose counts travel together.
 BLOCK = 4096
+#: Hashes of phrases are counted in parts of their range, told apart by so many first bits.
+PART_BITS = 12
 TOKEN = re.compile(f"[^ \t{BREAKS}]+|[{BREAKS}]")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -89,15 +91,22 @@ def tagged(key: np.ndarray, tag: np.ndarray) -> np.ndarray:
     return key ^ tag ^ (tag << np.uint64(32))
 
 
+def cut(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` from each of ``edges`` to the next."""
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer((edges * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
+
+
 def frequent_keys(rows: DataFrame, sizes: range, least: int, pairs=None) -> DataFrame:
     """``(shard, key, tag)``: size and hash of each phrase that occurs ``least`` times, and the checksum of a text that holds it.
 
-    Only phrases of which all pairs are in the filter ``pairs`` count.
+    Only phrases of which all pairs are in the filter ``pairs`` count. Hashes travel in arrays, one for
+    each part of their range, as a row for each would fill the executors' memory.
     """
-    schema = pa.schema([("shard", pa.int32()), ("key", pa.int64()), ("tag", pa.int32()), ("n", pa.int64())])
+    arrays = pa.schema([("shard", pa.int32()), ("part", pa.int32()), ("keys", pa.binary()), ("tags", pa.binary()), ("counts", pa.binary())])
+    frequent = pa.schema([("shard", pa.int32()), ("key", pa.int64()), ("tag", pa.int32())])
 
     def counted(batches):
-        for b in batches:
+        for b in in_parts(batches):
             found: dict[int, list] = {k: [(np.zeros(0, np.uint64), np.zeros(0, np.int32))] for k in sizes}
             for words, _ in words_of(b):
                 pair = words.joined
@@ -111,10 +120,23 @@ def frequent_keys(rows: DataFrame, sizes: range, least: int, pairs=None) -> Data
             for k in sizes:
                 key, tag = map(np.concatenate, zip(*found.pop(k)))
                 key, first, n = np.unique(key, return_index=True, return_counts=True)
-                yield batch(schema, np.full(len(key), k, np.int32), key.view(np.int64), tag[first], n)
+                part = (key >> np.uint64(64 - PART_BITS)).astype(np.int32)
+                edges = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(key))
+                yield batch(arrays, np.full(len(edges) - 1, k, np.int32), part[edges[:-1]], *(cut(x, edges) for x in (key, tag[first], n.astype(np.int32))))
+
+    def added(batches):
+        rows = (row for b in in_parts(batches) for row in zip(*(c.to_pylist() for c in b.columns)))
+        for (shard, _), own in groupby(rows, key=lambda row: row[:2]):
+            _, _, *found = zip(*own)
+            key, tag, n = (np.frombuffer(b"".join(x), kind) for x, kind in zip(found, (np.int64, np.int32, np.int32)))
+            order = np.argsort(key)
+            key, tag, n = key[order], tag[order], n[order]
+            first = np.flatnonzero(np.diff(key, prepend=~key[:1]))
+            on = np.add.reduceat(n, first, dtype=np.int64) >= least
+            yield batch(frequent, np.full(on.sum(), shard, np.int32), key[first[on]], np.minimum.reduceat(tag, first)[on])
 
-    keys = arrow_map(rows, counted, "shard int, key long, tag int, n long").groupBy("shard", "key").agg(F.min("tag").alias("tag"), F.sum("n").alias("n"))
-    return stored(keys.where(F.col("n") >= least).select("shard", "key", "tag"), "phrase-keys")
+    found = arrow_map(rows, counted, "shard int, part int, keys binary, tags binary, counts binary").repartition("shard", "part").sortWithinPartitions("shard", "part")
+    return stored(arrow_map(found, added, "shard int, key long, tag int"), "phrase-keys")
 
 
 def candidates(rows: DataFrame, longest: int, least: int, filter_bytes: int) -> DataFrame:
@@ -131,7 +153,7 @@ def candidates(rows: DataFrame, longest: int, least: int, filter_bytes: int) ->
 
     def spelt(batches):
         seen: set[int] = set()
-        for b in batches:
+        for b in in_parts(batches):
             langs, out, own = b.column("lang"), [], []
             for words, text in words_of(b):
                 pair = words.joined
@@ -194,7 +216,7 @@ def count_by_trie(rows: DataFrame, phrases: pa.Table, with_words: bool) -> DataF
     def counted(batches):
         trie, words, ids = shared.value
         totals, every = np.zeros(-(-len(ids) // BLOCK) * BLOCK, np.int64), {}
-        for b in batches:
+        for b in in_parts(batches):
             table = pa.Table.from_batches([b])
             for lang in b.column("lang").unique().to_pylist():
                 texts = encoded(table.filter(pc.equal(table["lang"], lang))["text"])
