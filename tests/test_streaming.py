@@ -80,6 +80,40 @@ def test_replayed_batch_is_written_once(spark, scratch):
     assert ids == [1, 2, 3, 4, 5, 6, 7, 8]
 
 
+def test_a_batch_is_worked_out_once(spark, scratch):
+    """Writing into the folder that a batch is compared with doesn't make Spark work the batch out again."""
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(source):
+        rows.add(1)
+        return source
+
+    sink = report_ingest._append_new_reports(f"{scratch}/bronze", 4, f"default.worked_out_once_{abs(hash(scratch)) % 10**8}")
+    for number, batch in enumerate((BATCH_1, BATCH_2)):
+        sink(spark.createDataFrame(batch, REPORT_SCHEMA).withColumn("source", F.udf(counted)("source")), number)
+    assert rows.value == len(BATCH_1) + len(BATCH_2)
+
+
+def test_reports_without_an_id_are_kept_each_time(spark, scratch):
+    """Without an id a report can't be told to be a copy of an earlier batch's."""
+    sink = report_ingest._append_new_reports(f"{scratch}/bronze", 4)
+    unnamed = [report(None, "AAA", "Alpha", "2021-01-10", 100)]
+    for number, batch in enumerate((BATCH_1, unnamed * 2, unnamed, BATCH_2)):
+        sink(spark.createDataFrame(batch, REPORT_SCHEMA), number)
+    ids = [r.report_id for r in report_ingest.read_bronze_reports(spark, f"{scratch}/bronze").collect()]
+    assert sorted(ids, key=lambda i: i or 0) == [None, None, 1, 2, 3, 4, 5, 6, 7, 8]
+
+
+def test_late_copies_from_older_id_ranges_are_dropped(spark, scratch):
+    sink = report_ingest._append_new_reports(f"{scratch}/bronze", 4)
+    first = [report(i, "AAA", "Alpha", "2021-01-10", i) for i in range(1, 20)]
+    second = [report(i, "AAA", "Alpha", "2021-01-10", i) for i in (2, 2, 9, 19, 20, 31)]
+    for number, batch in enumerate((first, second, second[:2])):
+        sink(spark.createDataFrame(batch, REPORT_SCHEMA), number)
+    ids = sorted(r.report_id for r in report_ingest.read_bronze_reports(spark, f"{scratch}/bronze").collect())
+    assert ids == [*range(1, 21), 31]
+
+
 def test_streaming_leaderboard_equals_batch(spark, scratch):
     src, upd, cp = f"{scratch}/in", f"{scratch}/updates", f"{scratch}/cp"
     for batch in (BATCH_1, BATCH_2):

Report ingest: work each batch out once, look up only ids near the batch's own

Symptom: streaming_report_ingest read 38.3 million rows and shuffled 908 MB to store 2.4 million reports (0.07 GB).
Evidence: The event log shows every batch's distinct, lookup of stored ids and join running twice. The batch was persisted while its plan read the bronze folder; writing to that folder makes Spark drop and rebuild such a cache. Each lookup also read all stored ids of the range.
Fix: The batch isn't persisted; the write itself collects the id ranges it fills. The lookup reads only ids between the batch's first and last, so Parquet statistics skip older files, and Spark drops the join when nothing is left to compare.
Effect: at 1 GB of input CPU 1690 -> 1138 s, shuffle 5.92 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 12.21 -> 6.96 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 202 -> 235 MB; at 6 GB of input CPU 7418 -> 4260 s, shuffle 41.61 -> 17.74 GB, spill 0.00 -> 0.00 GB, read 73.54 -> 41.91 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1633 -> 1150 s, shuffle 5.78 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 6.94 GB, longest task 6 -> 14 s, peak JVM execution memory of a task 202 -> 235 MB.

@@ -8,9 +8,10 @@ ever ingested has to be remembered. Two ways are offered:
   large feeds) and the Parquet file sink commits each batch exactly once.
 * ``dedup="table"`` (the default): the bronze table itself is the memory. It is
   partitioned by ``report_id`` range; each micro-batch removes its own copies, then
-  anti-joins only the id ranges it touches (partition pruning, one column read) and
-  appends the rest. Ids grow with arrival, so a batch mostly touches the newest range,
-  and a late copy costs one old range, not the whole table. Each batch writes to
+  anti-joins only the id ranges it touches (partition pruning, one column read), there
+  only ids between its own first and last, and appends the rest. Ids grow with arrival,
+  so a batch mostly touches the newest range, and a late copy costs one old range, not
+  the whole table. Each batch writes to
   partitions keyed by its batch id with dynamic overwrite and ignores its own earlier
   attempt in the anti-join, so a batch replayed after a failure writes the same rows
   again instead of twice. Given a catalog ``table``, bronze is registered with its
@@ -24,7 +25,7 @@ neither loses nor repeats a file.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -61,9 +62,11 @@ def _append_new_reports(bronze_path: str, id_range: int, table: str | None = Non
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = batch.distinct().withColumn("id_range", F.floor(F.col("report_id") / F.lit(id_range)).cast("bigint"))
-        # The id ranges this batch reaches: bounded by the batch, usually one or two.
-        touched = sorted(r[0] for r in fresh.select("id_range").distinct().collect())
+        in_range = F.floor(F.col("report_id") / F.lit(id_range)).cast("bigint").alias("id_range")
+        fresh = batch.distinct().select("*", in_range)
+        # The id ranges this batch reaches, with its first and last id in each: bounded by the batch, usually one or two.
+        reached = batch.groupBy(in_range).agg(F.min("report_id"), F.max("report_id")).collect()
+        touched = sorted(r[0] for r in reached)
         if table:
             _register_table(spark, table, bronze_path)
             stored = spark.table(table)
@@ -73,28 +76,28 @@ def _append_new_reports(bronze_path: str, id_range: int, table: str | None = Non
             except AnalysisException:  # nothing ingested yet
                 stored = None
         if stored is not None and touched:
-            seen = stored.where(F.col("id_range").isin(touched) & (F.col("batch") != F.lit(batch_id))).select(
+            # Ids outside the batch's own can't be copies; files and row groups that hold only such ids are skipped.
+            near = F.col("report_id").between(min(r[1] for r in reached), max(r[2] for r in reached))
+            seen = stored.where(F.col("id_range").isin(touched) & (F.col("batch") != F.lit(batch_id)) & near).select(
                 "id_range", "report_id"
             )
             fresh = fresh.join(seen, ["id_range", "report_id"], "left_anti")
-        fresh = fresh.persist()  # written, then asked which ranges it filled
-        try:
-            (
-                fresh.withColumn("batch", F.lit(batch_id).cast("bigint"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("id_range", "batch")
-                .parquet(bronze_path)
-            )
-            if table:
-                for (r,) in fresh.select("id_range").distinct().collect():
-                    spark.sql(
-                        f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (id_range={r}, batch={batch_id}) "
-                        f"LOCATION '{bronze_path}/id_range={r}/batch={batch_id}'"
-                    )
-                spark.catalog.refreshTable(table)
-        finally:
-            fresh.unpersist()
+        filled = Observation()
+        (
+            fresh.withColumn("batch", F.lit(batch_id).cast("bigint"))
+            .observe(filled, F.collect_set(F.struct("id_range")).alias("ranges"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("id_range", "batch")
+            .parquet(bronze_path)
+        )
+        if table:
+            for (r,) in filled.get["ranges"]:
+                spark.sql(
+                    f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (id_range={r}, batch={batch_id}) "
+                    f"LOCATION '{bronze_path}/id_range={r}/batch={batch_id}'"
+                )
+            spark.catalog.refreshTable(table)
 
     return run
 
