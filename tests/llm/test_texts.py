@@ -171,6 +171,26 @@ def test_benchmark_items_in_shorter_documents(spark):
     assert {(r["doc_id"], r["start"], round(r["similarity"], 3)) for r in got} == {(1, 0, round(45 / 46, 3)), (2, 0, round(42 / 46, 3))}
 
 
+def test_windows_crowded_with_hits(spark):
+    rng = random.Random(7)
+    rows = [(sorted(rng.sample(range(40), rng.randrange(20))), rng.randrange(1, 12), rng.randrange(1, 8)) for _ in range(60)]
+    df = spark.createDataFrame(rows, "hits array<int>, size int, least int")
+    got = df.select("*", contamination.crowded(F.col("hits"), F.col("size"), F.col("least")).alias("starts")).collect()
+    for r in got:
+        assert sorted(r["starts"]) == [s for s in range(-40, 40) if sum(s <= h < s + r["size"] for h in r["hits"]) >= r["least"]]
+
+
+def test_benchmark_passages_just_similar_enough(spark):
+    """Rows without an id are one document, as are rows that share one; a single changed word leaves 8 of 10 shingles."""
+    rng = random.Random(8)
+    item, other = ([("".join(rng.choices("abcdefgh", k=6))) for _ in range(13)] for _ in range(2))
+    changed, worse = [*item[:-1], "x"], [*item[:-2], "x", "y"]
+    rows = [(1, "a b c " + " ".join(changed)), (2, " ".join(worse)), (None, " ".join(other)), (None, "a " + " ".join(item)), (None, None), (3, "z " + " ".join(item)), (3, " ".join(item)), (4, " ".join(item[:6])), (4, " ".join(item[6:]))]
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(other))], "item_id long, text string")
+    got = contamination.benchmark_passages(frame(spark, rows), benchmark, radius=40).collect()
+    assert {tuple(r) for r in got} == {(1, 7, 2, 0.8), (None, 8, 0, 1.0), (None, 7, 1, 1.0), (3, 7, 0, 1.0)} and len(got) == 4
+
+
 def test_token_counts_equal_the_library(docs, empty):
     from tokenizers import Tokenizer
 

Benchmark passages: fingerprint only windows that share enough with an item

Symptom: op1_benchmark_decontamination took 888 task seconds per GB on 0.10 GB of documents.
Evidence: 62 of its 89 task seconds went to 1335 documents with hits. Every window around a shared shingle got a fingerprint, and Spark worked the similarity of each pair out four times, as its expression was copied into the filter and the result.
Fix: A window shares at most its hits with an item, so windows with too few hits to reach the asked similarity are left out before fingerprints are made. Documents with too few hits aren't read again. The number of shared shingles is worked out once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 791 -> 378 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 47 -> 14 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6471 -> 1518 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 143 -> 31 s, peak JVM execution memory of a task 106 -> 106 MB; with hot keys, at 0.6 GB of input CPU 581 -> 247 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 39 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -69,6 +69,16 @@ def counted(shingles: str) -> Column:
     return F.transform(shingles, lambda h, i: F.xxhash64(h, F.size(F.filter(F.slice(shingles, F.lit(1), i), lambda o: o == h))))
 
 
+def crowded(hits: Column, size: Column, least: Column) -> Column:
+    """Where windows of ``size`` places begin that hold at least ``least`` of ``hits``, places in ascending order."""
+
+    def around(first: Column, i: Column) -> Column:
+        last = F.get(hits, i + least - 1)
+        return F.when(last - first < size, F.sequence(last - size + 1, first)).otherwise(F.array().cast("array<int>"))
+
+    return F.array_distinct(F.flatten(F.transform(hits, around)))
+
+
 def benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id", text: str = "text", item: str = "item_id",
     item_text: str = "text", n: int = 5, similarity: float = 0.8, radius: int = 15,
@@ -89,12 +99,17 @@ def benchmark_passages(
     plain = docs.select(F.col(key).alias("doc"), F.col(text).alias("_text"))
     at = with_shingles(plain, "_text", n).select("doc", F.posexplode("shingles").alias("at", "shingle"))
     telling = shared_if_small(items.select(F.explode("shingles").alias("shingle"), "m").distinct())
-    hits = at.join(telling, "shingle").groupBy("doc", "m").agg(F.collect_set("at").alias("hits"))
+    hits = at.join(telling, "shingle").groupBy("doc", "m").agg(F.array_sort(F.collect_set("at")).alias("hits"))
+    # A window shares at most its hits with an item, so fewer of them can't make it similar enough.
+    hits = hits.where(F.size("hits") / F.col("m") >= similarity)
     hits = stored(hits.groupBy("doc").agg(F.collect_list(F.struct("m", "hits")).alias("sizes")).withColumnRenamed("doc", "held"), "benchmark-hits")
 
     near = with_shingles(plain.join(hits, F.col("doc").eqNullSafe(F.col("held"))), "_text", n).select("doc", "shingles", F.explode("sizes").alias("size"))
     last = F.greatest(F.size("shingles") - F.col("size.m"), F.lit(0))
-    starts = F.array_distinct(F.flatten(F.transform("size.hits", lambda p: F.sequence(p - F.col("size.m") + 1, p))))
+    both = F.least(F.size("shingles"), F.col("size.m")) + F.col("size.m")
+    # The similarity is shared / (both - shared). A little less is asked for, so that rounding rules out nothing.
+    least = F.greatest(F.ceil(both * (similarity / (1 + similarity)) - 1e-6).cast("int"), F.lit(1))
+    starts = crowded(F.col("size.hits"), F.col("size.m"), least)
     windows = near.select("doc", "shingles", F.col("size.m").alias("m"), F.explode(F.filter(starts, lambda s: (s >= 0) & (s <= last))).alias("start"))
     windows = with_once(windows, "window", F.slice("shingles", F.col("start") + 1, F.col("m"))).select("doc", "m", "start", "window")
     windows = with_once(windows, "mark", fingerprint(F.col("window")))
@@ -105,7 +120,7 @@ def benchmark_passages(
     # Pairs that agree on several blocks are taken at the first of these.
     first = F.array_position(F.transform(blocks("_apart", radius), lambda b: b["bits"] == 0), True) - 1
     close = cut.join(shared_if_small(filed), ["m", "block", "bits"]).withColumn("_apart", apart).where((F.bit_count("_apart") <= radius) & (first == F.col("block")))
-    both = F.size(F.array_intersect(counted("window"), "own"))
-    found = close.withColumn("similarity", both / (F.size("window") + F.col("m") - both)).where(F.col("similarity") >= similarity)
+    shared = with_once(close, "shared", F.size(F.array_intersect(counted("window"), "own")))
+    found = shared.withColumn("similarity", F.col("shared") / (F.size("window") + F.col("m") - F.col("shared"))).where(F.col("similarity") >= similarity)
     best = found.groupBy("doc", "item").agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best"))
     return best.select(F.col("doc").alias(key), F.col("item").alias(item), (-F.col("best.back")).alias("start"), F.col("best.similarity").alias("similarity"))
