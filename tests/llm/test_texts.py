@@ -171,6 +171,14 @@ def test_benchmark_items_in_shorter_documents(spark):
     assert {(r["doc_id"], r["start"], round(r["similarity"], 3)) for r in got} == {(1, 0, round(45 / 46, 3)), (2, 0, round(42 / 46, 3))}
 
 
+@pytest.mark.parametrize("n", [1, 5])
+def test_placed_shingles_are_those_of_the_arrays(docs, n):
+    _, df = docs
+    arrays = contamination.with_shingles(df, "text", n).select("doc_id", F.posexplode("shingles"))
+    rows = contamination.placed_shingles(df, "text", n).select("doc_id", "at", "shingle")
+    assert sorted(map(repr, map(tuple, rows.collect()))) == sorted(map(repr, map(tuple, arrays.collect()))) != []
+
+
 def test_windows_crowded_with_hits(spark):
     rng = random.Random(7)
     rows = [(sorted(rng.sample(range(40), rng.randrange(20))), rng.randrange(1, 12), rng.randrange(1, 8)) for _ in range(60)]

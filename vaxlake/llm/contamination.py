Benchmark passages: hash the shingles of the texts as rows, not inside arrays

Symptom: With fewer fingerprints to make, op1_benchmark_decontamination spent most of its time on finding the texts that share shingles with an item: 27 of 39 task seconds on 0.10 GB of documents.
Evidence: That stage hashes five words for each place of each text in an array function. Spark interprets those expression by expression; it compiles the same hash over rows.
Fix: The words are turned into rows first, and each row hashes its word and the four after it. Hashes and places are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 791 -> 378 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 47 -> 14 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6471 -> 1518 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 143 -> 31 s, peak JVM execution memory of a task 106 -> 106 MB; with hot keys, at 0.6 GB of input CPU 581 -> 247 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 39 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -28,14 +28,32 @@ def with_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
+def with_word_hashes(df: DataFrame, text: str) -> DataFrame:
+    return with_once(df, "_words", F.transform(words(text), lambda w: F.xxhash64(w)))
+
+
+def shingle(word: Column, at: Column, n: int) -> Column:
+    """A hash of ``word``, the one at place ``at`` of ``_words``, and the ``n - 1`` words after it."""
+    return F.xxhash64(word, *[F.get("_words", at + k) for k in range(1, n)])
+
+
 def with_shingles(df: DataFrame, text: str, n: int) -> DataFrame:
     """``df`` with a hash of each ``n`` words in a row, in order, as ``shingles``."""
-    hashed = with_once(df, "_words", F.transform(words(text), lambda w: F.xxhash64(w)))
+    hashed = with_word_hashes(df, text)
     count = F.greatest(F.size("_words") - (n - 1), F.lit(0))
-    own = F.transform(F.slice("_words", F.lit(1), count), lambda w, i: F.xxhash64(w, *[F.get("_words", i + k) for k in range(1, n)]))
+    own = F.transform(F.slice("_words", F.lit(1), count), lambda w, i: shingle(w, i, n))
     return with_once(hashed, "shingles", own).drop("_words")
 
 
+def placed_shingles(df: DataFrame, text: str, n: int) -> DataFrame:
+    """``df`` with a row for each of its ``shingles`` and its place, as ``at`` and ``shingle``.
+
+    Each word gets its row before shingles are hashed, as Spark compiles that for rows but not within arrays.
+    """
+    placed = with_word_hashes(df, text).select("*", F.posexplode("_words").alias("at", "_word")).where(F.col("at") <= F.size("_words") - n)
+    return placed.withColumn("shingle", shingle(F.col("_word"), F.col("at"), n)).drop("_words", "_word")
+
+
 def fingerprint(shingles: Column) -> Column:
     """The 64-bit SimHash of an array of hashes: each bit as most of them have it.
 
@@ -97,7 +115,7 @@ def benchmark_passages(
     items = stored(items.select("item", "m", "mark", "own", "shingles"), "benchmark-items")
 
     plain = docs.select(F.col(key).alias("doc"), F.col(text).alias("_text"))
-    at = with_shingles(plain, "_text", n).select("doc", F.posexplode("shingles").alias("at", "shingle"))
+    at = placed_shingles(plain, "_text", n).select("doc", "at", "shingle")
     telling = shared_if_small(items.select(F.explode("shingles").alias("shingle"), "m").distinct())
     hits = at.join(telling, "shingle").groupBy("doc", "m").agg(F.array_sort(F.collect_set("at")).alias("hits"))
     # A window shares at most its hits with an item, so fewer of them can't make it similar enough.
