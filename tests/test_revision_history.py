@@ -60,3 +60,22 @@ def test_finding_versions_moves_the_reports_once(spark):
     reports = spark.createDataFrame([report(1, 1, 10)], ", ".join(f"{c} {k}" for c, k in zip(REPORT_COLUMNS, kinds)))
     plan = reading_versions(reported_readings(reports))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_a_batch_is_read_for_its_rows_and_once_for_its_months(spark, tmp_path):
+    """Both tables are merged by the same list of months, which a first load doesn't need."""
+    kinds = "long string string string long long long long long long string timestamp".split()
+    schema = ", ".join(f"{c} {k}" for c, k in zip(REPORT_COLUMNS, kinds))
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            rows.add(b.num_rows)
+            yield b
+
+    first = [report(1, 1, 10), report(2, 5, 20, "2021-04-01"), report(3, 5, 20, "2021-04-31")]
+    late = [report(4, 3, 7), report(4, 3, 7), report(5, 3, 7, code=None), report(6, 2, 9, "2021-05-02")]
+    history = load(spark, tmp_path, *(spark.createDataFrame(b, schema).mapInArrow(counted, schema) for b in (first, late)))
+    assert rows.value == len(first) + 2 * len(late)
+    found = [(str(r["date"]), r["version"], r["total_vaccinations"]) for r in history.orderBy("date", "version").collect()]
+    assert found == [("2021-03-05", 1, 10), ("2021-03-05", 2, 7), ("2021-04-01", 1, 20), ("2021-05-02", 1, 9)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,18 +46,23 @@ def _partitions(spark: SparkSession, name: str) -> set[str]:
     return {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
 
 
+def _listed_once(months: DataFrame) -> Callable[[], list[str]]:
+    """Lists the months in the one column of ``months``, which is read on the first call only."""
+    return cache(lambda: sorted(r[0] or "unknown" for r in months.distinct().collect()))
+
+
 def merge_by_month(
     spark: SparkSession,
     name: str,
     path: str,
     incoming: DataFrame,
-    months: DataFrame,
+    months: Callable[[], list[str]],
     month: Column,
     reduce: Callable[[DataFrame], DataFrame] | None,
     cluster: str,
     by_day: bool = False,
 ) -> str:
-    """Merge ``incoming``, whose months the one column of ``months`` lists, into table ``name``, partitioned by ``month``, rewriting only the
+    """Merge ``incoming``, whose months ``months`` lists, into table ``name``, partitioned by ``month``, rewriting only the
     months it touches; return the folder written.
 
     ``month`` is a 'yyyy-MM' expression over the table's columns and ``reduce`` folds the
@@ -76,7 +82,7 @@ def merge_by_month(
     rows = incoming
     touched: list[str] = []
     if exists:
-        touched = sorted(r[0] or "unknown" for r in months.distinct().collect())
+        touched = months()
         if reduce:
             current = read_table(spark, name).where(F.col("month").isin(touched)).drop("month")
             rows = reduce(current.unionByName(incoming))
@@ -128,7 +134,7 @@ def upsert_latest_revisions(spark: SparkSession, batch: DataFrame, ctx: RunConte
         ctx.layout.table_name("silver", Q_UNKEYED),
         ctx.layout.table_path("silver", Q_UNKEYED),
         feed.dedup_reports(unkeyed),
-        unkeyed.select(F.date_format(published_day, "yyyy-MM")),
+        _listed_once(unkeyed.select(F.date_format(published_day, "yyyy-MM"))),
         F.date_format(published_day, "yyyy-MM"),
         feed.dedup_reports,
         "report_id",
@@ -139,7 +145,7 @@ def upsert_latest_revisions(spark: SparkSession, batch: DataFrame, ctx: RunConte
         name,
         ctx.layout.table_path("silver", S_LATEST),
         feed.latest_revisions(batch),
-        keyed.where("iso_code is not null and reading_date is not null").select(F.date_format("reading_date", "yyyy-MM")),
+        _listed_once(keyed.where("iso_code is not null and reading_date is not null").select(F.date_format("reading_date", "yyyy-MM"))),
         F.date_format("date", "yyyy-MM"),
         feed.pick_latest,
         "iso_code",
@@ -172,11 +178,12 @@ def record_revisions(spark: SparkSession, batch: DataFrame, ctx: RunContext) ->
     month = F.date_format("date", "yyyy-MM")
     incoming = revisions.reported_readings(batch)
     months = batch.select(F.date_format(parse_date("date"), "yyyy-MM").alias("month"), "iso_code").where("month is not null and iso_code is not null").select("month")
+    touched = _listed_once(months)  # for both tables
     name, path = ctx.layout.table_name("silver", S_REPORTED), ctx.layout.table_path("silver", S_REPORTED)
-    merged = merge_by_month(spark, name, path, incoming, months, month, lambda rows: rows.repartition("date").distinct(), "iso_code", by_day=True)
-    touched = spark.read.schema(incoming.schema).parquet(merged)
+    merged = merge_by_month(spark, name, path, incoming, touched, month, lambda rows: rows.repartition("date").distinct(), "iso_code", by_day=True)
+    readings = spark.read.schema(incoming.schema).parquet(merged)
     name, path = ctx.layout.table_name("silver", S_HISTORY), ctx.layout.table_path("silver", S_HISTORY)
-    return Published(name, merge_by_month(spark, name, path, revisions.reading_versions(touched.repartition("date")), months, month, None, "iso_code", by_day=True))
+    return Published(name, merge_by_month(spark, name, path, revisions.reading_versions(readings.repartition("date")), touched, month, None, "iso_code", by_day=True))
 
 
 def revision_history_rows(spark: SparkSession, published: Published) -> DataFrame:
